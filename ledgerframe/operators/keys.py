@@ -19,6 +19,11 @@ def assign_keys(df: DataFrame, order_by: list[str], name: str = "id",
     the partitions before them. Only one row per partition (the size table) is
     broadcast.
 
+    Range bounds come from sampling, and a second evaluation could sample other
+    bounds, so the numbered partitions are checkpointed (to the shared checkpoint
+    folder) before their sizes are taken: positions and sizes then describe the same
+    split, and a lost executor cannot change it.
+
     `after` continues an existing key: an integer, or a one-row, one-column
     DataFrame holding the current maximum (NULL counts as 0).
     """
@@ -27,7 +32,8 @@ def assign_keys(df: DataFrame, order_by: list[str], name: str = "id",
     placed = (df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
               .withColumn("_kid", F.monotonically_increasing_id())
               .withColumn("_kpart", F.shiftright("_kid", _POS_BITS))
-              .withColumn("_kpos", F.col("_kid").bitwiseAND((1 << _POS_BITS) - 1)))
+              .withColumn("_kpos", F.col("_kid").bitwiseAND((1 << _POS_BITS) - 1))
+              .checkpoint(eager=True))
     sizes = placed.groupBy("_kpart").agg(F.count(F.lit(1)).alias("_kn"))
     before = Window.orderBy("_kpart").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_kpart", F.coalesce(F.sum("_kn").over(before), F.lit(0)).alias("_koff"))

@@ -2,16 +2,24 @@
 and `*_job(spark, folder)` functions that read the raw tables from a folder and run
 one report or build end to end."""
 
-from pathlib import Path
+import importlib
 
-_SQL_DIR = Path(__file__).with_name("sql")
+_SQL_MODULES = ("cars_sql", "cafe_sql", "payroll_sql", "delivery_sql")
 
 
 def reference_sql(name: str) -> str:
     """DuckDB SQL stating what query `name` returns, over views named after the raw
     tables; used to test the Spark jobs against an independent engine."""
-    return (_SQL_DIR / f"{name}.sql").read_text()
+    for module in _SQL_MODULES:
+        mod = importlib.import_module(f"ledgerframe.plans.{module}")
+        if hasattr(mod, name.upper()):
+            return getattr(mod, name.upper())
+    raise KeyError(name)
 
 
 def reference_sql_names() -> list[str]:
-    return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))
+    names = []
+    for module in _SQL_MODULES:
+        mod = importlib.import_module(f"ledgerframe.plans.{module}")
+        names += [n.lower() for n in dir(mod) if n.isupper() and not n.startswith("_")]
+    return sorted(names)

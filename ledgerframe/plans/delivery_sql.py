@@ -1,4 +1,8 @@
--- Dishes above the mean ordered quantity per item, summed by dish name.
+"""DuckDB statements of what the delivery reports return."""
+
+from ledgerframe.plans import sql_common as q
+
+ABOVE_AVERAGE_DISHES = """
 WITH o AS (SELECT DISTINCT * FROM food_orders),
 l AS (SELECT u.l.item AS item, u.l.count AS cnt FROM o, UNNEST(o.lines) AS u(l)),
 t AS (SELECT item, sum(cnt) AS total FROM l GROUP BY item),
@@ -8,3 +12,4 @@ FROM t, s, dishes d
 WHERE t.total * s.n > s.s AND d.object_id = t.item
 GROUP BY d.name
 ORDER BY orders_quantity DESC, d.name
+"""
