@@ -27,7 +27,7 @@ def money(x: str | Column, precision: int = 9, scale: int = 2) -> Column:
     return F.when(x.isNotNull(), F.format_string("%.15g", x)).cast(f"decimal({precision},{scale})")
 
 
-def _quotient(num: Column, den: Column) -> Column:
+def exact_div(num: Column, den: Column) -> Column:
     """num div den for num >= 0 and den > 0, exactly: the division is done on an
     exact multiple of den, so decimal rounding never enters."""
     return ((num - F.pmod(num, den)).cast("decimal(38,0)") / den).cast("bigint")
@@ -38,7 +38,7 @@ def trunc_div(a: str | Column, b: str | Column | int) -> Column:
     (Spark's `/` would return a double)."""
     a = col(a).cast("bigint")
     b = (F.lit(b) if isinstance(b, int) else col(b)).cast("bigint")
-    return (F.signum(a) * F.signum(b)).cast("bigint") * _quotient(F.abs(a), F.abs(b))
+    return (F.signum(a) * F.signum(b)).cast("bigint") * exact_div(F.abs(a), F.abs(b))
 
 
 def exact_mean(x: str | Column, scale: int = 2) -> Column:
@@ -52,7 +52,7 @@ def exact_mean(x: str | Column, scale: int = 2) -> Column:
     units = (col(x) * F.lit(10 ** scale)).cast("bigint")
     total = F.sum(units)
     n = F.count(units)
-    rounded = _quotient(F.abs(total) * 2 + n, n * 2) * F.signum(total).cast("bigint")
+    rounded = exact_div(F.abs(total) * 2 + n, n * 2) * F.signum(total).cast("bigint")
     step = F.lit(Decimal(1).scaleb(-scale))
     return F.when(n > 0, (rounded.cast("decimal(38,0)") * step).cast(f"decimal(38,{scale})"))
 
@@ -78,7 +78,7 @@ def derived_uuid(*cols: str | Column) -> Column:
     Random UUIDs would change when a task is retried or a job rerun; hashing the
     natural key keeps every rerun and every recomputed branch in agreement.
     """
-    h = F.md5(F.to_json(F.struct(*[col(c) for c in cols])))
+    h = F.md5(F.to_json(F.array(*[col(c).cast("string") for c in cols])))
     return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
                        F.substring(h, 17, 4), F.substring(h, 21, 12))
 

@@ -16,3 +16,10 @@ def money(x: str, precision: int = 9, scale: int = 2) -> str:
 
 
 UUID_RE = "'^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$'"
+
+
+def derived_uuid(*cols: str) -> str:
+    """The lower-case UUID text the jobs derive from a natural key."""
+    h = f"md5(to_json([{', '.join(f'CAST({c} AS VARCHAR)' for c in cols)}]))"
+    return (f"concat_ws('-', substr({h}, 1, 8), substr({h}, 9, 4), substr({h}, 13, 4), "
+            f"substr({h}, 17, 4), substr({h}, 21, 12))")

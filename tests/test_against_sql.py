@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerframe.plans import cars, delivery, reference_sql
+from ledgerframe.plans import cafes, cars, delivery, reference_sql
 from tests.oracle import assert_same
 
 JOBS = {
@@ -22,6 +22,8 @@ JOBS = {
     "client_cars": cars.client_cars_job,
     "country_price_range": cars.country_price_range_job,
     "usa_client_count": cars.usa_client_count_job,
+    "cafe_report_quarantine": cafes.cafe_report_quarantine_job,
+    "cafe_managers": cafes.cafe_managers_job,
 }
 
 
