@@ -38,11 +38,9 @@ def assign_keys(df: DataFrame, order_by: list[str], name: str = "id",
     before = Window.orderBy("_kpart").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_kpart", F.coalesce(F.sum("_kn").over(before), F.lit(0)).alias("_koff"))
     if isinstance(after, DataFrame):
-        base = after.select(F.coalesce(F.col(after.columns[0]).cast("bigint"), F.lit(0)).alias("_kbase"))
-        offsets = offsets.crossJoin(F.broadcast(base))
-        shift: Column = F.col("_kbase")
+        shift: Column = after.select(F.coalesce(F.col(after.columns[0]).cast("bigint"), F.lit(0))).scalar()
     else:
         shift = F.lit(int(after))
     keyed = placed.join(F.broadcast(offsets), "_kpart")
     return (keyed.withColumn(name, (F.col("_koff") + F.col("_kpos") + 1 + shift).cast("bigint"))
-            .drop("_kid", "_kpart", "_kpos", "_koff", "_kbase"))
+            .drop("_kid", "_kpart", "_kpos", "_koff"))

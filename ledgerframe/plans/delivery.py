@@ -25,13 +25,12 @@ def above_average_dishes(lines: DataFrame, dishes: DataFrame) -> DataFrame:
     An item's total is the sum of its line counts; the mean is over every item that
     appears in some line (items whose counts are all NULL included, dishes never
     ordered excluded). `total > mean` is tested as `total * items > sum`, exactly.
-    The mean is a one-row aggregate broadcast to the per-item totals.
+    The sum and the item count are scalar subqueries, computed once.
     """
     totals = lines.groupBy("item").agg(F.sum("count").alias("total"))
-    stats = totals.agg(F.sum("total").alias("_sum"), F.count(F.lit(1)).alias("_items"))
-    above = (totals.crossJoin(F.broadcast(stats))
-             .where(F.col("total") * F.col("_items") > F.col("_sum"))
-             .select("item", "total"))
+    total_sum = totals.agg(F.sum("total")).scalar()
+    items = totals.agg(F.count(F.lit(1))).scalar()
+    above = totals.where(F.col("total") * items > total_sum).select("item", "total")
     named = above.join(dishes.select(F.col("object_id").alias("item"), "name"), "item")
     return (named.groupBy("name").agg(F.sum("total").cast("bigint").alias("orders_quantity"))
             .orderBy(F.desc("orders_quantity"), F.asc("name")))
