@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerframe.functions.expr import UUID_PATTERN, completed_years, exact_div
+from ledgerframe.operators import constraints as C
+from ledgerframe.operators.keys import assign_keys
+from ledgerframe.operators.tables import snapshot
+from ledgerframe.plans import calls as K
+from ledgerframe.session import configure, run_folder
 from ledgerframe.sources.raw import read_raw
+from ledgerframe.sources.store import TableStore
+
+NOW = "2023-10-01 12:00:00"
+# Age bands: label and inclusive bounds in completed years.
+AGE_BANDS = [("0-20", 1, 20), ("20-30", 21, 30), ("30-40", 31, 40), ("40-100", 41, 100)]
+PAID = 2
+CREATED = 1
+LOG_BUCKETS = 3
+LOG_RANGE = ("2023-05-01 00:00:00", "2023-05-02 23:59:59")
 
 
 def distinct_orders(orders: DataFrame) -> DataFrame:
@@ -36,6 +51,337 @@ def above_average_dishes(lines: DataFrame, dishes: DataFrame) -> DataFrame:
             .orderBy(F.desc("orders_quantity"), F.asc("name")))
 
 
+
+
+# Users -----------------------------------------------------------------------------------------
+
+def _user_reason() -> Column:
+    birth10 = F.substring("birth_date", 1, 10)
+    birth_ok = F.col("birth_date").isNull() | (
+        birth10.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(birth10, "yyyy-MM-dd").isNotNull())
+    reg_ok = F.col("registration_date").isNull() | F.try_to_timestamp(
+        "registration_date", F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]")).isNotNull()
+    return (F.when(~F.coalesce(F.col("user_id").rlike(UUID_PATTERN), F.lit(False)), "user_id")
+            .when(~birth_ok, "birth_date")
+            .when(~reg_ok, "registration_date")
+            .when(F.coalesce((F.length("first_name") > 100) | (F.length("last_name") > 100), F.lit(False)), "name_length")
+            .when(F.coalesce(F.length("gender") > 10, F.lit(False)), "gender_length"))
+
+
+def quarantine_users(users: DataFrame) -> DataFrame:
+    return users.withColumn("reason", _user_reason()).where(F.col("reason").isNotNull())
+
+
+def retype_users(users: DataFrame) -> DataFrame:
+    """Exported text columns to typed ones: lower-case UUID text, a date from the
+    first 10 characters, a UTC timestamp with optional fractional seconds. Rows that
+    do not parse are left to `quarantine_users`."""
+    return users.where(_user_reason().isNull()).select(
+        F.lower("user_id").alias("user_id"), "first_name", "last_name", "city_id", "gender",
+        F.to_date(F.substring("birth_date", 1, 10), "yyyy-MM-dd").alias("birth_date"),
+        F.to_timestamp("registration_date", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").alias("registration_date"))
+
+
+def birthday_users(users: DataFrame, city_id: int = 4, day: int = 31, month: int = 12) -> DataFrame:
+    """Users of a city born on a given day and month, compared as numbers."""
+    return (users.where((F.col("city_id") == city_id) & (F.dayofmonth("birth_date") == day)
+                        & (F.month("birth_date") == month))
+            .select("user_id", "first_name", "last_name", "city_id", "gender"))
+
+
+def age_bands(users: DataFrame, now: str = NOW) -> DataFrame:
+    """Completed years from birth to the day before `now`, and the age band."""
+    on = F.date_sub(F.to_date(F.lit(now).cast("timestamp")), 1)
+    age = completed_years("birth_date", on)
+    band = None
+    for label, lo, hi in AGE_BANDS:
+        cond = age.between(lo, hi)
+        band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
+    return (users.where(F.col("birth_date").isNotNull())
+            .select("user_id", age.alias("age"), band.alias("group")).where(F.col("group").isNotNull()))
+
+
+# Orders, statuses and payments ------------------------------------------------------------------
+
+def append_orders(orders: DataFrame, calls: DataFrame) -> DataFrame:
+    """Migrated orders (city_id and final_cost dropped) plus the logged new orders,
+    numbered after the largest existing id in call order, with empty lines."""
+    old = distinct_orders(orders).drop("city_id", "final_cost")
+    top = old.agg(F.max("order_id"))
+    new = assign_keys(K.add_order_args(calls), ["call_id"], name="order_id", after=top)
+    new = new.select("order_id", F.col("called_at").alias("order_dt"), "user_id", "device_type", "total_cost",
+                     F.array().cast(old.schema["lines"].dataType).alias("lines"))
+    return old.unionByName(new)
+
+
+def check_unique(df: DataFrame, key: str) -> DataFrame:
+    """`df` unchanged, failing the job if `key` repeats."""
+    dup = df.groupBy(key).count().where(F.col("count") > 1).agg(F.count(F.lit(1))).scalar()
+    return df.where(F.when(dup > 0, F.raise_error(F.lit(f"{key} repeats"))).otherwise(F.lit(True)))
+
+
+def record_payments(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(payments, paid status rows) for the valid payment calls in call order.
+    Neither repeats nor unknown orders are filtered."""
+    args = K.payment_args(calls)
+    payments = assign_keys(args, ["call_id"], name="payment_id").select("payment_id", "order_id", "payment_sum")
+    return payments, paid_statuses(args)
+
+
+def paid_statuses(payment_args: DataFrame) -> DataFrame:
+    return payment_args.select("order_id", F.lit(PAID).alias("status_id"), F.col("called_at").alias("status_dt"))
+
+
+def unpaid_orders(orders: DataFrame, statuses: DataFrame, city_id: int = 1) -> DataFrame:
+    """Created minus paid status rows of the city's orders (status rows, not
+    orders: an order paid twice counts -1)."""
+    city = distinct_orders(orders).where(F.col("city_id") == city_id).select("order_id")
+    joined = statuses.select("order_id", "status_id").join(city, "order_id")
+    return joined.agg((F.count_if(F.col("status_id") == CREATED) - F.count_if(F.col("status_id") == PAID))
+                      .cast("bigint").alias("unpaid"))
+
+
+def distinct_statuses(statuses: DataFrame) -> DataFrame:
+    return statuses.select("order_id", "status_id", "status_dt", "status_name").distinct()
+
+
+def latest_order_status(orders: DataFrame, statuses: DataFrame, user_id: Column | str | None = None) -> DataFrame:
+    """The newest status over all orders of one user; a NULL time counts as newest,
+    ties go to the larger status id, then the smaller order id. By default the user
+    is the one with the most orders (smallest id on ties)."""
+    uniq = distinct_orders(orders)
+    if user_id is None:
+        counts = uniq.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+        user_id = counts.agg(F.min_by("user_id", F.struct(-F.col("_n"), F.col("user_id")))).scalar()
+    mine = uniq.where(F.col("user_id") == user_id).select("order_id", "order_dt", "final_cost")
+    joined = mine.join(distinct_statuses(statuses), "order_id")
+    return (joined.orderBy(F.col("status_dt").isNull().desc(), F.desc("status_dt"), F.desc("status_id"),
+                           F.asc("order_id"))
+            .limit(1).select("order_id", "order_dt", "final_cost", "status_name"))
+
+
+def past_order_items(orders: DataFrame, dishes: DataFrame, now: str = NOW) -> DataFrame:
+    """Lines of orders placed up to 23:59:59 of the day before `now`, with dish flags."""
+    cutoff = F.to_timestamp_ntz(F.concat(F.date_sub(F.to_date(F.lit(now)), 1).cast("string"), F.lit(" 23:59:59")))
+    past = distinct_orders(orders).where(F.col("order_dt") <= cutoff)
+    lines = order_lines(past)
+    return lines.join(dishes.select(F.col("object_id").alias("item"), "spicy", "fish", "meat"), "item").select(
+        "order_id", "user_id", F.to_date("order_dt").alias("day"), "spicy", "fish", "meat", "count")
+
+
+def _share(flag_sum: Column, total: Column) -> Column:
+    """flag_sum * 100 / total rounded half away from zero to 2 places; 100.00 or more
+    overflows decimal(4,2) and fails the job."""
+    hundredths = exact_div(flag_sum.cast("bigint") * 20000 + total, total * 2)
+    return (hundredths.cast("decimal(38,0)") * F.lit(0.01).cast("decimal(3,2)")).cast("decimal(4,2)")
+
+
+def preference_report(items: DataFrame, bands: DataFrame) -> DataFrame:
+    """Per day and age band, the share of spicy, fish and meat dish lines among all
+    distinct (day, band, flags, count) tuples."""
+    tuples = (items.join(bands.select("user_id", "group"), "user_id")
+              .select("day", "group", "spicy", "fish", "meat", "count").distinct())
+    total = tuples.agg(F.count(F.lit(1))).scalar()
+    sums = tuples.groupBy("day", "group").agg(F.sum("spicy").alias("s"), F.sum("fish").alias("f"),
+                                              F.sum("meat").alias("m"))
+    return (sums.select("day", "group", _share(F.coalesce("s", F.lit(0)), total).alias("spicy"),
+                        _share(F.coalesce("f", F.lit(0)), total).alias("fish"),
+                        _share(F.coalesce("m", F.lit(0)), total).alias("meat"))
+            .orderBy("day", "group"))
+
+
+# Event log --------------------------------------------------------------------------------------
+
+def distinct_logs(logs: DataFrame) -> DataFrame:
+    """The event log with repeated deliveries removed (repeats share their log_id)."""
+    return logs.dropDuplicates(["log_id"])
+
+
+def rebucket_logs(logs: DataFrame) -> DataFrame:
+    """Log rows with a UUID-form visitor, visitor lower-cased, the date column dropped."""
+    return (distinct_logs(logs).where(F.col("visitor_uuid").rlike(UUID_PATTERN))
+            .select(F.lower("visitor_uuid").alias("visitor_uuid"), "user_id", "event", "datetime", "log_id"))
+
+
+def quarantine_logs(logs: DataFrame) -> DataFrame:
+    return distinct_logs(logs).where(~F.coalesce(F.col("visitor_uuid").rlike(UUID_PATTERN), F.lit(False)))
+
+
+def logs_between(logs: DataFrame, start: str = LOG_RANGE[0], end: str = LOG_RANGE[1]) -> DataFrame:
+    """Rows with start <= datetime <= end; typed bounds so the range reaches the scan."""
+    lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    return distinct_logs(logs.where((F.col("datetime") >= lo) & (F.col("datetime") <= hi)))
+
+
+def visitor_timeline(logs: DataFrame, visitor: Column | str | None = None) -> DataFrame:
+    """One visitor's timed events in time order; by default the visitor of the
+    first logged row."""
+    if visitor is None:
+        visitor = logs.agg(F.min_by(F.lower("visitor_uuid"), F.col("log_id"))).scalar()
+    mine = distinct_logs(logs.where((F.lower("visitor_uuid") == visitor) & F.col("datetime").isNotNull()))
+    return mine.orderBy("datetime", "log_id").select("event", "datetime")
+
+
+def daily_visitors(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Events and approximate distinct visitors (HyperLogLog++, relative standard
+    deviation `rsd`) per day."""
+    timed = distinct_logs(logs.where(F.col("datetime").isNotNull()))
+    return timed.groupBy(F.to_date("datetime").alias("day")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.approx_count_distinct(F.lower("visitor_uuid"), rsd).alias("visitors"))
+
+
+def slowest_statements(calls: DataFrame, n: int = 5) -> DataFrame:
+    """The n routines with the highest mean run time (ties by name), with rounded
+    mean, total, min and max, the number of calls and the rows affected."""
+    stats = calls.groupBy(F.col("routine").alias("query")).agg(
+        F.avg("exec_ms").alias("_mean"), F.sum("exec_ms").alias("_total"), F.min("exec_ms").alias("_min"),
+        F.max("exec_ms").alias("_max"), F.count(F.lit(1)).alias("calls"),
+        F.sum("rows_affected").alias("rows"))
+    return (stats.orderBy(F.desc("_mean"), F.asc("query")).limit(n)
+            .select("query", F.round("_mean", 2).alias("mean"), F.round("_total", 2).alias("total"),
+                    F.round("_min", 2).alias("min"), F.round("_max", 2).alias("max"), "calls",
+                    F.col("rows").cast("bigint")))
+
+
+def delivery_violations(users: DataFrame, orders: DataFrame, statuses: DataFrame, dishes: DataFrame,
+                        logs: DataFrame) -> DataFrame:
+    uniq_rows = orders.distinct()
+    orders_d = distinct_orders(orders)
+    user_keys = users.select(F.lower("user_id").alias("_u")).distinct()
+    no_user = orders_d.join(user_keys, F.lower(orders_d["user_id"]) == F.col("_u"), "left_anti")
+    lines = order_lines(orders_d)
+    birth10 = F.substring("birth_date", 1, 10)
+    logs_d = logs.distinct()
+    return C.union_rules([
+        C.duplicates(uniq_rows.select("order_id"), ["order_id"], "order_id_unique"),
+        C.fixed_count(no_user, "order_user_fk"),
+        C.orphans(lines, "item", dishes, "object_id", "line_dish_fk"),
+        C.orphans(distinct_statuses(statuses), "order_id", orders_d, "order_id", "status_order_fk"),
+        C.count_rules(users, {
+            "user_id_uuid_form": ~F.coalesce(F.col("user_id").rlike(UUID_PATTERN), F.lit(False)),
+            "user_birth_date_parse": F.col("birth_date").isNotNull() & ~F.coalesce(
+                birth10.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(birth10, "yyyy-MM-dd").isNotNull(),
+                F.lit(False)),
+            "user_gender_length": F.length("gender") > 10,
+        }),
+        C.count_rules(logs_d, {
+            "log_visitor_uuid_form": ~F.coalesce(F.col("visitor_uuid").rlike(UUID_PATTERN), F.lit(False)),
+            "log_event_length": F.length("event") > 128,
+        }),
+    ])
+
+
+# Jobs over a folder of raw tables ------------------------------------------------------------
+
+def _read(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    configure(spark)
+    return [read_raw(spark, folder, n) for n in names]
+
+
+def _users(spark, folder):
+    return retype_users(_read(spark, folder, "app_users")[0])
+
+
 def above_average_dishes_job(spark: SparkSession, folder: str) -> DataFrame:
-    orders = distinct_orders(read_raw(spark, folder, "food_orders"))
-    return above_average_dishes(order_lines(orders), read_raw(spark, folder, "dishes"))
+    orders, dishes = _read(spark, folder, "food_orders", "dishes")
+    return above_average_dishes(order_lines(distinct_orders(orders)), dishes)
+
+
+def users_retype_job(spark, folder):
+    """Quarantine unparsable users and write the retyped table."""
+    (users,) = _read(spark, folder, "app_users")
+    store = TableStore(spark, run_folder(spark, "users_retype"))
+    store.write(quarantine_users(users), "quarantine")
+    return store.write(retype_users(users), "users")
+
+
+def birthday_users_job(spark, folder):
+    store = TableStore(spark, run_folder(spark, "birthday_users"))
+    return snapshot(birthday_users(_users(spark, folder)), store, "birthday_users")
+
+
+def age_bands_job(spark, folder):
+    return age_bands(_users(spark, folder))
+
+
+def orders_append_job(spark, folder):
+    """Write the migrated orders with the appended ones; fails if an id repeats."""
+    orders, calls = _read(spark, folder, "food_orders", "routine_calls")
+    store = TableStore(spark, run_folder(spark, "orders_append"))
+    return store.write(check_unique(append_orders(orders, calls), "order_id"), "orders")
+
+
+def payment_recording_job(spark, folder):
+    """Write the payments and the order statuses with the paid rows appended."""
+    statuses, calls = _read(spark, folder, "order_statuses", "routine_calls")
+    payments, paid = record_payments(calls)
+    store = TableStore(spark, run_folder(spark, "payments"))
+    names = statuses.select("status_id", "status_name").distinct()
+    store.write(statuses.unionByName(paid.join(names, "status_id", "left")
+                                     .select("order_id", "status_id", "status_dt", "status_name")), "order_statuses")
+    return store.write(payments, "payments")
+
+
+def paid_status_append_job(spark, folder):
+    (calls,) = _read(spark, folder, "routine_calls")
+    return paid_statuses(K.payment_args(calls))
+
+
+def unpaid_orders_job(spark, folder):
+    orders, statuses = _read(spark, folder, "food_orders", "order_statuses")
+    return unpaid_orders(orders, distinct_statuses(statuses))
+
+
+def unpaid_after_payments_job(spark, folder):
+    orders, statuses, calls = _read(spark, folder, "food_orders", "order_statuses", "routine_calls")
+    rows = distinct_statuses(statuses).select("order_id", "status_id").unionByName(
+        paid_statuses(K.payment_args(calls)).select("order_id", "status_id"))
+    return unpaid_orders(orders, rows)
+
+
+def latest_order_status_job(spark, folder):
+    orders, statuses = _read(spark, folder, "food_orders", "order_statuses")
+    return latest_order_status(orders, statuses)
+
+
+def past_order_items_job(spark, folder):
+    orders, dishes = _read(spark, folder, "food_orders", "dishes")
+    return past_order_items(orders, dishes)
+
+
+def preference_report_job(spark, folder):
+    """Build the report and store it; later reads are served from the snapshot."""
+    orders, dishes = _read(spark, folder, "food_orders", "dishes")
+    store = TableStore(spark, run_folder(spark, "preference_report"))
+    report = preference_report(past_order_items(orders, dishes), age_bands(_users(spark, folder)))
+    return snapshot(report, store, "preference_report")
+
+
+def logs_rebucket_job(spark, folder):
+    """Quarantine malformed visitor ids; write the log in 3 buckets by user_id."""
+    (logs,) = _read(spark, folder, "user_logs")
+    store = TableStore(spark, run_folder(spark, "logs_rebucket"))
+    store.write(quarantine_logs(logs), "quarantine")
+    return store.write_bucketed(rebucket_logs(logs), "user_logs", LOG_BUCKETS, "user_id")
+
+
+def logs_between_job(spark, folder):
+    return logs_between(_read(spark, folder, "user_logs")[0])
+
+
+def visitor_timeline_job(spark, folder):
+    return visitor_timeline(_read(spark, folder, "user_logs")[0])
+
+
+def approx_daily_visitors_job(spark, folder):
+    return daily_visitors(_read(spark, folder, "user_logs")[0])
+
+
+def slowest_routines_job(spark, folder):
+    return slowest_statements(_read(spark, folder, "routine_calls")[0])
+
+
+def delivery_constraint_check_job(spark, folder):
+    return delivery_violations(*_read(spark, folder, "app_users", "food_orders", "order_statuses", "dishes",
+                                      "user_logs"))

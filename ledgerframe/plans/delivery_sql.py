@@ -13,3 +13,143 @@ WHERE t.total * s.n > s.s AND d.object_id = t.item
 GROUP BY d.name
 ORDER BY orders_quantity DESC, d.name
 """
+
+_USERS = f"""users AS (
+  SELECT lower(user_id) AS user_id, first_name, last_name, city_id, gender,
+         CAST(substr(birth_date, 1, 10) AS DATE) AS birth_date,
+         CAST(try_strptime(registration_date, ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S']) AS TIMESTAMPTZ)
+           AS registration_date
+  FROM app_users
+  WHERE regexp_full_match(user_id, {q.UUID_RE})
+    AND (birth_date IS NULL OR (regexp_full_match(substr(birth_date, 1, 10), '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+         AND try_strptime(substr(birth_date, 1, 10), '%Y-%m-%d') IS NOT NULL))
+    AND (registration_date IS NULL
+         OR try_strptime(registration_date, ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S']) IS NOT NULL)
+    AND coalesce(length(first_name) <= 100, true) AND coalesce(length(last_name) <= 100, true)
+    AND coalesce(length(gender) <= 10, true))"""
+
+_BANDS = """bands AS (
+  SELECT user_id, age, CASE WHEN age BETWEEN 1 AND 20 THEN '0-20' WHEN age BETWEEN 21 AND 30 THEN '20-30'
+                            WHEN age BETWEEN 31 AND 40 THEN '30-40' WHEN age BETWEEN 41 AND 100 THEN '40-100' END AS "group"
+  FROM (SELECT user_id, CAST(date_part('year', age(DATE '2023-09-30', birth_date)) AS INTEGER) AS age
+        FROM users WHERE birth_date IS NOT NULL)
+  WHERE age BETWEEN 1 AND 100)"""
+
+_PAST = """past AS (
+  SELECT o.order_id, o.user_id, CAST(o.order_dt AS DATE) AS day, d.spicy, d.fish, d.meat, u.l.count AS count
+  FROM (SELECT DISTINCT * FROM food_orders) o, UNNEST(o.lines) AS u(l)
+  JOIN dishes d ON d.object_id = u.l.item
+  WHERE o.order_dt <= TIMESTAMP '2023-09-30 23:59:59')"""
+
+USERS_RETYPE = f"WITH {_USERS} SELECT * FROM users"
+
+BIRTHDAY_USERS = f"""WITH {_USERS}
+SELECT user_id, first_name, last_name, city_id, gender FROM users
+WHERE city_id = 4 AND day(birth_date) = 31 AND month(birth_date) = 12
+"""
+
+AGE_BANDS = f'WITH {_USERS}, {_BANDS} SELECT user_id, age, "group" FROM bands'
+
+PAST_ORDER_ITEMS = f"WITH {_PAST} SELECT * FROM past"
+
+PREFERENCE_REPORT = f"""WITH {_USERS}, {_BANDS}, {_PAST},
+t AS (SELECT DISTINCT p.day, b."group", p.spicy, p.fish, p.meat, p.count FROM past p JOIN bands b USING (user_id)),
+n AS (SELECT count(*) AS total FROM t)
+SELECT day, "group",
+       CAST(CAST((coalesce(sum(spicy), 0) * 20000 + n.total) // (2 * n.total) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(4,2)) AS spicy,
+       CAST(CAST((coalesce(sum(fish), 0) * 20000 + n.total) // (2 * n.total) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(4,2)) AS fish,
+       CAST(CAST((coalesce(sum(meat), 0) * 20000 + n.total) // (2 * n.total) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(4,2)) AS meat
+FROM t, n GROUP BY day, "group", n.total ORDER BY day, "group"
+"""
+
+UNPAID_ORDERS = """
+SELECT CAST(count(*) FILTER (WHERE s.status_id = 1) - count(*) FILTER (WHERE s.status_id = 2) AS BIGINT) AS unpaid
+FROM (SELECT DISTINCT order_id FROM food_orders WHERE city_id = 1) o
+JOIN (SELECT DISTINCT * FROM order_statuses) s USING (order_id)
+"""
+
+LOGS_BETWEEN = """
+SELECT DISTINCT * FROM user_logs
+WHERE datetime BETWEEN TIMESTAMP '2023-05-01 00:00:00' AND TIMESTAMP '2023-05-02 23:59:59'
+"""
+
+VISITOR_TIMELINE = """
+SELECT event, datetime FROM (SELECT DISTINCT * FROM user_logs)
+WHERE lower(visitor_uuid) = (SELECT lower(arg_min(visitor_uuid, log_id)) FROM user_logs) AND datetime IS NOT NULL
+ORDER BY datetime, log_id
+"""
+
+LATEST_ORDER_STATUS = """
+WITH o AS (SELECT DISTINCT * FROM food_orders),
+u AS (SELECT user_id FROM o GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1)
+SELECT o.order_id, o.order_dt, o.final_cost, s.status_name
+FROM o JOIN (SELECT DISTINCT * FROM order_statuses) s USING (order_id)
+WHERE o.user_id = (SELECT user_id FROM u)
+ORDER BY s.status_dt IS NULL DESC, s.status_dt DESC, s.status_id DESC, o.order_id LIMIT 1
+"""
+
+SLOWEST_ROUTINES = """
+SELECT routine AS query, round(avg(exec_ms), 2) AS mean, round(sum(exec_ms), 2) AS total,
+       round(min(exec_ms), 2) AS min, round(max(exec_ms), 2) AS max, count(*) AS calls,
+       CAST(sum(rows_affected) AS BIGINT) AS rows
+FROM routine_calls GROUP BY routine ORDER BY avg(exec_ms) DESC, routine LIMIT 5
+"""
+
+LOGS_REBUCKET = f"""
+SELECT lower(visitor_uuid) AS visitor_uuid, user_id, event, datetime, log_id
+FROM (SELECT DISTINCT * FROM user_logs) WHERE regexp_full_match(visitor_uuid, {q.UUID_RE})
+"""
+
+DELIVERY_CONSTRAINT_CHECK = f"""
+WITH o AS (SELECT DISTINCT * FROM food_orders),
+od AS (SELECT DISTINCT ON (order_id) * FROM o),
+lines AS (SELECT u.l.item AS item FROM od, UNNEST(od.lines) AS u(l)),
+s AS (SELECT DISTINCT * FROM order_statuses),
+lg AS (SELECT DISTINCT * FROM user_logs)
+SELECT * FROM (VALUES
+  ('order_id_unique', (SELECT CAST(count(*) - count(DISTINCT order_id) AS BIGINT) FROM o)),
+  ('order_user_fk', (SELECT CAST(count(*) AS BIGINT) FROM od
+                     WHERE lower(user_id) NOT IN (SELECT lower(user_id) FROM app_users))),
+  ('line_dish_fk', (SELECT CAST(count(*) AS BIGINT) FROM lines
+                    WHERE item IS NOT NULL AND item NOT IN (SELECT object_id FROM dishes))),
+  ('status_order_fk', (SELECT CAST(count(*) AS BIGINT) FROM s WHERE order_id NOT IN (SELECT order_id FROM od))),
+  ('user_id_uuid_form', (SELECT CAST(count(*) AS BIGINT) FROM app_users
+                         WHERE NOT coalesce(regexp_full_match(user_id, {q.UUID_RE}), false))),
+  ('user_birth_date_parse', (SELECT CAST(count(*) AS BIGINT) FROM app_users WHERE birth_date IS NOT NULL AND NOT
+      coalesce(regexp_full_match(substr(birth_date, 1, 10), '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+               AND try_strptime(substr(birth_date, 1, 10), '%Y-%m-%d') IS NOT NULL, false))),
+  ('user_gender_length', (SELECT CAST(count(*) AS BIGINT) FROM app_users WHERE length(gender) > 10)),
+  ('log_visitor_uuid_form', (SELECT CAST(count(*) AS BIGINT) FROM lg
+                             WHERE NOT coalesce(regexp_full_match(visitor_uuid, {q.UUID_RE}), false))),
+  ('log_event_length', (SELECT CAST(count(*) AS BIGINT) FROM lg WHERE length(event) > 128))
+) AS t(rule, violations)
+"""
+
+_PAYMENTS = f"""WITH {q.CALLS_CTE},
+pay AS (SELECT call_id, called_at, CAST(args ->> '$.order_id' AS BIGINT) AS order_id,
+               CAST(round(CAST(args ->> '$.sum' AS DECIMAL(38,10)), 2) AS DECIMAL(14,2)) AS payment_sum
+        FROM calls WHERE routine = 'add_payment' AND status = 'ok')"""
+
+PAID_STATUS_APPEND = _PAYMENTS + " SELECT order_id, 2 AS status_id, called_at AS status_dt FROM pay"
+
+PAYMENT_RECORDING = _PAYMENTS + """
+SELECT row_number() OVER (ORDER BY call_id) AS payment_id, order_id, payment_sum FROM pay
+"""
+
+UNPAID_AFTER_PAYMENTS = _PAYMENTS + """,
+st AS (SELECT order_id, status_id FROM (SELECT DISTINCT * FROM order_statuses)
+       UNION ALL SELECT order_id, 2 FROM pay)
+SELECT CAST(count(*) FILTER (WHERE st.status_id = 1) - count(*) FILTER (WHERE st.status_id = 2) AS BIGINT) AS unpaid
+FROM (SELECT DISTINCT order_id FROM food_orders WHERE city_id = 1) o JOIN st USING (order_id)
+"""
+
+ORDERS_APPEND = f"""WITH {q.CALLS_CTE},
+old AS (SELECT order_id, order_dt, user_id, device_type, total_cost, lines
+        FROM (SELECT DISTINCT ON (order_id) * FROM food_orders)),
+new AS (SELECT (SELECT max(order_id) FROM old) + row_number() OVER (ORDER BY call_id) AS order_id,
+               called_at AS order_dt, lower(args ->> '$.user_id') AS user_id, args ->> '$.device_type' AS device_type,
+               CAST(round(CAST(args ->> '$.total_cost' AS DECIMAL(38,10)), 2) AS DECIMAL(14,2)) AS total_cost,
+               CAST([] AS STRUCT(item BIGINT, count INTEGER)[]) AS lines
+        FROM calls WHERE routine = 'add_order' AND status = 'ok')
+SELECT * FROM old UNION ALL SELECT * FROM new
+"""

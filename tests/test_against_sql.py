@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerframe.plans import cafes, cars, delivery, reference_sql
+from ledgerframe.plans import cafes, cars, delivery, payroll, reference_sql
 from tests.oracle import assert_same
 
 JOBS = {
@@ -24,6 +24,32 @@ JOBS = {
     "usa_client_count": cars.usa_client_count_job,
     "cafe_report_quarantine": cafes.cafe_report_quarantine_job,
     "cafe_managers": cafes.cafe_managers_job,
+    "routine_call_validation": payroll.routine_call_validation_job,
+    "work_log_intake": payroll.work_log_intake_job,
+    "project_closing": payroll.project_closing_job,
+    "payroll_rejections": payroll.payroll_rejections_job,
+    "best_project_workers": payroll.best_project_workers_job,
+    "month_salary": payroll.month_salary_job,
+    "rate_indexing": payroll.rate_indexing_job,
+    "rate_history_seed": payroll.rate_history_seed_job,
+    "rate_history_from_changes": payroll.rate_history_from_changes_job,
+    "rate_changes_apply": payroll.rate_changes_apply_job,
+    "users_retype": delivery.users_retype_job,
+    "birthday_users": delivery.birthday_users_job,
+    "age_bands": delivery.age_bands_job,
+    "past_order_items": delivery.past_order_items_job,
+    "preference_report": delivery.preference_report_job,
+    "unpaid_orders": delivery.unpaid_orders_job,
+    "logs_between": delivery.logs_between_job,
+    "visitor_timeline": delivery.visitor_timeline_job,
+    "latest_order_status": delivery.latest_order_status_job,
+    "slowest_routines": delivery.slowest_routines_job,
+    "logs_rebucket": delivery.logs_rebucket_job,
+    "delivery_constraint_check": delivery.delivery_constraint_check_job,
+    "paid_status_append": delivery.paid_status_append_job,
+    "payment_recording": delivery.payment_recording_job,
+    "unpaid_after_payments": delivery.unpaid_after_payments_job,
+    "orders_append": delivery.orders_append_job,
 }
 
 
