@@ -1,70 +1,77 @@
-"""Geodesy as Spark column expressions: WGS84 distance and Earth-centred coordinates.
+"""Geodesy: WGS84 distance and Earth-centred coordinates.
 
-Spark has no geodesic distance function, so Vincenty's inverse formula (Survey
-Review, 1975) is written as a fixed number of iterations inside `aggregate`, which
-keeps it in the JVM and in generated code.
+Spark has no geodesic distance function, and Vincenty's inverse formula (Survey
+Review, 1975) iterates, so written as one Spark expression it becomes a very large
+tree. It is therefore a vectorised NumPy kernel behind a pandas UDF: Arrow hands it
+whole column batches, and the spatial operators call it only for candidate pairs.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # WGS84 ellipsoid: semi-major axis in metres and flattening.
 WGS84_A = 6378137.0
 WGS84_F = 1 / 298.257223563
 WGS84_B = (1 - WGS84_F) * WGS84_A
 
-VINCENTY_ITERATIONS = 12
+VINCENTY_ITERATIONS = 20
 
 
-def _rad(x: Column) -> Column:
-    return x * F.lit(math.pi / 180.0)
-
-
-def geodesic_distance(lon1: Column, lat1: Column, lon2: Column, lat2: Column,
-                      iterations: int = VINCENTY_ITERATIONS) -> Column:
-    """Metres between two (lon, lat) points on the WGS84 ellipsoid (Vincenty inverse).
+def vincenty(lon1, lat1, lon2, lat2, iterations: int = VINCENTY_ITERATIONS) -> np.ndarray:
+    """Metres between points on the WGS84 ellipsoid, element-wise over arrays.
 
-    Coincident points give 0. The iteration count is fixed; for points that are not
-    nearly antipodal it converges to well under a millimetre.
+    Coincident points give 0. For points that are not nearly antipodal the fixed
+    iteration count converges far below a millimetre.
     """
     a, f, b = WGS84_A, WGS84_F, WGS84_B
-    big_l = _rad(lon2 - lon1)
-    u1 = F.atan(F.lit(1 - f) * F.tan(_rad(lat1)))
-    u2 = F.atan(F.lit(1 - f) * F.tan(_rad(lat2)))
-    su1, cu1, su2, cu2 = F.sin(u1), F.cos(u1), F.sin(u2), F.cos(u2)
-
-    def terms(lam: Column):
-        sl, cl = F.sin(lam), F.cos(lam)
-        sin_s = F.sqrt((cu2 * sl) * (cu2 * sl) + (cu1 * su2 - su1 * cu2 * cl) * (cu1 * su2 - su1 * cu2 * cl))
-        cos_s = su1 * su2 + cu1 * cu2 * cl
-        sigma = F.atan2(sin_s, cos_s)
-        sin_a = F.when(sin_s == 0, F.lit(0.0)).otherwise(cu1 * cu2 * sl / sin_s)
-        cos2a = F.lit(1.0) - sin_a * sin_a
-        cos2sm = F.when(cos2a == 0, F.lit(0.0)).otherwise(cos_s - F.lit(2.0) * su1 * su2 / cos2a)
-        return sin_s, cos_s, sigma, sin_a, cos2a, cos2sm
-
-    def step(lam: Column, _i: Column) -> Column:
-        sin_s, cos_s, sigma, sin_a, cos2a, cos2sm = terms(lam)
-        c = F.lit(f / 16) * cos2a * (F.lit(4.0) + F.lit(f) * (F.lit(4.0) - F.lit(3.0) * cos2a))
-        return big_l + (F.lit(1.0) - c) * F.lit(f) * sin_a * (
-            sigma + c * sin_s * (cos2sm + c * cos_s * (F.lit(-1.0) + F.lit(2.0) * cos2sm * cos2sm)))
-
-    def finish(lam: Column) -> Column:
-        sin_s, cos_s, sigma, _sin_a, cos2a, cos2sm = terms(lam)
-        u_sq = cos2a * F.lit((a * a - b * b) / (b * b))
-        big_a = F.lit(1.0) + u_sq / 16384 * (F.lit(4096.0) + u_sq * (F.lit(-768.0) + u_sq * (F.lit(320.0) - F.lit(175.0) * u_sq)))
-        big_b = u_sq / 1024 * (F.lit(256.0) + u_sq * (F.lit(-128.0) + u_sq * (F.lit(74.0) - F.lit(47.0) * u_sq)))
-        d_sigma = big_b * sin_s * (cos2sm + big_b / 4 * (
-            cos_s * (F.lit(-1.0) + F.lit(2.0) * cos2sm * cos2sm)
-            - big_b / 6 * cos2sm * (F.lit(-3.0) + F.lit(4.0) * sin_s * sin_s) * (F.lit(-3.0) + F.lit(4.0) * cos2sm * cos2sm)))
-        return F.when(sin_s == 0, F.lit(0.0)).otherwise(F.lit(b) * big_a * (sigma - d_sigma))
-
-    lam = F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), big_l, step, finish)
-    return F.when((lon1 == lon2) & (lat1 == lat2), F.lit(0.0)).otherwise(lam)
+    lon1, lat1, lon2, lat2 = (np.radians(np.asarray(v, dtype=float)) for v in (lon1, lat1, lon2, lat2))
+    big_l = lon2 - lon1
+    u1, u2 = np.arctan((1 - f) * np.tan(lat1)), np.arctan((1 - f) * np.tan(lat2))
+    su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
+    lam = big_l.copy()
+    with np.errstate(invalid="ignore", divide="ignore"):
+        for _ in range(iterations + 1):
+            sl, cl = np.sin(lam), np.cos(lam)
+            sin_s = np.sqrt((cu2 * sl) ** 2 + (cu1 * su2 - su1 * cu2 * cl) ** 2)
+            cos_s = su1 * su2 + cu1 * cu2 * cl
+            sigma = np.arctan2(sin_s, cos_s)
+            sin_a = np.where(sin_s == 0, 0.0, cu1 * cu2 * sl / np.where(sin_s == 0, 1.0, sin_s))
+            cos2a = 1.0 - sin_a * sin_a
+            cos2sm = np.where(cos2a == 0, 0.0, cos_s - 2.0 * su1 * su2 / np.where(cos2a == 0, 1.0, cos2a))
+            c = f / 16 * cos2a * (4.0 + f * (4.0 - 3.0 * cos2a))
+            lam = big_l + (1.0 - c) * f * sin_a * (sigma + c * sin_s * (cos2sm + c * cos_s * (-1.0 + 2.0 * cos2sm ** 2)))
+        # sin_s, cos_s, sigma, cos2a and cos2sm belong to the last lambda used
+        u_sq = cos2a * (a * a - b * b) / (b * b)
+        big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
+        big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
+        d_sigma = big_b * sin_s * (cos2sm + big_b / 4 * (cos_s * (-1 + 2 * cos2sm ** 2)
+                                                         - big_b / 6 * cos2sm * (-3 + 4 * sin_s ** 2) * (-3 + 4 * cos2sm ** 2)))
+        dist = b * big_a * (sigma - d_sigma)
+    same = (lon1 == lon2) & (lat1 == lat2)
+    return np.where(same | (sin_s == 0), 0.0, dist)
+
+
+@F.pandas_udf(T.DoubleType())
+def _vincenty_udf(lon1: pd.Series, lat1: pd.Series, lon2: pd.Series, lat2: pd.Series) -> pd.Series:
+    out = pd.Series(vincenty(lon1.to_numpy(), lat1.to_numpy(), lon2.to_numpy(), lat2.to_numpy()), index=lon1.index)
+    missing = lon1.isna() | lat1.isna() | lon2.isna() | lat2.isna()
+    return out.mask(missing)
+
+
+def geodesic_distance(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
+    """Column: metres between (lon1, lat1) and (lon2, lat2) on WGS84; NULL if any is NULL."""
+    return _vincenty_udf(lon1, lat1, lon2, lat2)
+
+
+def _rad(x: Column) -> Column:
+    return x * F.lit(math.pi / 180.0)
 
 
 def ecef(lon: Column, lat: Column) -> tuple[Column, Column, Column]:

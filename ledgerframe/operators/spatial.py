@@ -34,9 +34,10 @@ def _neighbour_bound(reps: DataFrame, partition: list) -> float | None:
                   .withColumn(f"n{k}_lat", F.lead("x_lat", k).over(w)))
         for k in range(1, NEIGHBOURS + 1):
             cands.append(nb.where(F.col(f"n{k}_lbl").isNotNull() & (F.col(f"n{k}_lbl") != F.col("lbl")))
-                         .select(geodesic_distance(F.col("x_lon"), F.col("x_lat"),
-                                                   F.col(f"n{k}_lon"), F.col(f"n{k}_lat")).alias("d")))
-    return reduce(lambda a, b: a.unionByName(b), cands).agg(F.min("d")).first()[0]
+                         .select("x_lon", "x_lat", F.col(f"n{k}_lon").alias("y_lon"), F.col(f"n{k}_lat").alias("y_lat")))
+    pairs = reduce(lambda a, b: a.unionByName(b), cands)
+    d = geodesic_distance(F.col("x_lon"), F.col("x_lat"), F.col("y_lon"), F.col("y_lat"))
+    return pairs.select(d.alias("d")).agg(F.min("d")).first()[0]
 
 
 def closest_pair(points: DataFrame, group: str, label: str, lon: str = "lon", lat: str = "lat") -> DataFrame:
@@ -86,9 +87,9 @@ def closest_pair(points: DataFrame, group: str, label: str, lon: str = "lon", la
                .select("grp", "l2", "lon2", "lat2", (F.col("cx") + F.col("o.dx")).alias("cx"),
                        (F.col("cy") + F.col("o.dy")).alias("cy"), (F.col("cz") + F.col("o.dz")).alias("cz")))
     near = (cells.withColumnRenamed("lbl", "l1").join(shifted, ["grp", "cx", "cy", "cz"])
-            .where(F.col("l1") < F.col("l2"))
-            .select("grp", F.col("l1").alias("label1"), F.col("l2").alias("label2"),
-                    geodesic_distance(F.col("x_lon"), F.col("x_lat"), F.col("lon2"), F.col("lat2")).alias("distance")))
+            .where(F.col("l1") < F.col("l2")))
+    near = near.select("grp", F.col("l1").alias("label1"), F.col("l2").alias("label2"),
+                       geodesic_distance(F.col("x_lon"), F.col("x_lat"), F.col("lon2"), F.col("lat2")).alias("distance"))
     found = near.where(F.col("distance") <= F.lit(side)).unionByName(zero)
     return found.orderBy(F.asc("distance"), F.asc("label1"), F.asc("label2"), F.asc("grp")).limit(1)
 

@@ -9,7 +9,7 @@ order of each table's natural key, so rebuilding gives the same keys.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -141,26 +141,48 @@ def build_sales(staged: DataFrame, clients: DataFrame, colors: DataFrame, cars:
                         "discounted_price")
 
 
-@dataclass
 class CarShop:
-    staged: DataFrame
-    clients: DataFrame
-    countries: DataFrame
-    brands: DataFrame
-    colors: DataFrame
-    cars: DataFrame
-    sales: DataFrame
+    """The six shop tables of one raw export, each built on first use.
+
+    Building a table numbers its rows (an eager checkpoint), so a job that needs
+    only the brands does not pay for clients or the fact table."""
+
+    def __init__(self, raw: DataFrame, staged: DataFrame | None = None, **tables: DataFrame):
+        self.raw = raw
+        self._staged = staged
+        self.__dict__.update(tables)
+
+    @cached_property
+    def staged(self) -> DataFrame:
+        return self._staged if self._staged is not None else split_sales(self.raw)
+
+    @cached_property
+    def clients(self) -> DataFrame:
+        return build_clients(self.raw)
+
+    @cached_property
+    def countries(self) -> DataFrame:
+        return build_countries(self.staged)
+
+    @cached_property
+    def brands(self) -> DataFrame:
+        return build_brands(self.staged, self.countries)
+
+    @cached_property
+    def colors(self) -> DataFrame:
+        return build_colors(self.staged)
+
+    @cached_property
+    def cars(self) -> DataFrame:
+        return build_cars(self.staged, self.brands)
+
+    @cached_property
+    def sales(self) -> DataFrame:
+        return build_sales(self.staged, self.clients, self.colors, self.cars)
 
 
 def build_car_shop(raw: DataFrame, staged: DataFrame | None = None) -> CarShop:
-    staged = split_sales(raw) if staged is None else staged
-    clients = build_clients(raw)
-    countries = build_countries(staged)
-    brands = build_brands(staged, countries)
-    colors = build_colors(staged)
-    cars = build_cars(staged, brands)
-    sales = build_sales(staged, clients, colors, cars)
-    return CarShop(staged, clients, countries, brands, colors, cars, sales)
+    return CarShop(raw, staged)
 
 
 def car_constraint_violations(raw: DataFrame, shop: CarShop) -> DataFrame:
@@ -315,7 +337,8 @@ def car_shop_build_job(spark: SparkSession, folder: str) -> DataFrame:
     colors = store.write(build_colors(staged), "colors")
     cars = store.write(build_cars(staged, brands), "cars")
     sales = store.write(build_sales(staged, clients, colors, cars), "sales")
-    shop = CarShop(staged, clients, countries, brands, colors, cars, sales)
+    shop = CarShop(raw, staged, clients=clients, countries=countries, brands=brands, colors=colors, cars=cars,
+                   sales=sales)
     store.write(car_constraint_violations(raw, shop), "violations")
     return sales
 
