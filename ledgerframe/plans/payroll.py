@@ -43,17 +43,32 @@ def _step(rate, change):
 
 
 def _fold_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Running rate per change row; rows arrive grouped by employee and sorted."""
+    """Running rate per change row; rows arrive grouped by employee and sorted.
+
+    `last` marks each employee's final change. The flag of a batch's final row is
+    only known when the next row arrives, so every batch is emitted one row late."""
     key, rate = object(), None
+    held = None
     for pdf in batches:
-        out = []
+        out, starts = [], []
         for k, start, change in zip(pdf["employee_id"], pdf["start_rate"], pdf["rate_change"]):
+            starts.append(k != key)
             if k != key:
                 key, rate = k, (None if pd.isna(start) else int(start))
             rate = _step(rate, None if pd.isna(change) else int(change))
             out.append(rate)
-        yield pd.DataFrame({"call_id": pdf["call_id"], "position": pdf["position"],
-                            "employee_id": pdf["employee_id"], "rate": pd.array(out, dtype="Int64")})
+        frame = pd.DataFrame({"call_id": pdf["call_id"].to_numpy(), "position": pdf["position"].to_numpy(),
+                              "employee_id": pdf["employee_id"].to_numpy(), "rate": pd.array(out, dtype="Int64"),
+                              "last": False})
+        nxt = pd.Series(starts[1:] + [True], dtype=bool)
+        frame["last"] = nxt.to_numpy()
+        if held is not None:
+            if len(frame):
+                held.loc[held.index[-1], "last"] = bool(starts[0])
+            yield held
+        held = frame
+    if held is not None:
+        yield held
 
 
 def fold_rate_changes(changes: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -67,7 +82,8 @@ def fold_rate_changes(changes: DataFrame, partitions: int | None = None) -> Data
     n = partitions or int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (changes.select("call_id", "position", "employee_id", "start_rate", "rate_change")
                .repartition(n, "employee_id").sortWithinPartitions("employee_id", "call_id", "position"))
-    return ordered.mapInPandas(_fold_batches, "call_id bigint, position int, employee_id string, rate bigint")
+    return ordered.mapInPandas(_fold_batches,
+                               "call_id bigint, position int, employee_id string, rate bigint, last boolean")
 
 
 def _match_changes(employees: DataFrame, changes: DataFrame) -> DataFrame:
@@ -82,11 +98,10 @@ def apply_rate_changes(employees: DataFrame, changes: DataFrame) -> tuple[DataFr
     `changes` rows are (call_id, position, employee_key lower-cased, rate_change);
     unmatched ids do nothing."""
     steps = fold_rate_changes(_match_changes(employees, changes))
-    last = steps.groupBy("employee_id").agg(
-        F.max_by("rate", F.struct("call_id", "position")).alias("_new"), F.lit(True).alias("_hit"))
+    last = steps.where("last").select("employee_id", F.col("rate").alias("_new"), F.lit(True).alias("_hit"))
     out = (employees.join(last, employees["id"] == last["employee_id"], "left")
            .select("id", "name", F.when(F.col("_hit"), F.col("_new")).otherwise(F.col("rate")).cast("int").alias("rate")))
-    return out, steps.withColumn("rate", F.col("rate").cast("int"))
+    return out, steps.drop("last").withColumn("rate", F.col("rate").cast("int"))
 
 
 def history_rows(steps: DataFrame, today: str = TODAY) -> DataFrame:
@@ -100,8 +115,8 @@ def index_rates(employees: DataFrame, pct: int | str = 5) -> DataFrame:
     taken before the update; the mean test is `rate * count < sum`, exactly.
 
     `pct` is an integer or the name of a column of `employees` holding it."""
-    total = employees.agg(F.sum("rate")).scalar()
-    n = employees.agg(F.count("rate")).scalar()
+    stats = employees.agg(F.struct(F.sum("rate").alias("s"), F.count("rate").alias("n"))).scalar()
+    total, n = stats.getField("s"), stats.getField("n")
     p = F.lit(pct) if isinstance(pct, int) else F.col(pct)
     below = F.col("rate").cast("bigint") * n < total
     step = F.when(below, p + 2).otherwise(p)
@@ -237,8 +252,12 @@ def replay(employees: DataFrame, projects: DataFrame, logs: DataFrame, calls: Da
     folded in parallel before the indexing step. Every segment's rates are written
     to the store, which cuts the plan's lineage.
     """
-    entries = K.log_work_args(calls)
-    closes = K.close_project_args(calls)
+    entries = store.write(K.log_work_args(calls), "log_work_calls")
+    closes = store.write(K.close_project_args(calls), "close_calls")
+    changes = store.write(K.rate_change_args(calls).select("call_id", "position", "employee_key", "rate_change"),
+                          "rate_changes")
+    cuts = [(r.call_id, r.p) for r in K.indexing_args(calls).orderBy("call_id").collect()]
+
     proj = _projects(projects)
     known = closes.join(proj, "project_key")
     first = known.groupBy("project_key").agg(F.min("call_id").alias("_first"))
@@ -246,11 +265,10 @@ def replay(employees: DataFrame, projects: DataFrame, logs: DataFrame, calls: Da
                  .where((F.col("call_id") == F.col("_first")) & F.coalesce(F.col("is_active"), F.lit(True)))
                  .select("project_key", F.col("call_id").alias("_closed_by")))
     accepted, log_rejected = log_work(entries, projects, closed_at)
+    accepted = store.write(accepted, "accepted_work")
     extra = accepted.select("call_id", F.col("project_id").alias("project_key"), "employee_id", "work_hours")
     new_projects, bonus, close_rejected = close_projects(projects, logs, closes, extra)
 
-    changes = K.rate_change_args(calls).select("call_id", "position", "employee_key", "rate_change")
-    cuts = [(r.call_id, r.p) for r in K.indexing_args(calls).orderBy("call_id").collect()]
     current = store.write(employees.select("id", "name", "rate"), "employees_0")
     history = []
     lower = None
@@ -260,13 +278,16 @@ def replay(employees: DataFrame, projects: DataFrame, logs: DataFrame, calls: Da
             seg = seg.where(F.col("call_id") > lower)
         if cut is not None:
             seg = seg.where(F.col("call_id") < cut)
-        current, steps = apply_rate_changes(current, seg)
-        history.append(history_rows(steps, today).select("employee_id", "rate", "from_date"))
+        folded, steps = apply_rate_changes(current, seg)
+        history.append(history_rows(steps, today).select("call_id", "position", "employee_id", "rate", "from_date"))
+        current = store.write(folded, f"employees_{i + 1}")
         if cut is not None:
+            # the indexing stays lazy: its mean reads the files just written, and it is
+            # materialised together with the next segment's fold
             current = index_rates(current, int(p))
             history.append(current.where(F.col("rate").isNotNull()).select(
+                F.lit(cut).cast("bigint").alias("call_id"), F.lit(0).alias("position"),
                 F.col("id").alias("employee_id"), "rate", F.lit(today).cast("date").alias("from_date")))
-        current = store.write(current, f"employees_{i + 1}")
         lower = cut
     rate_history = history[0]
     for h in history[1:]:
@@ -276,7 +297,7 @@ def replay(employees: DataFrame, projects: DataFrame, logs: DataFrame, calls: Da
         "employees": current,
         "projects": new_projects,
         "work_logs": work_logs,
-        "rate_history": rate_history,
+        "rate_history": rate_history.orderBy("call_id", "position").drop("call_id", "position"),
         "rejected": log_rejected.unionByName(close_rejected),
     }
 
