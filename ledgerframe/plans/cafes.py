@@ -19,6 +19,7 @@ from ledgerframe.operators import constraints as C
 from ledgerframe.operators.spatial import closest_pair as _closest_pair
 from ledgerframe.operators.spatial import grid_cells, in_cells
 from ledgerframe.operators.tables import cascade, delete_keys
+from ledgerframe.operators.windows import blocked_lead
 from ledgerframe.session import configure, run_folder
 from ledgerframe.sources.raw import read_raw
 from ledgerframe.sources.store import TableStore
@@ -112,10 +113,13 @@ def manager_tenure(matched: DataFrame) -> DataFrame:
 
     A manager's rows are ordered by date (then venue name and place); a row's next
     date is the date of the manager's following row anywhere. A stint therefore ends
-    when the manager reports elsewhere, and repeated stints at a venue merge.
+    when the manager reports elsewhere, and repeated stints at a venue merge. The
+    ordering is cut into weeks so that one manager's reports are not sorted in a
+    single task.
     """
-    w = Window.partitionBy("manager_phone").orderBy("report_date", "cafe_name", "latitude", "longitude")
-    nexts = matched.withColumn("next_date", F.lead("report_date").over(w))
+    week = F.floor(F.datediff("report_date", F.lit("1970-01-05").cast("date")) / 7)
+    nexts = blocked_lead(matched, ["manager_phone"], ["report_date", "cafe_name", "latitude", "longitude"],
+                         "report_date", week, "next_date")
     return (nexts.groupBy("restaurant_uuid", "manager", "manager_phone")
             .agg(F.min("report_date").alias("begin_date"), F.max("next_date").alias("end_date"))
             .select("restaurant_uuid", derived_uuid("manager", "manager_phone").alias("manager_uuid"),

@@ -254,8 +254,11 @@ def client_cars(sales: DataFrame, clients: DataFrame, cars: DataFrame, brands: D
             .join(clients.select(F.col("id").alias("client_id"),
                                  F.concat("first_name", F.lit(" "), "last_name").alias("person")), "client_id")
             .select("person", F.concat("car_name", F.lit(", "), "brand_name").alias("item")))
-    return (rows.groupBy("person").agg(F.array_join(F.array_sort(F.collect_list("item")), ", ").alias("cars"))
-            .orderBy("person"))
+    # repeated purchases of one item travel as one (item, count) pair
+    counted = rows.groupBy("person", "item").agg(F.count(F.lit(1)).alias("n"))
+    items = F.array_sort(F.collect_list(F.struct("item", "n")))
+    text = F.array_join(F.flatten(F.transform(items, lambda x: F.array_repeat(x["item"], x["n"].cast("int")))), ", ")
+    return counted.groupBy("person").agg(text.alias("cars")).orderBy("person")
 
 
 def country_price_range(sales: DataFrame, cars: DataFrame, brands: DataFrame, countries: DataFrame) -> DataFrame:

@@ -24,7 +24,10 @@ LOG_RANGE = ("2023-05-01 00:00:00", "2023-05-02 23:59:59")
 
 
 def distinct_orders(orders: DataFrame) -> DataFrame:
-    """Orders with exported repeats removed (repeated rows share their order_id)."""
+    """Orders with exported repeats removed (repeated rows share their order_id).
+
+    Repeats are whole-row copies, so filters may be applied before this step, where
+    they reach the Parquet scan."""
     return orders.dropDuplicates(["order_id"])
 
 
@@ -135,7 +138,7 @@ def paid_statuses(payment_args: DataFrame) -> DataFrame:
 def unpaid_orders(orders: DataFrame, statuses: DataFrame, city_id: int = 1) -> DataFrame:
     """Created minus paid status rows of the city's orders (status rows, not
     orders: an order paid twice counts -1)."""
-    city = distinct_orders(orders).where(F.col("city_id") == city_id).select("order_id")
+    city = distinct_orders(orders.where(F.col("city_id") == city_id)).select("order_id")
     joined = statuses.select("order_id", "status_id").join(city, "order_id")
     return joined.agg((F.count_if(F.col("status_id") == CREATED) - F.count_if(F.col("status_id") == PAID))
                       .cast("bigint").alias("unpaid"))
@@ -153,7 +156,7 @@ def latest_order_status(orders: DataFrame, statuses: DataFrame, user_id: Column
     if user_id is None:
         counts = uniq.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
         user_id = counts.agg(F.min_by("user_id", F.struct(-F.col("_n"), F.col("user_id")))).scalar()
-    mine = uniq.where(F.col("user_id") == user_id).select("order_id", "order_dt", "final_cost")
+    mine = distinct_orders(orders.where(F.col("user_id") == user_id)).select("order_id", "order_dt", "final_cost")
     joined = mine.join(distinct_statuses(statuses), "order_id")
     return (joined.orderBy(F.col("status_dt").isNull().desc(), F.desc("status_dt"), F.desc("status_id"),
                            F.asc("order_id"))
@@ -163,7 +166,7 @@ def latest_order_status(orders: DataFrame, statuses: DataFrame, user_id: Column
 def past_order_items(orders: DataFrame, dishes: DataFrame, now: str = NOW) -> DataFrame:
     """Lines of orders placed up to 23:59:59 of the day before `now`, with dish flags."""
     cutoff = F.to_timestamp_ntz(F.concat(F.date_sub(F.to_date(F.lit(now)), 1).cast("string"), F.lit(" 23:59:59")))
-    past = distinct_orders(orders).where(F.col("order_dt") <= cutoff)
+    past = distinct_orders(orders.where(F.col("order_dt") <= cutoff))
     lines = order_lines(past)
     return lines.join(dishes.select(F.col("object_id").alias("item"), "spicy", "fish", "meat"), "item").select(
         "order_id", "user_id", F.to_date("order_dt").alias("day"), "spicy", "fish", "meat", "count")
