@@ -95,16 +95,20 @@ def build_countries(staged: DataFrame) -> DataFrame:
     return assign_keys(names, ["name"]).select("id", "name")
 
 
-def build_brands(staged: DataFrame, countries: DataFrame) -> DataFrame:
-    """One brand per name with its country; a brand with two origins fails the job."""
+def brand_origins(staged: DataFrame) -> DataFrame:
+    """(name, country): each brand with its one origin; a brand with two origins
+    fails the job."""
     origins = (staged.where(F.col("brand_origin").isNotNull())
                .groupBy(F.col("car_brand").alias("name"))
                .agg(F.min("brand_origin").alias("country"), F.max("brand_origin").alias("_other")))
-    checked = origins.withColumn("country", F.when(
-        F.col("country") == F.col("_other"), F.col("country")).otherwise(
-        F.raise_error(F.concat(F.lit("brand has two origins: "), F.col("name")))))
-    linked = checked.join(countries.select(F.col("name").alias("country"), F.col("id").alias("country_id")),
-                          "country")
+    return origins.select("name", F.when(F.col("country") == F.col("_other"), F.col("country")).otherwise(
+        F.raise_error(F.concat(F.lit("brand has two origins: "), F.col("name")))).alias("country"))
+
+
+def build_brands(staged: DataFrame, countries: DataFrame) -> DataFrame:
+    """One brand per name with its country."""
+    linked = brand_origins(staged).join(
+        countries.select(F.col("name").alias("country"), F.col("id").alias("country_id")), "country")
     return assign_keys(linked, ["name"]).select("id", "name", "country", "country_id")
 
 
@@ -141,6 +145,32 @@ def build_sales(staged: DataFrame, clients: DataFrame, colors: DataFrame, cars:
                         "discounted_price")
 
 
+def sold_cars(raw: DataFrame, staged: DataFrame) -> DataFrame:
+    """The fact rows of the shop, named instead of keyed.
+
+    The same lookups as `build_sales` (every client with the sale's phone, the
+    colour, every car of the model and brand), made on the natural keys the
+    surrogate ids stand for, so that reports need no numbering: no global sort and
+    no checkpoint, and Catalyst prunes what a report does not read. Columns:
+    first_name, last_name, car_name, brand_name, brand_origin, sale_date,
+    car_price.
+    """
+    people = (raw.where(F.col("person").isNotNull() & F.col("phone").isNotNull())
+              .select("person", "phone").distinct()
+              .select("phone", word("person", 1).alias("first_name"), word("person", 2).alias("last_name")))
+    colors = staged.select("car_color").distinct()
+    models = (staged.select("car_model", "car_brand", "gasoline_consumption").distinct()
+              .join(brand_origins(staged).select(F.col("name").alias("car_brand"),
+                                                  F.col("country").alias("brand_origin")), "car_brand"))
+    return (staged.drop("brand_origin", "first_name", "last_name", "gasoline_consumption")
+            .join(colors, "car_color", "left_semi")
+            .join(people, "phone")
+            .join(models, ["car_model", "car_brand"])
+            .select("first_name", "last_name", F.col("car_model").alias("car_name"),
+                    F.col("car_brand").alias("brand_name"), "brand_origin", "sale_date",
+                    F.col("price").alias("car_price")))
+
+
 class CarShop:
     """The six shop tables of one raw export, each built on first use.
 
@@ -180,6 +210,10 @@ class CarShop:
     def sales(self) -> DataFrame:
         return build_sales(self.staged, self.clients, self.colors, self.cars)
 
+    @cached_property
+    def sold(self) -> DataFrame:
+        return sold_cars(self.raw, self.staged)
+
 
 def build_car_shop(raw: DataFrame, staged: DataFrame | None = None) -> CarShop:
     return CarShop(raw, staged)
@@ -215,20 +249,12 @@ def missing_consumption(raw: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("bigint").alias("nulls_percentage_gasoline_consumption")))
 
 
-def _with_brand(sales: DataFrame, cars: DataFrame, brands: DataFrame) -> DataFrame:
-    return (sales.join(cars.select(F.col("id").alias("car_id"), F.col("name").alias("car_name"), "brand_id"),
-                       "car_id")
-            .join(brands.select(F.col("id").alias("brand_id"), F.col("name").alias("brand_name"),
-                                "country_id"), "brand_id"))
-
-
-def brand_year_prices(sales: DataFrame, cars: DataFrame, brands: DataFrame,
-                      first_year: int = 2015, last_year: int = 2022) -> DataFrame:
-    """Mean list price per brand and sale year within [first_year, last_year]."""
-    in_range = sales.where((F.col("sale_date") >= F.make_date(F.lit(first_year), F.lit(1), F.lit(1)))
-                           & (F.col("sale_date") < F.make_date(F.lit(last_year + 1), F.lit(1), F.lit(1))))
-    return (_with_brand(in_range, cars, brands)
-            .groupBy("brand_name", F.year("sale_date").alias("year"))
+def brand_year_prices(sold: DataFrame, first_year: int = 2015, last_year: int = 2022) -> DataFrame:
+    """Mean list price per brand and sale year within [first_year, last_year]
+    (`sold`: fact rows with brand_name, sale_date and car_price)."""
+    in_range = sold.where((F.col("sale_date") >= F.make_date(F.lit(first_year), F.lit(1), F.lit(1)))
+                          & (F.col("sale_date") < F.make_date(F.lit(last_year + 1), F.lit(1), F.lit(1))))
+    return (in_range.groupBy("brand_name", F.year("sale_date").alias("year"))
             .agg(mean_rounded("car_price").alias("price_avg"))
             .select("brand_name", F.col("year").cast("int"), "price_avg")
             .orderBy("brand_name", "year"))
@@ -247,13 +273,11 @@ def monthly_prices(sales: DataFrame, year: int = 2022) -> DataFrame:
             .orderBy("month"))
 
 
-def client_cars(sales: DataFrame, clients: DataFrame, cars: DataFrame, brands: DataFrame) -> DataFrame:
+def client_cars(sold: DataFrame) -> DataFrame:
     """Every buyer's cars as one text: 'model, brand' items, duplicates kept, sorted,
     joined by ', '. Clients with the same full name merge."""
-    rows = (_with_brand(sales, cars, brands)
-            .join(clients.select(F.col("id").alias("client_id"),
-                                 F.concat("first_name", F.lit(" "), "last_name").alias("person")), "client_id")
-            .select("person", F.concat("car_name", F.lit(", "), "brand_name").alias("item")))
+    rows = sold.select(F.concat("first_name", F.lit(" "), "last_name").alias("person"),
+                       F.concat("car_name", F.lit(", "), "brand_name").alias("item"))
     # repeated purchases of one item travel as one (item, count) pair
     counted = rows.groupBy("person", "item").agg(F.count(F.lit(1)).alias("n"))
     items = F.array_sort(F.collect_list(F.struct("item", "n")))
@@ -261,10 +285,9 @@ def client_cars(sales: DataFrame, clients: DataFrame, cars: DataFrame, brands: D
     return counted.groupBy("person").agg(text.alias("cars")).orderBy("person")
 
 
-def country_price_range(sales: DataFrame, cars: DataFrame, brands: DataFrame, countries: DataFrame) -> DataFrame:
-    rows = _with_brand(sales, cars, brands).join(
-        countries.select(F.col("id").alias("country_id"), F.col("name").alias("brand_origin")), "country_id")
-    return rows.groupBy("brand_origin").agg(F.max("car_price").alias("price_max"),
+def country_price_range(sold: DataFrame) -> DataFrame:
+    """Highest and lowest list price per brand country."""
+    return sold.groupBy("brand_origin").agg(F.max("car_price").alias("price_max"),
                                             F.min("car_price").alias("price_min"))
 
 
@@ -381,22 +404,19 @@ def null_consumption_count_job(spark, folder):
 
 
 def brand_year_prices_job(spark, folder):
-    shop = car_shop(spark, folder)
-    return brand_year_prices(shop.sales, shop.cars, shop.brands)
+    return brand_year_prices(car_shop(spark, folder).sold)
 
 
 def monthly_prices_job(spark, folder):
-    return monthly_prices(car_shop(spark, folder).sales)
+    return monthly_prices(car_shop(spark, folder).sold)
 
 
 def client_cars_job(spark, folder):
-    shop = car_shop(spark, folder)
-    return client_cars(shop.sales, shop.clients, shop.cars, shop.brands)
+    return client_cars(car_shop(spark, folder).sold)
 
 
 def country_price_range_job(spark, folder):
-    shop = car_shop(spark, folder)
-    return country_price_range(shop.sales, shop.cars, shop.brands, shop.countries)
+    return country_price_range(car_shop(spark, folder).sold)
 
 
 def usa_client_count_job(spark, folder):
