@@ -201,13 +201,16 @@ def distinct_logs(logs: DataFrame) -> DataFrame:
 
 
 def rebucket_logs(logs: DataFrame) -> DataFrame:
-    """Log rows with a UUID-form visitor, visitor lower-cased, the date column dropped."""
-    return (distinct_logs(logs).where(F.col("visitor_uuid").rlike(UUID_PATTERN))
+    """Log rows with a UUID-form visitor, visitor lower-cased, the date column dropped.
+
+    Repeats of a row are whole copies, so the test runs before deduplication and
+    only the rows that pass it are shuffled."""
+    return (distinct_logs(logs.where(F.col("visitor_uuid").rlike(UUID_PATTERN)))
             .select(F.lower("visitor_uuid").alias("visitor_uuid"), "user_id", "event", "datetime", "log_id"))
 
 
 def quarantine_logs(logs: DataFrame) -> DataFrame:
-    return distinct_logs(logs).where(~F.coalesce(F.col("visitor_uuid").rlike(UUID_PATTERN), F.lit(False)))
+    return distinct_logs(logs.where(~F.coalesce(F.col("visitor_uuid").rlike(UUID_PATTERN), F.lit(False))))
 
 
 def logs_between(logs: DataFrame, start: str = LOG_RANGE[0], end: str = LOG_RANGE[1]) -> DataFrame:
