@@ -18,7 +18,7 @@ from ledgerframe.functions.expr import mean_rounded, money, word
 from ledgerframe.operators import constraints as C
 from ledgerframe.operators.keys import assign_keys
 from ledgerframe.session import run_folder
-from ledgerframe.sources.raw import read_raw
+from ledgerframe.sources.raw import read_raw, read_raw_csv
 from ledgerframe.sources.store import TableStore
 
 # Sales of this model line were exported without a brand origin; they are German.
@@ -327,6 +327,15 @@ def match_stock(shop: CarShop, stocks: DataFrame) -> DataFrame:
 
 # Jobs over a folder of raw tables ------------------------------------------------------------
 
+def load_raw_sales(spark: SparkSession, path: str) -> DataFrame:
+    """Load the dealer export from CSV text (a file or a folder of files): header
+    line, comma separated, double quotes around text with commas, the bare token
+    `null` for NULL, typed by the raw schema. A malformed line fails the load.
+    Lines are split independently, so large exports read in parallel; values must
+    not contain line breaks."""
+    return read_raw_csv(spark, path, "car_sales_raw")
+
+
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_raw(spark, folder, "car_sales_raw")
 
