@@ -229,6 +229,19 @@ def menu_items(venues: DataFrame) -> DataFrame:
                        F.explode("items").alias("item", "price"))
 
 
+def venue_price_index(venues: DataFrame) -> DataFrame:
+    """Menu prices per venue type and category: how many venues offer the category,
+    how many items they list, and the mean (exact, rounded half away from zero to
+    cents), lowest and highest item price. A venue listed with two menus counts
+    once among the venues and with the items of both menus."""
+    items = menu_items(venues)
+    return (items.groupBy("type", "category")
+            .agg(F.count_distinct("restaurant_uuid").alias("venues"), F.count(F.lit(1)).alias("items"),
+                 mean_rounded("price", 8, 2).alias("price_avg"), F.min("price").alias("price_min"),
+                 F.max("price").alias("price_max"))
+            .orderBy("type", "category"))
+
+
 def closest_pair(venues: DataFrame) -> DataFrame:
     """The closest pair of differently named venues of the same type, in metres."""
     best = _closest_pair(venues, group="type", label="name")
@@ -344,6 +357,10 @@ def menu_items_job(spark, folder):
     return menu_items(cafes(spark, folder).venues)
 
 
+def venue_price_index_job(spark, folder):
+    return venue_price_index(cafes(spark, folder).venues)
+
+
 def closest_pair_job(spark, folder):
     return closest_pair(cafes(spark, folder).venues)
 

@@ -120,3 +120,31 @@ def test_delete_cascade_removes_checks_and_tenure(spark):
     kept = cafes.delete_venues(t, spark.createDataFrame([("A",)], "name string"))
     assert {x.name for x in kept.checks.collect()} == {"B"}
     assert kept.tenure.count() == 1 and kept.managers.count() == 2
+
+
+def test_venue_price_index_equals_brute_force(spark, odd_dir):
+    venues = cafes.cafes(spark, odd_dir).venues
+    got = {(r.type, r.category): r for r in cafes.venue_price_index(venues).collect()}
+    want = {}
+    for v in venues.collect():
+        for category, items in (v.menu or {}).items():
+            for price in (items or {}).values():
+                want.setdefault((v.type, category), (set(), []))
+                want[(v.type, category)][0].add(v.restaurant_uuid)
+                want[(v.type, category)][1].append(price)
+    assert set(got) == set(want)
+    for key, (ids, prices) in want.items():
+        r = got[key]
+        known = [p for p in prices if p is not None]
+        assert r.venues == len(ids) and r.items == len(prices)
+        if known:
+            mean = (sum(known) / len(known)).quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
+            assert (r.price_avg, r.price_min, r.price_max) == (mean, min(known), max(known))
+
+
+def test_venue_price_index_counts_a_venue_once(spark):
+    r = reports(spark, [(day(1), "A", "bar", Decimal("10.00"), "M", "+1", 55.0, 37.0)])
+    m = menus(spark, [("A", '{"Пицца": {"x": 1.005, "y": 2}}'), ("A", '{"Пицца": {"z": 4}}')])
+    rows = cafes.venue_price_index(cafes.build_cafes(r, m).venues).collect()
+    assert [(x.type, x.category, x.venues, x.items) for x in rows] == [("bar", "Пицца", 1, 3)]
+    assert rows[0].price_avg == Decimal("2.34") and rows[0].price_max == Decimal("4.00")
