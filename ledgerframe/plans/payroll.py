@@ -289,15 +289,16 @@ def replay(employees: DataFrame, projects: DataFrame, logs: DataFrame, calls: Da
                 F.lit(cut).cast("bigint").alias("call_id"), F.lit(0).alias("position"),
                 F.col("id").alias("employee_id"), "rate", F.lit(today).cast("date").alias("from_date")))
         lower = cut
-    rate_history = history[0]
+    rate_steps = history[0]
     for h in history[1:]:
-        rate_history = rate_history.unionByName(h)
+        rate_steps = rate_steps.unionByName(h)
     work_logs = logs.unionByName(accepted.drop("call_id")).unionByName(bonus)
     return {
         "employees": current,
         "projects": new_projects,
         "work_logs": work_logs,
-        "rate_history": rate_history.orderBy("call_id", "position").drop("call_id", "position"),
+        "rate_history": rate_steps.orderBy("call_id", "position").drop("call_id", "position"),
+        "rate_steps": rate_steps,
         "rejected": log_rejected.unionByName(close_rejected),
     }
 
@@ -409,3 +410,11 @@ def payroll_replay_job(spark, folder):
     return out["employees"]
 
 
+def payroll_rate_history_replay_job(spark, folder):
+    """The rate history of the full replay, one row per rate write in call order:
+    call_id, position in the call's batch (0 for an indexing, which writes every
+    employee with a rate), employee_id, the new rate and its date."""
+    employees, projects, logs, calls = _read(spark, folder, "employees", "projects", "work_logs", "routine_calls")
+    store = TableStore(spark, run_folder(spark, "payroll_replay"))
+    steps = replay(employees, projects, logs, calls, store)["rate_steps"]
+    return steps.orderBy("call_id", "position", "employee_id")

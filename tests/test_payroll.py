@@ -129,3 +129,41 @@ def test_replay_sees_earlier_calls(spark, tmp_path):
     assert [(r.call_id, r.message) for r in out["rejected"].collect()] == [(5, "Project already closed")]
     bonus = out["work_logs"].where(F.col("work_date") == dt.date(2024, 1, 10)).where(F.col("work_hours") == 16)
     assert bonus.count() == 2
+
+
+def _trunc_pct(rate, pct):
+    prod = rate * pct
+    return rate + (abs(prod) // 100 if prod >= 0 else -(abs(prod) // 100))
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_replay_rates_equal_a_sequential_loop(spark, tmp_path, sf):
+    from ledgerframe.sources.raw import read_raw
+    from ledgerframe.sources.store import TableStore
+    from tests.conftest import data_dir
+    folder = data_dir(sf)
+    emp, proj, logs, c = [read_raw(spark, folder, n) for n in ("employees", "projects", "work_logs", "routine_calls")]
+    out = payroll.replay(emp, proj, logs, c, TableStore(spark, str(tmp_path / "replay")))
+    # one call at a time, in call order, over plain Python rows
+    staff = [[r.id, r.name, r.rate] for r in emp.collect()]
+    events = [(r.call_id, r.position, r.employee_key, r.rate_change) for r in K.rate_change_args(c).collect()]
+    events += [(r.call_id, 0, None, r.p) for r in K.indexing_args(c).collect()]
+    history = []
+    for call_id, position, key, value in sorted(events, key=lambda e: (e[0], e[1])):
+        if key is None:
+            known = [s[2] for s in staff if s[2] is not None]
+            total, n = sum(known), len(known)
+            for s in staff:
+                if s[2] is not None:
+                    s[2] = _trunc_pct(s[2], value + 2 if s[2] * n < total else value)
+                    history.append((call_id, 0, s[0], s[2]))
+            continue
+        for s in staff:
+            if s[0].lower() == key:
+                s[2] = None if s[2] is None or value is None else _trunc_pct(s[2], value)
+                if s[2] is not None:
+                    history.append((call_id, position, s[0], s[2]))
+    got = sorted((r.id, r.name, r.rate) for r in out["employees"].collect())
+    assert got == sorted((s[0], s[1], s[2]) for s in staff)
+    steps = sorted((r.call_id, r.position, r.employee_id, r.rate) for r in out["rate_steps"].collect())
+    assert steps == sorted(history)
