@@ -86,6 +86,77 @@ def fold_rate_changes(changes: DataFrame, partitions: int | None = None) -> Data
                                "call_id bigint, position int, employee_id string, rate bigint, last boolean")
 
 
+_STATE_SCHEMA = "kind int, call_id bigint, position int, id string, name string, rate bigint"
+_EMPLOYEE, _STEP = 0, 1
+
+
+def _fold_state_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Employees and their changes in one stream, sorted by lower-cased id, employee
+    rows first, then changes by call and position. Emits a step row per change and
+    employee it matches, then each employee with the final rate. Employees sharing
+    a lower-cased id all take the change; a NULL id matches nothing. An employee
+    row with an opening call (`_open`, the indexing that produced its rate) also
+    emits that call's step."""
+    key, group = object(), []
+    out = []
+
+    def flush():
+        for eid, name, rate in group:
+            out.append((_EMPLOYEE, None, None, eid, name, rate))
+
+    for pdf in batches:
+        cols = zip(pdf["_key"], pdf["kind"], pdf["call_id"], pdf["position"], pdf["id"], pdf["name"], pdf["rate"],
+                   pdf["_open"])
+        for k, kind, call_id, position, eid, name, value, opening in cols:
+            k = None if pd.isna(k) else k
+            if k != key:
+                flush()
+                key, group = k, []
+            value = None if pd.isna(value) else int(value)
+            if kind == _EMPLOYEE:
+                group.append([eid, name, value])
+                if value is not None and not pd.isna(opening):
+                    out.append((_STEP, int(opening), 0, eid, None, value))
+            elif k is not None:
+                for e in group:
+                    e[2] = _step(e[2], value)
+                    out.append((_STEP, int(call_id), int(position), e[0], None, e[2]))
+        if out:
+            yield _state_frame(out)
+            out = []
+    flush()
+    if out:
+        yield _state_frame(out)
+
+
+def _state_frame(rows: list[tuple]) -> pd.DataFrame:
+    frame = pd.DataFrame(rows, columns=["kind", "call_id", "position", "id", "name", "rate"])
+    for c in ("call_id", "position", "rate"):
+        frame[c] = pd.array(frame[c], dtype="Int64")
+    return frame
+
+
+def fold_state(employees: DataFrame, changes: DataFrame, opening_call: int | None = None,
+               partitions: int | None = None) -> DataFrame:
+    """One shuffle for a batch of rate changes: employees (id, name, rate) and their
+    changes (call_id, position, employee_key, rate_change) meet on the lower-cased
+    id and are folded in order. Returns kind 0 rows (id, name, final rate; every
+    employee once) and kind 1 rows (call_id, position, id, rate after the step).
+    With `opening_call`, the employees' rates are the result of that call (an
+    indexing), and each non-NULL one also gives a step at position 0."""
+    n = partitions or int(employees.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    people = employees.select(F.lower("id").alias("_key"), F.lit(_EMPLOYEE).alias("kind"),
+                              F.lit(None).cast("bigint").alias("call_id"), F.lit(None).cast("int").alias("position"),
+                              "id", "name", F.col("rate").cast("bigint"),
+                              F.lit(opening_call).cast("bigint").alias("_open"))
+    steps = changes.select(F.col("employee_key").alias("_key"), F.lit(_STEP).alias("kind"), "call_id", "position",
+                           F.lit(None).cast("string").alias("id"), F.lit(None).cast("string").alias("name"),
+                           F.col("rate_change").cast("bigint").alias("rate"), F.lit(None).cast("bigint").alias("_open"))
+    both = (people.unionByName(steps).repartition(n, "_key")
+            .sortWithinPartitions("_key", "kind", "call_id", "position"))
+    return both.mapInPandas(_fold_state_batches, _STATE_SCHEMA)
+
+
 def _match_changes(employees: DataFrame, changes: DataFrame) -> DataFrame:
     emp = employees.select(F.col("id").alias("employee_id"), F.lower("id").alias("employee_key"),
                            F.col("rate").alias("start_rate"))
@@ -248,9 +319,10 @@ def replay(employees: DataFrame, projects: DataFrame, logs: DataFrame, calls: Da
     resolved with joins: a work entry is refused when an earlier call closed its
     project, and a close counts the work rows accepted before it. Rates change by
     ordered folds, except that an indexing uses the mean of all current rates; the
-    log is therefore cut at each indexing call, and each segment's changes are
-    folded in parallel before the indexing step. Every segment's rates are written
-    to the store, which cuts the plan's lineage.
+    log is therefore cut at each indexing call. Each segment is one shuffle of the
+    employees with the segment's changes, folded per employee in parallel, and one
+    written table holding both the new rates and the steps; writing it cuts the
+    plan's lineage.
     """
     entries = store.write(K.log_work_args(calls), "log_work_calls")
     closes = store.write(K.close_project_args(calls), "close_calls")
@@ -269,7 +341,7 @@ def replay(employees: DataFrame, projects: DataFrame, logs: DataFrame, calls: Da
     extra = accepted.select("call_id", F.col("project_id").alias("project_key"), "employee_id", "work_hours")
     new_projects, bonus, close_rejected = close_projects(projects, logs, closes, extra)
 
-    current = store.write(employees.select("id", "name", "rate"), "employees_0")
+    current = employees.select("id", "name", "rate")
     history = []
     lower = None
     for i, (cut, p) in enumerate(cuts + [(None, None)]):
@@ -278,16 +350,19 @@ def replay(employees: DataFrame, projects: DataFrame, logs: DataFrame, calls: Da
             seg = seg.where(F.col("call_id") > lower)
         if cut is not None:
             seg = seg.where(F.col("call_id") < cut)
-        folded, steps = apply_rate_changes(current, seg)
-        history.append(history_rows(steps, today).select("call_id", "position", "employee_id", "rate", "from_date"))
-        current = store.write(folded, f"employees_{i + 1}")
+        # employees and the segment's changes are folded in one pass and written
+        # once; the new rates and the history (with the steps of the indexing
+        # that opened the segment) are both read from that table
+        state = store.write(fold_state(current, seg, opening_call=lower), f"state_{i}")
+        history.append(history_rows(
+            state.where(F.col("kind") == _STEP).select(
+                "call_id", "position", F.col("id").alias("employee_id"), F.col("rate").cast("int")), today)
+            .select("call_id", "position", "employee_id", "rate", "from_date"))
+        current = state.where(F.col("kind") == _EMPLOYEE).select("id", "name", F.col("rate").cast("int"))
         if cut is not None:
             # the indexing stays lazy: its mean reads the files just written, and it is
             # materialised together with the next segment's fold
             current = index_rates(current, int(p))
-            history.append(current.where(F.col("rate").isNotNull()).select(
-                F.lit(cut).cast("bigint").alias("call_id"), F.lit(0).alias("position"),
-                F.col("id").alias("employee_id"), "rate", F.lit(today).cast("date").alias("from_date")))
         lower = cut
     rate_steps = history[0]
     for h in history[1:]:

@@ -1,4 +1,4 @@
-"""DuckDB expression snippets shared by the reference SQL of every domain."""
+"""DuckDB expression snippets shared by the SQL statements of every domain."""
 
 
 def exact_mean(x: str, scale: int = 2, precision: int = 9) -> str:
