@@ -42,50 +42,6 @@ def _step(rate, change):
     return rate + (q if prod >= 0 else -q)
 
 
-def _fold_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Running rate per change row; rows arrive grouped by employee and sorted.
-
-    `last` marks each employee's final change. The flag of a batch's final row is
-    only known when the next row arrives, so every batch is emitted one row late."""
-    key, rate = object(), None
-    held = None
-    for pdf in batches:
-        out, starts = [], []
-        for k, start, change in zip(pdf["employee_id"], pdf["start_rate"], pdf["rate_change"]):
-            starts.append(k != key)
-            if k != key:
-                key, rate = k, (None if pd.isna(start) else int(start))
-            rate = _step(rate, None if pd.isna(change) else int(change))
-            out.append(rate)
-        frame = pd.DataFrame({"call_id": pdf["call_id"].to_numpy(), "position": pdf["position"].to_numpy(),
-                              "employee_id": pdf["employee_id"].to_numpy(), "rate": pd.array(out, dtype="Int64"),
-                              "last": False})
-        nxt = pd.Series(starts[1:] + [True], dtype=bool)
-        frame["last"] = nxt.to_numpy()
-        if held is not None:
-            if len(frame):
-                held.loc[held.index[-1], "last"] = bool(starts[0])
-            yield held
-        held = frame
-    if held is not None:
-        yield held
-
-
-def fold_rate_changes(changes: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Apply ordered changes per employee.
-
-    `changes` has call_id, position, employee_id, start_rate (the rate before the
-    first change) and rate_change. Returns (call_id, position, employee_id, rate)
-    with the rate right after each change. Employees are hash-distributed and each
-    partition streams its employees' changes in order.
-    """
-    n = partitions or int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (changes.select("call_id", "position", "employee_id", "start_rate", "rate_change")
-               .repartition(n, "employee_id").sortWithinPartitions("employee_id", "call_id", "position"))
-    return ordered.mapInPandas(_fold_batches,
-                               "call_id bigint, position int, employee_id string, rate bigint, last boolean")
-
-
 _STATE_SCHEMA = "kind int, call_id bigint, position int, id string, name string, rate bigint"
 _EMPLOYEE, _STEP = 0, 1
 
@@ -157,22 +113,23 @@ def fold_state(employees: DataFrame, changes: DataFrame, opening_call: int | Non
     return both.mapInPandas(_fold_state_batches, _STATE_SCHEMA)
 
 
-def _match_changes(employees: DataFrame, changes: DataFrame) -> DataFrame:
-    emp = employees.select(F.col("id").alias("employee_id"), F.lower("id").alias("employee_key"),
-                           F.col("rate").alias("start_rate"))
-    return changes.join(emp, "employee_key")
-
-
 def apply_rate_changes(employees: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(employees with final rates, one row per applied change with its new rate).
 
     `changes` rows are (call_id, position, employee_key lower-cased, rate_change);
-    unmatched ids do nothing."""
-    steps = fold_rate_changes(_match_changes(employees, changes))
-    last = steps.where("last").select("employee_id", F.col("rate").alias("_new"), F.lit(True).alias("_hit"))
-    out = (employees.join(last, employees["id"] == last["employee_id"], "left")
-           .select("id", "name", F.when(F.col("_hit"), F.col("_new")).otherwise(F.col("rate")).cast("int").alias("rate")))
-    return out, steps.drop("last").withColumn("rate", F.col("rate").cast("int"))
+    unmatched ids do nothing. Both results read one fold; write `fold_state` once
+    when both are needed."""
+    state = fold_state(employees.select("id", "name", "rate"), changes)
+    return state_employees(state), state_steps(state)
+
+
+def state_employees(state: DataFrame) -> DataFrame:
+    return state.where(F.col("kind") == _EMPLOYEE).select("id", "name", F.col("rate").cast("int"))
+
+
+def state_steps(state: DataFrame) -> DataFrame:
+    return state.where(F.col("kind") == _STEP).select(
+        "call_id", "position", F.col("id").alias("employee_id"), F.col("rate").cast("int"))
 
 
 def history_rows(steps: DataFrame, today: str = TODAY) -> DataFrame:
@@ -354,11 +311,8 @@ def replay(employees: DataFrame, projects: DataFrame, logs: DataFrame, calls: Da
         # once; the new rates and the history (with the steps of the indexing
         # that opened the segment) are both read from that table
         state = store.write(fold_state(current, seg, opening_call=lower), f"state_{i}")
-        history.append(history_rows(
-            state.where(F.col("kind") == _STEP).select(
-                "call_id", "position", F.col("id").alias("employee_id"), F.col("rate").cast("int")), today)
-            .select("call_id", "position", "employee_id", "rate", "from_date"))
-        current = state.where(F.col("kind") == _EMPLOYEE).select("id", "name", F.col("rate").cast("int"))
+        history.append(history_rows(state_steps(state), today))
+        current = state_employees(state)
         if cut is not None:
             # the indexing stays lazy: its mean reads the files just written, and it is
             # materialised together with the next segment's fold
@@ -397,20 +351,22 @@ def routine_call_validation_job(spark, folder):
 def _rate_batch(spark, folder):
     employees, calls = _read(spark, folder, "employees", "routine_calls")
     changes = K.rate_change_args(calls).select("call_id", "position", "employee_key", "rate_change")
-    return employees, apply_rate_changes(employees, changes)
+    return employees, fold_state(employees.select("id", "name", "rate"), changes)
 
 
 def rate_changes_apply_job(spark, folder):
     """Apply all logged rate batches; write employees and the appended history."""
-    employees, (new, steps) = _rate_batch(spark, folder)
+    employees, state = _rate_batch(spark, folder)
     store = TableStore(spark, run_folder(spark, "rate_changes"))
+    state = store.write(state, "fold")
     store.write(seed_rate_history(employees).drop("id"), "rate_history")
-    store.write(history_rows(steps).select("employee_id", "rate", "from_date"), "rate_history", mode="append")
-    return store.write(new, "employees")
+    store.write(history_rows(state_steps(state)).select("employee_id", "rate", "from_date"), "rate_history",
+                mode="append")
+    return store.write(state_employees(state), "employees")
 
 
 def rate_history_from_changes_job(spark, folder):
-    return history_rows(_rate_batch(spark, folder)[1][1])
+    return history_rows(state_steps(_rate_batch(spark, folder)[1]))
 
 
 def rate_indexing_job(spark, folder):
