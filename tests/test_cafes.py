@@ -148,3 +148,78 @@ def test_venue_price_index_counts_a_venue_once(spark):
     rows = cafes.venue_price_index(cafes.build_cafes(r, m).venues).collect()
     assert [(x.type, x.category, x.venues, x.items) for x in rows] == [("bar", "Пицца", 1, 3)]
     assert rows[0].price_avg == Decimal("2.34") and rows[0].price_max == Decimal("4.00")
+
+
+def _half_up(x):
+    return x.quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def built(request, spark):
+    from tests.conftest import data_dir
+    t = cafes.cafes(spark, data_dir(request.param))
+    venues = t.venues.collect()
+    kinds = {v.restaurant_uuid: v.type for v in venues}
+    checks = [(c.restaurant_uuid, c.name, c.date, c.avg_check) for c in t.checks.collect()]
+    tenure = [(r.restaurant_uuid, r.manager_uuid) for r in t.tenure.collect()]
+    return t, venues, kinds, checks, tenure
+
+
+def test_top_restaurants_equals_brute_force(built):
+    t, venues, kinds, checks, _ = built
+    groups = {}
+    for uuid, name, _, check in checks:
+        groups.setdefault((kinds[uuid], name), []).append(check)
+    means = {k: _half_up(sum(v) / len(v)) for k, v in groups.items()}
+    want = set()
+    for kind in {k for k, _ in means}:
+        ranked = sorted(((-m, name) for (k, name), m in means.items() if k == kind))[:3]
+        want |= {(name, kind, -m) for m, name in ranked}
+    got = {(r.name, r.type, r.avg_profit) for r in cafes.top_restaurants(t.checks, t.venues).collect()}
+    assert got == want
+
+
+def test_yearly_check_change_equals_brute_force(built):
+    t, venues, kinds, checks, _ = built
+    names = {v.restaurant_uuid: v.name for v in venues}
+    years = {}
+    for uuid, _, date, check in checks:
+        if date.year < 2023:
+            years.setdefault((uuid, date.year), []).append(check)
+    means = {k: _half_up(sum(v) / len(v)) for k, v in years.items()}
+    want = []
+    for (uuid, year), mean in means.items():
+        earlier = [y for (u, y) in means if u == uuid and y < year]
+        prev = means[(uuid, max(earlier))] if earlier else None
+        diff = None if prev is None else _half_up((mean - prev) / prev * 100)
+        want.append((year, names[uuid], kinds[uuid], mean, prev, diff))
+    got = [tuple(r) for r in cafes.yearly_check_change(t.checks, t.venues).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_manager_turnover_equals_brute_force(built):
+    t, venues, _, _, tenure = built
+    names = {v.restaurant_uuid: v.name for v in venues}
+    managers = {}
+    for uuid, manager in tenure:
+        managers.setdefault(names[uuid], set()).add(manager)
+    want = sorted((-len(m), name) for name, m in managers.items())[:3]
+    got = [(r.name, r.changed) for r in cafes.manager_turnover(t.tenure, t.venues).collect()]
+    assert got == [(name, -c) for c, name in want]
+
+
+def test_menu_category_reports_equal_brute_force(built):
+    t, venues, _, _, _ = built
+    sizes, prices = {}, {}
+    for v in venues:
+        items = (v.menu or {}).get(cafes.PIZZA) or {}
+        if items:
+            sizes[v.name] = sizes.get(v.name, 0) + len(items)
+            known = [p for p in items.values() if p is not None]
+            if known:
+                prices[v.name] = max([prices.get(v.name, known[0])] + known)
+    top = max(sizes.values(), default=None)
+    got = {(r.name, r["count"]) for r in cafes.widest_menu(t.venues).collect()}
+    assert got == {(n, c) for n, c in sizes.items() if c == top}
+    got = {(r.name, r.price) for r in cafes.priciest_item(t.venues).collect() if r.price is not None}
+    assert got == set(prices.items())
