@@ -126,12 +126,15 @@ def build_cars(staged: DataFrame, brands: DataFrame) -> DataFrame:
         "id", "name", "brand", "brand_id", "gasoline_consumption")
 
 
-def build_sales(staged: DataFrame, clients: DataFrame, colors: DataFrame, cars: DataFrame) -> DataFrame:
+def build_sales(staged: DataFrame, clients: DataFrame, colors: DataFrame, cars: DataFrame,
+                keep_source: bool = False) -> DataFrame:
     """The keyed fact table.
 
     A staged row joins every client with its phone, the colour with its name and
     every car with its model and brand name, so shared phones and cars that differ
-    only in consumption multiply rows, as the lookups are defined.
+    only in consumption multiply rows, as the lookups are defined. With
+    `keep_source`, each fact row also carries the id of the staged row it came from
+    (`staged_id`).
     """
     facts = (staged
              .join(clients.select(F.col("id").alias("client_id"), "phone"), "phone")
@@ -141,8 +144,8 @@ def build_sales(staged: DataFrame, clients: DataFrame, colors: DataFrame, cars:
              .select(F.col("id").alias("staged_id"), "client_id", "car_id", "color_id", "sale_date",
                      F.col("price").alias("car_price"), "discount", "discounted_price"))
     keyed = assign_keys(facts, ["staged_id", "client_id", "car_id", "color_id"])
-    return keyed.select("id", "client_id", "car_id", "color_id", "sale_date", "car_price", "discount",
-                        "discounted_price")
+    return keyed.select(*(["staged_id"] if keep_source else []), "id", "client_id", "car_id", "color_id",
+                        "sale_date", "car_price", "discount", "discounted_price")
 
 
 def sold_cars(raw: DataFrame, staged: DataFrame) -> DataFrame:
@@ -206,9 +209,13 @@ class CarShop:
     def cars(self) -> DataFrame:
         return build_cars(self.staged, self.brands)
 
+    @cached_property
+    def sourced_sales(self) -> DataFrame:
+        return build_sales(self.staged, self.clients, self.colors, self.cars, keep_source=True)
+
     @cached_property
     def sales(self) -> DataFrame:
-        return build_sales(self.staged, self.clients, self.colors, self.cars)
+        return self.sourced_sales.drop("staged_id")
 
     @cached_property
     def sold(self) -> DataFrame:
@@ -305,21 +312,22 @@ def build_stocks(sales: DataFrame) -> DataFrame:
 
 
 def match_stock(shop: CarShop, stocks: DataFrame) -> DataFrame:
-    """Link each staged sale to fact sales of its client and date and to the stock
-    unit of its car, colour and list price, in sale-date order.
+    """Link each staged sale to the fact sales built from it and to the stock unit
+    of its car, colour and list price, in sale-date order.
 
-    Same-day sales of one client match each other's facts, as the lookup is defined.
+    The link to the fact table goes through the staged row's id, so a client with
+    many sales on one day links each sale to its own fact rows only; the work
+    grows with the number of fact rows, never with pairs of a client's sales.
     """
-    st = shop.staged
-    linked = (st
-              .join(shop.brands.select(F.col("name").alias("car_brand"), F.col("id").alias("brand_id")), "car_brand")
-              .join(shop.cars.select(F.col("name").alias("car_model"), "brand_id", F.col("id").alias("car_id")),
-                    ["car_model", "brand_id"])
-              .join(shop.colors.select(F.col("name").alias("car_color"), F.col("id").alias("color_id")), "car_color")
-              .join(shop.clients.select("phone", F.col("id").alias("client_id")), "phone")
-              .join(shop.sales.select(F.col("id").alias("sale_id"), "client_id", "sale_date"),
-                    ["client_id", "sale_date"])
-              .join(stocks, ["color_id", "car_id", "price"]))
+    sold = shop.staged.select(F.col("id").alias("staged_id"), "price", "discount", "discounted_price", "sale_date")
+    facts = (sold
+             .join(shop.sourced_sales.select("staged_id", F.col("id").alias("sale_id"), "car_id", "color_id"),
+                   "staged_id"))
+    units = stocks.select("sku_id", F.col("car_id").alias("_car"), F.col("color_id").alias("_color"),
+                          F.col("price").alias("_price"))
+    # a sale whose list price is unknown links to the unit with the unknown price
+    linked = facts.join(units, (F.col("car_id") == F.col("_car")) & (F.col("color_id") == F.col("_color"))
+                        & F.col("price").eqNullSafe(F.col("_price")))
     return (linked.select("sku_id", "sale_id", F.col("price").alias("car_price"), "discount", "discounted_price",
                           "sale_date")
             .orderBy("sale_date", "sale_id", "sku_id").drop("sale_date"))

@@ -51,8 +51,35 @@ def test_monthly_prices_fills_empty_months(spark):
 
 
 def test_brand_with_two_origins_fails(spark):
-    import pytest
     df = raw(spark, [(1, "Acme X, red", 1.0, 10.0, D, "A B", "1", 0, "USA"),
                      (2, "Acme Y, red", 1.0, 10.0, D, "A B", "1", 0, "Japan")])
     with pytest.raises(Exception, match="two origins"):
         cars.build_car_shop(df).brands.collect()
+
+
+def test_stock_match_links_each_sale_to_its_own_facts(spark):
+    # one client buys two different cars on one day
+    df = raw(spark, [(1, "Acme X, red", 1.0, 10.0, D, "Ann Lee", "1", 0, "USA"),
+                     (2, "Acme Y, blue", 1.0, 20.0, D, "Ann Lee", "1", 0, "USA")])
+    shop = cars.build_car_shop(df)
+    got = cars.match_stock(shop, cars.build_stocks(shop.sales)).collect()
+    prices = {r.id: r.car_price for r in shop.sales.collect()}
+    assert len(got) == 2 and {r.sale_id for r in got} == set(prices)
+    assert all(prices[r.sale_id] == r.car_price for r in got)
+
+
+def test_stock_match_covers_every_fact_row_once(spark):
+    from tests.conftest import data_dir
+    for sf in ("sf0.01", "odd"):
+        shop = cars.car_shop(spark, data_dir(sf))
+        stocks = cars.build_stocks(shop.sales)
+        units = {r.sku_id: (r.car_id, r.color_id, r.price) for r in stocks.collect()}
+        sales = {r.id: r for r in shop.sales.collect()}
+        got = cars.match_stock(shop, stocks).collect()
+        assert sorted(r.sale_id for r in got) == sorted(sales)
+        for r in got:
+            s = sales[r.sale_id]
+            assert units[r.sku_id] == (s.car_id, s.color_id, s.car_price)
+            assert (r.car_price, r.discount, r.discounted_price) == (s.car_price, s.discount, s.discounted_price)
+        dates = [sales[r.sale_id].sale_date for r in got]
+        assert dates == sorted(dates)
