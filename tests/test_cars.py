@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from ledgerframe.plans import cars
 from ledgerframe.sources.raw import RAW_SCHEMAS
 
