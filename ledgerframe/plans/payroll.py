@@ -46,13 +46,13 @@ _STATE_SCHEMA = "kind int, call_id bigint, position int, id string, name string,
 _EMPLOYEE, _STEP = 0, 1
 
 
-def _fold_state_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _fold_state_batches(batches: Iterator[pd.DataFrame], opening: int | None = None) -> Iterator[pd.DataFrame]:
     """Employees and their changes in one stream, sorted by lower-cased id, employee
     rows first, then changes by call and position. Emits a step row per change and
     employee it matches, then each employee with the final rate. Employees sharing
-    a lower-cased id all take the change; a NULL id matches nothing. An employee
-    row with an opening call (`_open`, the indexing that produced its rate) also
-    emits that call's step."""
+    a lower-cased id all take the change; a NULL id matches nothing. With an
+    `opening` call (the indexing that produced the employees' rates), each employee
+    with a rate also emits that call's step."""
     key, group = object(), []
     out = []
 
@@ -61,9 +61,8 @@ def _fold_state_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
             out.append((_EMPLOYEE, None, None, eid, name, rate))
 
     for pdf in batches:
-        cols = zip(pdf["_key"], pdf["kind"], pdf["call_id"], pdf["position"], pdf["id"], pdf["name"], pdf["rate"],
-                   pdf["_open"])
-        for k, kind, call_id, position, eid, name, value, opening in cols:
+        cols = zip(pdf["_key"], pdf["kind"], pdf["call_id"], pdf["position"], pdf["id"], pdf["name"], pdf["rate"])
+        for k, kind, call_id, position, eid, name, value in cols:
             k = None if pd.isna(k) else k
             if k != key:
                 flush()
@@ -71,8 +70,8 @@ def _fold_state_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
             value = None if pd.isna(value) else int(value)
             if kind == _EMPLOYEE:
                 group.append([eid, name, value])
-                if value is not None and not pd.isna(opening):
-                    out.append((_STEP, int(opening), 0, eid, None, value))
+                if value is not None and opening is not None:
+                    out.append((_STEP, opening, 0, eid, None, value))
             elif k is not None:
                 for e in group:
                     e[2] = _step(e[2], value)
@@ -101,16 +100,17 @@ def fold_state(employees: DataFrame, changes: DataFrame, opening_call: int | Non
     With `opening_call`, the employees' rates are the result of that call (an
     indexing), and each non-NULL one also gives a step at position 0."""
     n = partitions or int(employees.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # employee rows sort first by kind; their call and position are never read
     people = employees.select(F.lower("id").alias("_key"), F.lit(_EMPLOYEE).alias("kind"),
-                              F.lit(None).cast("bigint").alias("call_id"), F.lit(None).cast("int").alias("position"),
-                              "id", "name", F.col("rate").cast("bigint"),
-                              F.lit(opening_call).cast("bigint").alias("_open"))
+                              F.lit(0).cast("bigint").alias("call_id"), F.lit(0).alias("position"),
+                              "id", "name", F.col("rate").cast("bigint"))
     steps = changes.select(F.col("employee_key").alias("_key"), F.lit(_STEP).alias("kind"), "call_id", "position",
                            F.lit(None).cast("string").alias("id"), F.lit(None).cast("string").alias("name"),
-                           F.col("rate_change").cast("bigint").alias("rate"), F.lit(None).cast("bigint").alias("_open"))
+                           F.col("rate_change").cast("bigint").alias("rate"))
     both = (people.unionByName(steps).repartition(n, "_key")
             .sortWithinPartitions("_key", "kind", "call_id", "position"))
-    return both.mapInPandas(_fold_state_batches, _STATE_SCHEMA)
+    opening = None if opening_call is None else int(opening_call)
+    return both.mapInPandas(lambda batches: _fold_state_batches(batches, opening), _STATE_SCHEMA)
 
 
 def apply_rate_changes(employees: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
