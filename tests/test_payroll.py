@@ -1,6 +1,8 @@
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerframe.plans import calls as K
@@ -167,3 +169,33 @@ def test_replay_rates_equal_a_sequential_loop(spark, tmp_path, sf):
     assert got == sorted((s[0], s[1], s[2]) for s in staff)
     steps = sorted((r.call_id, r.position, r.employee_id, r.rate) for r in out["rate_steps"].collect())
     assert steps == sorted(history)
+
+
+_IDS = st.sampled_from(["a", "A", "b", "c", None])
+_RATES = st.one_of(st.none(), st.integers(-500, 5000))
+_CHANGES = st.one_of(st.none(), st.integers(-100, 300))
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(_IDS, _RATES), max_size=6),
+       st.lists(st.tuples(st.sampled_from(["a", "b", "d", None]), _CHANGES), max_size=25),
+       st.one_of(st.none(), st.integers(1, 5)))
+def test_fold_state_equals_a_sequential_loop(spark, staff, changes, opening):
+    emp = spark.createDataFrame([(i, f"n{j}", r) for j, (i, r) in enumerate(staff)], "id string, name string, rate int")
+    rows = [(j // 3 + 10, j % 3 + 1, k, c) for j, (k, c) in enumerate(changes)]
+    ch = spark.createDataFrame(rows, "call_id bigint, position int, employee_key string, rate_change bigint")
+    state = payroll.fold_state(emp, ch, opening_call=opening, partitions=3)
+    # the same rules, one change at a time
+    people = [[i, f"n{j}", r] for j, (i, r) in enumerate(staff)]
+    want_steps = []
+    if opening is not None:
+        want_steps += [(opening, 0, p[0], p[2]) for p in people if p[2] is not None]
+    for call_id, position, key, change in rows:
+        for p in people:
+            if key is not None and p[0] is not None and p[0].lower() == key:
+                p[2] = None if p[2] is None or change is None else _trunc_pct(p[2], change)
+                want_steps.append((call_id, position, p[0], p[2]))
+    got_emp = sorted(map(tuple, payroll.state_employees(state).collect()), key=repr)
+    assert got_emp == sorted(map(tuple, people), key=repr)
+    got_steps = sorted(map(tuple, payroll.state_steps(state).collect()), key=repr)
+    assert got_steps == sorted(want_steps, key=repr)
