@@ -23,12 +23,14 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def write(self, df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
-        """Write `df` as table `name` and return a DataFrame over the written files."""
+        """Write `df` as table `name` and return a DataFrame over the written files
+        (read with the known schema, so no file footer is opened to infer it)."""
         df.write.mode(mode).parquet(self.path(name))
-        return self.read(name)
+        return self.read(name, df.schema if mode == "overwrite" else None)
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, schema=None) -> DataFrame:
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path(name))
 
     def write_bucketed(self, df: DataFrame, name: str, buckets: int, column: str) -> DataFrame:
         """Write `df` as a catalog table hash-bucketed on `column`, files kept in this store.
