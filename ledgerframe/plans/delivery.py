@@ -195,9 +195,16 @@ def preference_report(items: DataFrame, bands: DataFrame) -> DataFrame:
 
 # Event log --------------------------------------------------------------------------------------
 
-def distinct_logs(logs: DataFrame) -> DataFrame:
-    """The event log with repeated deliveries removed (repeats share their log_id)."""
-    return logs.dropDuplicates(["log_id"])
+def distinct_logs(logs: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The event log with repeated deliveries removed, keeping log_id and `columns`
+    (all columns by default).
+
+    A repeat is a whole copy of its row, so distinct (log_id, columns) rows are one
+    per log_id. A plain `distinct` is a hash aggregation with no buffers, where
+    keeping one row per log_id with `first` over text columns falls back to
+    sorting; listing the columns a report reads keeps the shuffle narrow."""
+    kept = logs if columns is None else logs.select("log_id", *[c for c in columns if c != "log_id"])
+    return kept.distinct()
 
 
 def rebucket_logs(logs: DataFrame) -> DataFrame:
@@ -205,7 +212,8 @@ def rebucket_logs(logs: DataFrame) -> DataFrame:
 
     Repeats of a row are whole copies, so the test runs before deduplication and
     only the rows that pass it are shuffled."""
-    return (distinct_logs(logs.where(F.col("visitor_uuid").rlike(UUID_PATTERN)))
+    return (distinct_logs(logs.where(F.col("visitor_uuid").rlike(UUID_PATTERN)),
+                          ["visitor_uuid", "user_id", "event", "datetime"])
             .select(F.lower("visitor_uuid").alias("visitor_uuid"), "user_id", "event", "datetime", "log_id"))
 
 
@@ -224,14 +232,15 @@ def visitor_timeline(logs: DataFrame, visitor: Column | str | None = None) -> Da
     first logged row."""
     if visitor is None:
         visitor = logs.agg(F.min_by(F.lower("visitor_uuid"), F.col("log_id"))).scalar()
-    mine = distinct_logs(logs.where((F.lower("visitor_uuid") == visitor) & F.col("datetime").isNotNull()))
+    mine = distinct_logs(logs.where((F.lower("visitor_uuid") == visitor) & F.col("datetime").isNotNull()),
+                         ["event", "datetime"])
     return mine.orderBy("datetime", "log_id").select("event", "datetime")
 
 
 def daily_visitors(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Events and approximate distinct visitors (HyperLogLog++, relative standard
     deviation `rsd`) per day."""
-    timed = distinct_logs(logs.where(F.col("datetime").isNotNull()))
+    timed = distinct_logs(logs.where(F.col("datetime").isNotNull()), ["visitor_uuid", "datetime"])
     return timed.groupBy(F.to_date("datetime").alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
         F.approx_count_distinct(F.lower("visitor_uuid"), rsd).alias("visitors"))

@@ -1,3 +1,5 @@
+import pytest
+
 from ledgerframe.plans import delivery, reference_sql
 from tests.oracle import assert_same
 
@@ -11,3 +13,20 @@ def test_above_average_dishes_keeps_only_totals_above_mean(spark):
     dishes = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "object_id bigint, name string")
     rows = delivery.above_average_dishes(lines, dishes).collect()
     assert [(r.name, r.orders_quantity) for r in rows] == [("c", 30)]
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_daily_visitors_are_exact_events_and_close_visitors(spark, sf):
+    import duckdb
+    from tests.conftest import data_dir
+    from ledgerframe.sources.raw import read_raw
+    folder = data_dir(sf)
+    got = {r.day: (r.events, r.visitors) for r in delivery.daily_visitors(read_raw(spark, folder, "user_logs")).collect()}
+    exact = duckdb.sql(f"""
+        SELECT CAST(datetime AS DATE) AS day, count(*) AS events, count(DISTINCT lower(visitor_uuid)) AS visitors
+        FROM (SELECT DISTINCT * FROM read_parquet('{folder}/user_logs.parquet')) WHERE datetime IS NOT NULL
+        GROUP BY 1""").fetchall()
+    assert set(got) == {d for d, _, _ in exact}
+    for day, events, visitors in exact:
+        assert got[day][0] == events
+        assert abs(got[day][1] - visitors) <= 0.05 * visitors
