@@ -23,12 +23,15 @@ LOG_BUCKETS = 3
 LOG_RANGE = ("2023-05-01 00:00:00", "2023-05-02 23:59:59")
 
 
-def distinct_orders(orders: DataFrame) -> DataFrame:
-    """Orders with exported repeats removed (repeated rows share their order_id).
+def distinct_orders(orders: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Orders with exported repeats removed, keeping order_id and `columns` (all
+    columns by default).
 
     Repeats are whole-row copies, so filters may be applied before this step, where
-    they reach the Parquet scan."""
-    return orders.dropDuplicates(["order_id"])
+    they reach the Parquet scan, and distinct (order_id, columns) rows are one per
+    order: a buffer-free hash aggregation over only the columns a report reads."""
+    kept = orders if columns is None else orders.select("order_id", *[c for c in columns if c != "order_id"])
+    return kept.distinct()
 
 
 def order_lines(orders: DataFrame) -> DataFrame:
@@ -138,7 +141,7 @@ def paid_statuses(payment_args: DataFrame) -> DataFrame:
 def unpaid_orders(orders: DataFrame, statuses: DataFrame, city_id: int = 1) -> DataFrame:
     """Created minus paid status rows of the city's orders (status rows, not
     orders: an order paid twice counts -1)."""
-    city = distinct_orders(orders.where(F.col("city_id") == city_id)).select("order_id")
+    city = distinct_orders(orders.where(F.col("city_id") == city_id), [])
     joined = statuses.select("order_id", "status_id").join(city, "order_id")
     return joined.agg((F.count_if(F.col("status_id") == CREATED) - F.count_if(F.col("status_id") == PAID))
                       .cast("bigint").alias("unpaid"))
@@ -152,11 +155,11 @@ def latest_order_status(orders: DataFrame, statuses: DataFrame, user_id: Column
     """The newest status over all orders of one user; a NULL time counts as newest,
     ties go to the larger status id, then the smaller order id. By default the user
     is the one with the most orders (smallest id on ties)."""
-    uniq = distinct_orders(orders)
+    uniq = distinct_orders(orders, ["user_id"])
     if user_id is None:
         counts = uniq.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
         user_id = counts.agg(F.min_by("user_id", F.struct(-F.col("_n"), F.col("user_id")))).scalar()
-    mine = distinct_orders(orders.where(F.col("user_id") == user_id)).select("order_id", "order_dt", "final_cost")
+    mine = distinct_orders(orders.where(F.col("user_id") == user_id), ["order_dt", "final_cost"])
     joined = mine.join(distinct_statuses(statuses), "order_id")
     return (joined.orderBy(F.col("status_dt").isNull().desc(), F.desc("status_dt"), F.desc("status_id"),
                            F.asc("order_id"))
@@ -166,7 +169,7 @@ def latest_order_status(orders: DataFrame, statuses: DataFrame, user_id: Column
 def past_order_items(orders: DataFrame, dishes: DataFrame, now: str = NOW) -> DataFrame:
     """Lines of orders placed up to 23:59:59 of the day before `now`, with dish flags."""
     cutoff = F.to_timestamp_ntz(F.concat(F.date_sub(F.to_date(F.lit(now)), 1).cast("string"), F.lit(" 23:59:59")))
-    past = distinct_orders(orders.where(F.col("order_dt") <= cutoff))
+    past = distinct_orders(orders.where(F.col("order_dt") <= cutoff), ["user_id", "order_dt", "lines"])
     lines = order_lines(past)
     return lines.join(dishes.select(F.col("object_id").alias("item"), "spicy", "fish", "meat"), "item").select(
         "order_id", "user_id", F.to_date("order_dt").alias("day"), "spicy", "fish", "meat", "count")
@@ -300,7 +303,7 @@ def _users(spark, folder):
 
 def above_average_dishes_job(spark: SparkSession, folder: str) -> DataFrame:
     orders, dishes = _read(spark, folder, "food_orders", "dishes")
-    return above_average_dishes(order_lines(distinct_orders(orders)), dishes)
+    return above_average_dishes(order_lines(distinct_orders(orders, ["user_id", "order_dt", "lines"])), dishes)
 
 
 def users_retype_job(spark, folder):
