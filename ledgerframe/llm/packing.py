@@ -27,6 +27,7 @@ from ledgerframe.llm.tokens import tokenizer_path, word_tokenizer
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 BLOCK_PIECES = 40_000
+BLOCK_TEXT_BYTES = 4 << 20
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -62,7 +63,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKEN
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_tokenizer(tokenizer)
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, size=BLOCK_TEXT_BYTES):
             ids, first = encoder.encode(*flat_bytes(block.column("text")))
             rows = []
             for doc, begin, end in zip(block.column("doc_id").to_pylist(), first.tolist(), first[1:].tolist()):

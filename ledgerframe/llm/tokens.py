@@ -16,13 +16,27 @@ _WORD_START = np.zeros(256, bool)
 _WORD_START[0x21:0x7F] = True
 _WORD_START[0xC3:0xE1] = True
 _WORD_START[0xE4:0xF5] = True
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_STOP = np.zeros(256, bool)
+_STOP[list(b".,;:!?")] = True
 
 
 def cut_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where to cut texts so that their parts can be tokenized apart, and the number of
-    parts before each text (one more entry than texts)."""
+    parts before each text (one more entry than texts).
+
+    Cuts are before a space that starts a word, between a letter and a punctuation mark,
+    and on both sides of a single line break between printable characters.
+    """
     cut = np.zeros(len(data) + 1, bool)
-    cut[:-2] = (data[:-1] == 0x20) & _WORD_START[data[1:]] if len(data) else False
+    if len(data) > 1:
+        word, stop = _WORD_START[data], _STOP[data]
+        cut[:-2] = (data[:-1] == 0x20) & word[1:]
+        cut[1:-1] |= stop[1:] & _LETTER[data[:-1]]
+        ascii_end = word & (data < 0x7F)
+        line = np.flatnonzero((data[1:-1] == 0x0A) & ascii_end[:-2] & word[2:]) + 1
+        cut[line] = cut[line + 1] = True
     cut[starts] = True
     cuts = np.flatnonzero(cut)
     return cuts, np.searchsorted(cuts, starts)
@@ -32,7 +46,7 @@ class WordTokenizer:
     """Encodes many texts at a time. Ids of words seen before come from a dictionary,
     which starts anew when it holds `limit` words."""
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 1_000_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
