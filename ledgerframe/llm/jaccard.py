@@ -117,9 +117,14 @@ def _between_groups(store: TableStore, shared: DataFrame, groups: DataFrame, com
              .where("low != high").select("signature"))
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     open_rows = store.write(known.join(mixed, "signature", "left_semi").join(sizes, "component"), "mixed")
-    theirs = (open_rows.join(groups, "node").select(
-        "signature", "pivot", "block", F.col("component").alias("theirs"), F.col("size").alias("their_size")).distinct())
-    return (open_rows.join(theirs, "signature")
+    theirs = store.write(open_rows.join(groups, "node").select(
+        "signature", "pivot", "block", F.col("component").alias("theirs"), F.col("size").alias("their_size")).distinct(), "theirs")
+    # Near copies share many signatures with the same groups: one of those is enough.
+    reach = theirs.groupBy("signature").agg(F.bit_xor(F.xxhash64("pivot", "block", "theirs")).alias("reach"), F.count(F.lit(1)).alias("n"))
+    one = reach.groupBy("reach", "n").agg(F.min("signature").alias("shown"))
+    shown = reach.join(one, ["reach", "n"]).select("signature", "shown")
+    asking = open_rows.join(shown, "signature").select("shown", "node", "component", "size").distinct()
+    return (asking.join(theirs.withColumnRenamed("signature", "shown"), "shown")
             .where("component != theirs and (size < their_size or size = their_size and component > theirs)")
             .select("pivot", "block", "node", "component").distinct())
 

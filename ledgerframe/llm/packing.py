@@ -6,13 +6,14 @@ smallest. This keeps the gaps varied, so that later pieces find one they fill ex
 A new sequence is opened only for a piece that fits into none.
 
 Pieces are dealt to blocks that are packed in parallel. Sequences left with a gap are
-then pieces themselves, and are packed again in fewer blocks until one block is left.
+taken apart, and their pieces are packed again in fewer blocks until one block is left.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -87,32 +88,27 @@ def pack(spark: SparkSession, pieces: DataFrame, capacity: int = SEQUENCE_TOKENS
     store = new_store(spark, "packing")
     # Row numbers must not change when a task is repeated, so they are written.
     pieces = store.write(pieces.withColumn("_item", F.monotonically_increasing_id()), "pieces")
-    items = pieces.select(F.col("_item").alias("item"), "length")
-    placed = pieces.select("_item", F.col("_item").alias("unit"), F.lit(0).cast("long").alias("offset"))
 
     def fill(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("item", ignore_index=True)
-        sequence, offset = sum_of_squares(rows["length"].to_numpy(), capacity)
+        sequence, rows["offset"] = sum_of_squares(rows["length"].to_numpy(), capacity)
         # The smallest item number names the sequence: unique, whatever the block.
-        name = pd.Series(rows["item"]).groupby(sequence).transform("min")
-        return pd.DataFrame({"item": rows["item"], "sequence_id": name, "shift": offset,
-                             "length": rows["length"]})
+        rows["sequence_id"] = rows["item"].groupby(sequence).transform("min")
+        rows["total"] = rows["length"].groupby(sequence).transform("sum")
+        return rows[["item", "length", "sequence_id", "offset", "total"]]
 
-    blocks, level = max(1, -(-pieces.count() // block_pieces)), 0
+    left, done, before = pieces.select(F.col("_item").alias("item"), "length"), [], None
     while True:
-        block = F.pmod(F.xxhash64("item", F.lit(level)), F.lit(blocks))
-        filled = store.write(items.withColumn("block", block).groupBy("block").applyInPandas(
-            fill, "item long, sequence_id long, shift long, length long"), f"filled_{level}")
-        placed = store.write(
-            placed.join(filled.select(F.col("item").alias("unit"), "sequence_id", "shift"), "unit", "left")
-            .select("_item", F.coalesce("sequence_id", "unit").alias("unit"),
-                    (F.col("offset") + F.coalesce("shift", F.lit(0))).alias("offset")), f"placed_{level}")
-        if blocks == 1:
+        blocks = max(1, -(-left.count() // block_pieces))
+        block = F.pmod(F.xxhash64("item", F.lit(len(done))), F.lit(blocks))
+        filled = store.write(left.withColumn("block", block).groupBy("block").applyInPandas(
+            fill, "item long, length long, sequence_id long, offset long, total long"), f"filled_{len(done)}")
+        if blocks == 1 or before and blocks > before / 2:  # the last block, or too little gained
             break
-        items = (filled.groupBy(F.col("sequence_id").alias("item")).agg(F.sum("length").alias("length"))
-                 .where(F.col("length") < capacity))
-        blocks, level = max(1, blocks // 8), level + 1
-    return pieces.join(placed.withColumnRenamed("unit", "sequence_id"), "_item").drop("_item")
+        done.append(filled.where(F.col("total") == capacity))
+        left, before = filled.where(F.col("total") < capacity).select("item", "length"), blocks
+    placed = reduce(DataFrame.union, done, filled).select(F.col("item").alias("_item"), "sequence_id", "offset")
+    return pieces.join(placed, "_item").drop("_item")
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
