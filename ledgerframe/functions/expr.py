@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 
 def col(c: str | Column) -> Column:
@@ -62,14 +62,15 @@ def mean_rounded(x: str | Column, precision: int = 9, scale: int = 2) -> Column:
     return exact_mean(x, scale).cast(f"decimal({precision},{scale})")
 
 
-def round_half_up(x: str | Column, scale: int = 2) -> Column:
-    """Round a decimal half away from zero (Spark's `round` on decimals does this)."""
-    return F.round(col(x), scale)
+def strict_json(text: str | Column) -> Column:
+    """The text as one Variant value, or NULL when it isn't exactly one JSON value.
 
-
-def uuid_form(x: str | Column) -> Column:
-    """True when the text has the 8-4-4-4-12 hexadecimal UUID form, any case."""
-    return col(x).rlike(UUID_PATTERN)
+    Spark's parser stops after the first value and ignores what follows. Inside an
+    object and inside an array, anything that follows breaks the form or adds elements.
+    """
+    boxed = F.try_parse_json(F.concat(F.lit('{"v":'), col(text), F.lit("}")))
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), col(text), F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(listed) == 1, F.variant_get(boxed, "$.v", "variant"))
 
 
 def derived_uuid(*cols: str | Column) -> Column:

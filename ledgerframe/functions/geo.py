@@ -21,14 +21,14 @@ WGS84_A = 6378137.0
 WGS84_F = 1 / 298.257223563
 WGS84_B = (1 - WGS84_F) * WGS84_A
 
-VINCENTY_ITERATIONS = 20
+VINCENTY_ITERATIONS = 200
 
 
 def vincenty(lon1, lat1, lon2, lat2, iterations: int = VINCENTY_ITERATIONS) -> np.ndarray:
     """Metres between points on the WGS84 ellipsoid, element-wise over arrays.
 
-    Coincident points give 0. For points that are not nearly antipodal the fixed
-    iteration count converges far below a millimetre.
+    Coincident points give 0. The iteration does not settle for nearly opposite points
+    of the globe; such a pair raises an error instead of giving a wrong distance.
     """
     a, f, b = WGS84_A, WGS84_F, WGS84_B
     lon1, lat1, lon2, lat2 = (np.radians(np.asarray(v, dtype=float)) for v in (lon1, lat1, lon2, lat2))
@@ -37,7 +37,8 @@ def vincenty(lon1, lat1, lon2, lat2, iterations: int = VINCENTY_ITERATIONS) -> n
     su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
     lam = big_l.copy()
     with np.errstate(invalid="ignore", divide="ignore"):
-        for _ in range(iterations + 1):
+        for _ in range(iterations):
+            last = lam
             sl, cl = np.sin(lam), np.cos(lam)
             sin_s = np.sqrt((cu2 * sl) ** 2 + (cu1 * su2 - su1 * cu2 * cl) ** 2)
             cos_s = su1 * su2 + cu1 * cu2 * cl
@@ -47,6 +48,11 @@ def vincenty(lon1, lat1, lon2, lat2, iterations: int = VINCENTY_ITERATIONS) -> n
             cos2sm = np.where(cos2a == 0, 0.0, cos_s - 2.0 * su1 * su2 / np.where(cos2a == 0, 1.0, cos2a))
             c = f / 16 * cos2a * (4.0 + f * (4.0 - 3.0 * cos2a))
             lam = big_l + (1.0 - c) * f * sin_a * (sigma + c * sin_s * (cos2sm + c * cos_s * (-1.0 + 2.0 * cos2sm ** 2)))
+            moved = np.abs(lam - last)
+            if not (moved > 1e-12).any():
+                break
+        else:
+            raise ValueError("distance between nearly opposite points does not converge")
         # sin_s, cos_s, sigma, cos2a and cos2sm belong to the last lambda used
         u_sq = cos2a * (a * a - b * b) / (b * b)
         big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))

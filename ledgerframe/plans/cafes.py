@@ -9,12 +9,13 @@ category -> item -> price maps.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerframe.functions.expr import derived_uuid, exact_div, mean_rounded
+from ledgerframe.functions.expr import derived_uuid, exact_div, mean_rounded, strict_json
 from ledgerframe.operators import constraints as C
 from ledgerframe.operators.spatial import closest_pair as _closest_pair
 from ledgerframe.operators.spatial import grid_cells, in_cells
@@ -54,12 +55,26 @@ def accepted_reports(reports: DataFrame) -> DataFrame:
 
 
 def parse_menus(menus: DataFrame) -> DataFrame:
-    """Menu rows with their parsed menu, or NULL when the text is not a JSON object
-    of objects (invalid JSON, a non-object menu or a non-object category)."""
-    v = F.try_parse_json("menu")
-    parsed = F.try_variant_get(v, "$", MENU_TYPE)
-    valid = parsed.isNotNull() & ~F.exists(F.map_values(parsed), lambda c: c.isNull())
-    return menus.select("cafe_name", F.when(valid, parsed).alias("parsed"))
+    """Menu rows with their parsed menu, or NULL and a `reason` for rejecting the text:
+    `invalid_json` when it is not one JSON object of objects, `price` when a price is not
+    a number or too large. A JSON null is an unknown price."""
+    read = menus.withColumn("_v", strict_json("menu")).select(
+        "*", F.try_variant_get("_v", "$", MENU_TYPE).alias("_typed"),
+        F.try_variant_get("_v", "$", "map<string,map<string,variant>>").alias("_raw"))
+
+    def unknown(menu: str, is_null: Callable[[Column], Column]) -> Column:
+        return F.aggregate(F.map_values(menu), F.lit(0), lambda n, items: n + F.size(F.filter(F.map_values(items), is_null)))
+
+    shaped = F.col("_typed").isNotNull() & ~F.exists(F.map_values("_typed"), lambda c: c.isNull())
+    lost = unknown("_typed", lambda x: x.isNull()) > unknown("_raw", lambda x: x.isNull() | F.is_variant_null(x))
+    reason = F.when(~F.coalesce(shaped, F.lit(False)), "invalid_json").when(lost, "price")
+    return (read.withColumn("reason", reason)
+            .select("cafe_name", "menu", F.when(F.col("reason").isNull(), F.col("_typed")).alias("parsed"), "reason"))
+
+
+def rejected_menus(menus: DataFrame) -> DataFrame:
+    """Distinct menus that are not accepted, with their text and the reason."""
+    return parse_menus(menus).where(F.col("reason").isNotNull()).select("cafe_name", "menu", "reason").distinct()
 
 
 def _canonical(menu: Column) -> Column:
@@ -297,7 +312,7 @@ def cafe_build_job(spark, folder):
     reports, menus = _inputs(spark, folder)
     store = TableStore(spark, run_folder(spark, "cafe_build"))
     store.write(quarantine_reports(reports), "report_quarantine")
-    store.write(parse_menus(menus).where(F.col("parsed").isNull()).select("cafe_name"), "menu_rejects")
+    store.write(rejected_menus(menus), "menu_rejects")
     accepted = store.write(accepted_reports(reports), "accepted")
     venues = store.write(build_venues(accepted, menus), "venues")
     managers = store.write(build_managers(accepted), "managers")

@@ -11,15 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerframe.functions.expr import UUID_PATTERN
+from ledgerframe.functions.expr import UUID_PATTERN, strict_json
 
 INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 
-def _v() -> Column:
-    return F.try_parse_json("args")
-
-
 def _type_at(v: Column, path: str) -> Column:
     """Variant type name at `path` ('STRING', 'BIGINT', 'VOID' for JSON null, ...),
     NULL when the path is absent."""
@@ -80,11 +76,11 @@ def _shape_ok(routine: Column, v: Column) -> Column:
 def classify_calls(calls: DataFrame) -> DataFrame:
     """Every call with its status: 'invalid_json', 'bad_shape' or 'ok', plus the
     parsed arguments (`v`) for later use."""
-    v = _v()
+    calls, v = calls.withColumn("v", strict_json("args")), F.col("v")
     status = (F.when(v.isNull(), "invalid_json")
               .when(~F.coalesce(_shape_ok(F.col("routine"), v), F.lit(False)), "bad_shape")
               .otherwise("ok"))
-    return calls.withColumn("v", v).withColumn("status", status)
+    return calls.withColumn("status", status)
 
 
 def validate_calls(calls: DataFrame) -> DataFrame:

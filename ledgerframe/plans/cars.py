@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerframe.functions.expr import mean_rounded, money, word
 from ledgerframe.operators import constraints as C
 from ledgerframe.operators.keys import assign_keys
+from ledgerframe.operators.tables import apply_defaults, cascade, delete_keys, set_null
 from ledgerframe.session import run_folder
 from ledgerframe.sources.raw import read_raw, read_raw_csv
 from ledgerframe.sources.store import TableStore
@@ -101,8 +102,10 @@ def brand_origins(staged: DataFrame) -> DataFrame:
     origins = (staged.where(F.col("brand_origin").isNotNull())
                .groupBy(F.col("car_brand").alias("name"))
                .agg(F.min("brand_origin").alias("country"), F.max("brand_origin").alias("_other")))
-    return origins.select("name", F.when(F.col("country") == F.col("_other"), F.col("country")).otherwise(
-        F.raise_error(F.concat(F.lit("brand has two origins: "), F.col("name")))).alias("country"))
+    # As a filter the check stays in the plan of reports that don't read the country.
+    one = F.when(F.col("country") == F.col("_other"), True).otherwise(
+        F.raise_error(F.concat(F.lit("brand has two origins: "), F.col("name"))).cast("boolean"))
+    return origins.where(one).select("name", "country")
 
 
 def build_brands(staged: DataFrame, countries: DataFrame) -> DataFrame:
@@ -161,12 +164,10 @@ def sold_cars(raw: DataFrame, staged: DataFrame) -> DataFrame:
     people = (raw.where(F.col("person").isNotNull() & F.col("phone").isNotNull())
               .select("person", "phone").distinct()
               .select("phone", word("person", 1).alias("first_name"), word("person", 2).alias("last_name")))
-    colors = staged.select("car_color").distinct()
     models = (staged.select("car_model", "car_brand", "gasoline_consumption").distinct()
               .join(brand_origins(staged).select(F.col("name").alias("car_brand"),
                                                   F.col("country").alias("brand_origin")), "car_brand"))
     return (staged.drop("brand_origin", "first_name", "last_name", "gasoline_consumption")
-            .join(colors, "car_color", "left_semi")
             .join(people, "phone")
             .join(models, ["car_model", "car_brand"])
             .select("first_name", "last_name", F.col("car_model").alias("car_name"),
@@ -333,6 +334,43 @@ def match_stock(shop: CarShop, stocks: DataFrame) -> DataFrame:
             .orderBy("sale_date", "sale_id", "sku_id").drop("sale_date"))
 
 
+SALE_DEFAULTS = {"sale_date": "2024-04-01", "discount": "0", "discounted_price": "0.00"}
+
+
+def insert_sales(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sale records with `given`, the names of the fields each has, as rows of the sales
+    table; and the rejected ones, which have no price. Omitted fields take their default."""
+    known = F.col("car_price").isNotNull()
+    return apply_defaults(records.where(known), "given", SALE_DEFAULTS), records.where(~known)
+
+
+def delete_from_shop(shop: CarShop, country: str, brand: str, color: str, phone_prefix: str) -> dict[str, DataFrame]:
+    """The six tables after deleting one country, one brand, one colour, the cars of
+    unknown consumption and the clients whose phone starts with `phone_prefix`.
+
+    Brands outlive their country and cars their brand, with the reference cleared; sales
+    go with their client, car or colour.
+    """
+    countries = shop.countries.where(F.col("name") == country)
+    brands = shop.brands.where(F.col("name") == brand)
+    gone = {"client_id": shop.clients.where(F.col("phone").startswith(phone_prefix)),
+            "car_id": shop.cars.where(F.col("gasoline_consumption").isNull()),
+            "color_id": shop.colors.where(F.col("name") == color)}
+    sales = shop.sales
+    for key, rows in gone.items():
+        sales = cascade(sales, rows, key, "id")
+    kept_brands = set_null(delete_keys(shop.brands, brands, "id"), countries, "country_id", "id")
+    kept_cars = set_null(delete_keys(shop.cars, gone["car_id"], "id"), brands, "brand_id", "id")
+    return {
+        "clients": delete_keys(shop.clients, gone["client_id"], "id"),
+        "countries": delete_keys(shop.countries, countries, "id"),
+        "brands": kept_brands.withColumn("country", F.when(F.col("country_id").isNotNull(), F.col("country"))),
+        "colors": delete_keys(shop.colors, gone["color_id"], "id"),
+        "cars": kept_cars.withColumn("brand", F.when(F.col("brand_id").isNotNull(), F.col("brand"))),
+        "sales": sales,
+    }
+
+
 # Jobs over a folder of raw tables ------------------------------------------------------------
 
 def load_raw_sales(spark: SparkSession, path: str) -> DataFrame:
@@ -386,6 +424,19 @@ def car_shop_build_job(spark: SparkSession, folder: str) -> DataFrame:
     return sales
 
 
+def car_shop_delete_job(spark, folder):
+    """Delete master rows of the shop, write all six tables, and list the sales left."""
+    store = TableStore(spark, run_folder(spark, "car_shop_delete"))
+    left = {name: store.write(table, name) for name, table in
+            delete_from_shop(car_shop(spark, folder), "Germany", "Umbra", " red", "001-").items()}
+    cars = left["cars"].select(F.col("id").alias("car_id"), F.col("name").alias("car"), "brand", "brand_id")
+    brands = left["brands"].select(F.col("id").alias("brand_id"), "country")
+    return (left["sales"].join(left["clients"].select(F.col("id").alias("client_id"), "phone"), "client_id")
+            .join(cars, "car_id").join(brands, "brand_id", "left")
+            .join(left["colors"].select(F.col("id").alias("color_id"), F.col("name").alias("color")), "color_id")
+            .select("phone", "car", "brand", "country", "color", "sale_date", "car_price", "discount", "discounted_price"))
+
+
 def car_clients_job(spark, folder):
     return build_clients(_raw(spark, folder))
 
@@ -437,4 +488,4 @@ def country_price_range_job(spark, folder):
 
 
 def usa_client_count_job(spark, folder):
-    return clients_with_prefix(build_clients(_raw(spark, folder)))
+    return clients_with_prefix(_raw(spark, folder).where(F.col("person").isNotNull()))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,6 +153,11 @@ def distinct_statuses(statuses: DataFrame) -> DataFrame:
     return statuses.select("order_id", "status_id", "status_dt", "status_name").distinct()
 
 
+def statuses_of(statuses: DataFrame, orders: DataFrame) -> DataFrame:
+    """Distinct status rows of these orders; other rows go before repeats are removed."""
+    return distinct_statuses(statuses.join(orders.select("order_id").distinct(), "order_id", "left_semi"))
+
+
 def latest_order_status(orders: DataFrame, statuses: DataFrame, user_id: Column | str | None = None) -> DataFrame:
     """The newest status over all orders of one user; a NULL time counts as newest,
     ties go to the larger status id, then the smaller order id. By default the user
@@ -160,7 +167,7 @@ def latest_order_status(orders: DataFrame, statuses: DataFrame, user_id: Column
         counts = uniq.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
         user_id = counts.agg(F.min_by("user_id", F.struct(-F.col("_n"), F.col("user_id")))).scalar()
     mine = distinct_orders(orders.where(F.col("user_id") == user_id), ["order_dt", "final_cost"])
-    joined = mine.join(distinct_statuses(statuses), "order_id")
+    joined = mine.join(statuses_of(statuses, mine), "order_id")
     return (joined.orderBy(F.col("status_dt").isNull().desc(), F.desc("status_dt"), F.desc("status_id"),
                            F.asc("order_id"))
             .limit(1).select("order_id", "order_dt", "final_cost", "status_name"))
@@ -270,7 +277,11 @@ def delivery_violations(users: DataFrame, orders: DataFrame, statuses: DataFrame
     no_user = orders_d.join(user_keys, F.lower(orders_d["user_id"]) == F.col("_u"), "left_anti")
     lines = order_lines(orders_d)
     birth10 = F.substring("birth_date", 1, 10)
-    logs_d = logs.distinct()
+    log_rules = {
+        "log_visitor_uuid_form": ~F.coalesce(F.col("visitor_uuid").rlike(UUID_PATTERN), F.lit(False)),
+        "log_event_length": F.coalesce(F.length("event") > 128, F.lit(False)),
+    }
+    bad_logs = logs.where(reduce(Column.__or__, log_rules.values())).distinct()  # few rows, so little to shuffle
     return C.union_rules([
         C.duplicates(uniq_rows.select("order_id"), ["order_id"], "order_id_unique"),
         C.fixed_count(no_user, "order_user_fk"),
@@ -283,10 +294,7 @@ def delivery_violations(users: DataFrame, orders: DataFrame, statuses: DataFrame
                 F.lit(False)),
             "user_gender_length": F.length("gender") > 10,
         }),
-        C.count_rules(logs_d, {
-            "log_visitor_uuid_form": ~F.coalesce(F.col("visitor_uuid").rlike(UUID_PATTERN), F.lit(False)),
-            "log_event_length": F.length("event") > 128,
-        }),
+        C.count_rules(bad_logs, log_rules),
     ])
 
 
@@ -348,12 +356,12 @@ def paid_status_append_job(spark, folder):
 
 def unpaid_orders_job(spark, folder):
     orders, statuses = _read(spark, folder, "food_orders", "order_statuses")
-    return unpaid_orders(orders, distinct_statuses(statuses))
+    return unpaid_orders(orders, statuses_of(statuses, orders.where(F.col("city_id") == 1)))
 
 
 def unpaid_after_payments_job(spark, folder):
     orders, statuses, calls = _read(spark, folder, "food_orders", "order_statuses", "routine_calls")
-    rows = distinct_statuses(statuses).select("order_id", "status_id").unionByName(
+    rows = statuses_of(statuses, orders.where(F.col("city_id") == 1)).select("order_id", "status_id").unionByName(
         paid_statuses(K.payment_args(calls)).select("order_id", "status_id"))
     return unpaid_orders(orders, rows)
 

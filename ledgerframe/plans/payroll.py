@@ -16,8 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerframe.functions.expr import exact_div, trunc_div
+from ledgerframe.functions.expr import UUID_PATTERN, exact_div, trunc_div
 from ledgerframe.operators.keys import assign_keys
+from ledgerframe.operators import constraints as C
 from ledgerframe.plans import calls as K
 from ledgerframe.session import configure, run_folder
 from ledgerframe.sources.raw import read_raw
@@ -417,6 +418,34 @@ def work_log_intake_job(spark, folder):
     return accepted
 
 
+def payroll_violations(employees: DataFrame, projects: DataFrame, logs: DataFrame, calls: DataFrame) -> DataFrame:
+    """(rule, violations) for keys, references and ranges of the payroll tables, of the
+    rows that logged calls add to them, and of the calls' own references."""
+    def lowered(df: DataFrame, name: str) -> DataFrame:
+        return df.select(F.lower(name).alias("key"))
+
+    staff, known = lowered(employees, "id"), lowered(projects, "id")
+    all_logs = logs.unionByName(log_work(K.log_work_args(calls), projects)[0].drop("call_id"))
+    changes = K.rate_change_args(calls).select("call_id", "position", "employee_key", "rate_change")
+    steps = history_rows(state_steps(fold_state(employees.select("id", "name", "rate"), changes)))
+    history = lowered(seed_rate_history(employees), "employee_id").union(lowered(steps, "employee_id"))
+    not_uuid = ~F.coalesce(F.col("id").rlike(UUID_PATTERN), F.lit(False))
+    return C.union_rules([
+        C.orphans(lowered(all_logs, "employee_id"), "key", staff, "key", "log_employee_fk"),
+        C.orphans(lowered(all_logs, "project_id"), "key", known, "key", "log_project_fk"),
+        C.count_rules(all_logs, {"log_hours_range": ~F.col("work_hours").between(1, 24)}),
+        C.orphans(history, "key", staff, "key", "history_employee_fk"),
+        C.count_rules(employees, {"employee_rate_not_null": F.col("rate").isNull(), "employee_id_uuid_form": not_uuid}),
+        C.orphans(lowered(changes, "employee_key"), "key", staff, "key", "rate_change_employee_fk"),
+        C.orphans(lowered(K.close_project_args(calls), "project_key"), "key", known, "key", "close_project_fk"),
+        C.count_rules(projects, {"project_id_uuid_form": not_uuid}),
+    ])
+
+
+def payroll_constraint_check_job(spark, folder):
+    return payroll_violations(*_read(spark, folder, "employees", "projects", "work_logs", "routine_calls"))
+
+
 def payroll_rejections_job(spark, folder):
     return _closing(spark, folder)[2].unionByName(_intake(spark, folder)[1])
 
@@ -438,7 +467,7 @@ def payroll_replay_job(spark, folder):
     out = replay(employees, projects, logs, calls, store)
     for name in ("projects", "work_logs", "rate_history", "rejected"):
         store.write(out[name], name)
-    return out["employees"]
+    return store.write(out["employees"], "employees")
 
 
 def payroll_rate_history_replay_job(spark, folder):

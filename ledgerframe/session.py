@@ -9,11 +9,13 @@ from pyspark.sql import SparkSession
 # Settings every job expects. They change semantics, not just speed:
 # - UTC makes day boundaries of zoned timestamps independent of the machine.
 # - JSON objects with a repeated key keep the last value (as a JSONB column would).
+# - ANSI mode makes an overflow fail the job instead of turning into NULL.
 # - Map keys built from JSON keep the last entry for the same reason.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+    "spark.sql.ansi.enabled": "true",
 }
 
 # Settings that only tune execution; applied when building a local session.

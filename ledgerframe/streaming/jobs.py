@@ -22,6 +22,7 @@ from ledgerframe.sources.raw import RAW_SCHEMAS, read_raw
 from ledgerframe.streaming.sink import BatchFolders, run_to_end
 
 LOG_BUCKETS = 3
+STATUS_SCHEMA = "order_id bigint, status_id int, status_name string, status_dt timestamp_ntz"
 
 
 def _stream(spark: SparkSession, source: tuple[str, str], name: str, max_files: int | None) -> DataFrame:
@@ -90,7 +91,7 @@ def logs_ingest_stream(spark: SparkSession, logs_source: tuple[str, str], state:
         rows = batch.where(good).select(
             F.lower("visitor_uuid").alias("visitor_uuid"), "user_id", "event", "datetime", "log_id",
             F.pmod(F.hash("user_id"), F.lit(LOG_BUCKETS)).alias("bucket"))
-        table.write(rows.repartition(LOG_BUCKETS, "bucket"), batch_id)
+        table.write(rows, batch_id)
 
     run_to_end(raw, handle, f"{state}/_checkpoint")
     return table.read("visitor_uuid string, user_id string, event string, datetime timestamp_ntz, "
@@ -162,23 +163,24 @@ def _current(rows: DataFrame) -> DataFrame:
 def order_status_stream(spark: SparkSession, statuses_source: tuple[str, str], state: str, max_files: int | None = None) -> DataFrame:
     """Current status per order from the status event stream.
 
-    The stream keeps one best row per order in its state store and emits, per
-    batch, the orders whose best row changed. The best row is a maximum, so
-    repeated or late events cannot move it backwards, and the stored table is
-    compacted with the same maximum when read.
+    The stream keeps one best row per order in its state store and emits, per batch, the
+    orders whose best row changed. Each batch writes the table anew, with one row per
+    order: the emitted rows, and the rows of the version before for all other orders.
+    The best row is a maximum, so repeated or late events cannot move it backwards.
     """
     configure(spark)
     raw = _stream(spark, statuses_source, "order_statuses", max_files)
-    updates = BatchFolders(spark, f"{state}/current_updates")
+    versions = BatchFolders(spark, f"{state}/current_status")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        updates.write(batch.select("order_id", "b.status_id", "b.status_name", "b.status_dt"), batch_id)
+        changed = batch.select("order_id", "b.status_id", "b.status_name", "b.status_dt")
+        before = versions.latest(STATUS_SCHEMA, before=batch_id)
+        versions.write(changed.unionByName(before.join(changed, "order_id", "left_anti")), batch_id)
 
     query = (_current(raw).writeStream.outputMode("update").foreachBatch(handle)
              .option("checkpointLocation", f"{state}/_checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    stored = updates.read("order_id bigint, status_id int, status_name string, status_dt timestamp_ntz")
-    return _current(stored).select("order_id", "b.status_id", "b.status_name", "b.status_dt")
+    return versions.latest(STATUS_SCHEMA)
 
 
 # Jobs over a folder of raw tables ------------------------------------------------------------

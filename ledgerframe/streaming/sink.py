@@ -25,23 +25,41 @@ class BatchFolders:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(f"{self.root}/batch={batch_id}")
 
+    def _batches(self) -> list[int]:
+        """The ids of stored batches; storage errors are raised."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/batch=*")
+        found = path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
+        return sorted(int(f.getPath().getName().removeprefix("batch=")) for f in found or [])
+
+    def latest(self, schema: str, before: int | None = None) -> DataFrame:
+        """The newest batch alone (older than batch `before`), for tables written anew each time."""
+        own = [b for b in self._batches() if before is None or b < before]
+        if not own:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/batch={own[-1]}")
+
     def read(self, schema: str | None = None) -> DataFrame:
         reader = self.spark.read.option("basePath", self.root)
         if schema is not None:
+            if not self._batches():
+                return self.spark.createDataFrame([], schema)
             reader = reader.schema(schema)
-        try:
-            df = reader.parquet(f"{self.root}/batch=*")
-        except Exception:
-            if schema is None:
-                raise
-            return self.spark.createDataFrame([], schema)
+        df = reader.parquet(f"{self.root}/batch=*")
         drop = ["batch", *self.partition_by]
         return df.drop(*[c for c in drop if c in df.columns])
 
 
-def run_to_end(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
-               max_files: int | None = None) -> None:
-    """Process everything available now, then stop (restartable from `checkpoint`)."""
-    query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+def run_to_end(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Process everything available now, then stop (restartable from `checkpoint`).
+
+    A batch is kept while `handle` writes its tables, so it is computed once."""
+    def once(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            handle(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    query = (stream.writeStream.foreachBatch(once).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
