@@ -33,20 +33,54 @@ LINKS = "a long, b long"
 
 
 def _sketch(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, node (a hash of the set) and the set's signatures."""
+    """doc_id, n_shingles, node (a hash of the set) and the set's signatures, which a task
+    gives for the first of equal sets only."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+
+        def marks(node: int, tokens: np.ndarray) -> np.ndarray:
+            if node in seen:
+                return np.zeros(0, np.int64)
+            seen.add(node)
+            return signatures(tokens, percent).view(np.int64)
+
         for block in text_blocks(batches):
             sets = shingle_sets(*flat_bytes(block.column("text")), words)
             nodes = [int(mix(s).sum(dtype=np.uint64).astype(np.int64)) for s in sets]
             yield pa.RecordBatch.from_arrays([
                 block.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()),
-                pa.array([signatures(s, percent).view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                pa.array([marks(n, s) for n, s in zip(nodes, sets)], pa.list_(pa.int64()))],
                 ["doc_id", "n_shingles", "node", "signatures"])
 
     return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, n_shingles long, node long, signatures array<long>")
 
 
+def _share(marks: DataFrame) -> DataFrame:
+    """signature, node and pivot (the smallest node with that signature), for signatures
+    that several nodes have. Rows pass in order, and only the last pivot is remembered."""
+
+    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            signature, node = (batch.column(k).to_numpy() for k in ("signature", "node"))
+            start = np.append(True, signature[1:] != signature[:-1])
+            pivots = node[start]
+            if last is not None and last[0] == signature[0]:
+                pivots = np.append(last[1], pivots[1:])
+            pivot = pivots[np.cumsum(start) - 1]
+            last = signature[-1], pivot[-1]
+            other = node != pivot
+            kinds, at = np.unique(signature[other], return_index=True)
+            yield pa.RecordBatch.from_arrays([pa.array(np.append(signature[other], kinds)), pa.array(np.append(node[other], pivot[other][at])),
+                                              pa.array(np.append(pivot[other], pivot[other][at]))], ["signature", "node", "pivot"])
+
+    return (marks.repartition("signature").sortWithinPartitions("signature", "node")
+            .mapInArrow(share, "signature long, node long, pivot long"))
+
+
 def _token_sets(docs: DataFrame, places: DataFrame, words: int) -> DataFrame:
     """`places(doc_id, node, ...)` with the tokens of that node, read again from the text."""
 
@@ -142,10 +176,7 @@ def link_similar(spark: SparkSession, docs: DataFrame, words: int = 5, percent:
     sketch = store.write(_sketch(docs, words, percent), "sketch")
     filled = sketch.where("n_shingles > 0")
     first = filled.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    marks = filled.join(first, ["node", "doc_id"]).select("node", F.explode("signatures").alias("signature"))
-    common = (marks.groupBy("signature").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-              .where("pivot != last").drop("last"))
-    shared = store.write(marks.join(common, "signature"), "shared")
+    shared = store.write(_share(filled.select("node", F.explode("signatures").alias("signature"))), "shared")
     groups = store.write(_groups(shared), "groups")
     places = groups.select("node").distinct().join(first, "node")
     sets = store.write(_token_sets(docs, places, words), "sets")
