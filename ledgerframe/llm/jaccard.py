@@ -81,6 +81,11 @@ def _share(marks: DataFrame) -> DataFrame:
             .mapInArrow(share, "signature long, node long, pivot long"))
 
 
+def _brief(tokens: np.ndarray) -> np.ndarray:
+    """The tokens of the lower half of the hash space, in 32 bits: a quarter of the bytes."""
+    return np.unique(tokens[:np.searchsorted(tokens, np.uint64(1 << 63))].astype(np.uint32))
+
+
 def _token_sets(docs: DataFrame, places: DataFrame, words: int) -> DataFrame:
     """`places(doc_id, node, ...)` with the tokens of that node, read again from the text."""
 
@@ -88,13 +93,13 @@ def _token_sets(docs: DataFrame, places: DataFrame, words: int) -> DataFrame:
         for block in text_blocks(batches):
             sets = shingle_sets(*flat_bytes(block.column("text")), words)
             nodes = [int(mix(s).sum(dtype=np.uint64).astype(np.int64)) for s in sets]
-            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                                             ["node", "tokens"])
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()),
+                                              pa.array([_brief(s).tobytes() for s in sets], pa.binary())], ["node", "tokens", "brief"])
 
     texts = docs.select("doc_id", "text").join(places.select("doc_id").distinct(), "doc_id", "left_semi")
     # A doc_id may stand for several texts; only the wanted node's set is taken, once.
-    return (texts.mapInArrow(tokens, "node long, tokens binary")
-            .join(places.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("tokens").alias("tokens")))
+    return (texts.mapInArrow(tokens, "node long, tokens binary, brief binary")
+            .join(places.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("tokens").alias("tokens"), F.first("brief").alias("brief")))
 
 
 def _in_groups(rows: DataFrame, percent: int) -> DataFrame:
@@ -133,6 +138,36 @@ def _in_groups(rows: DataFrame, percent: int) -> DataFrame:
             .select("pivot", "block", "role", "node", "component", "tokens").mapInArrow(link, LINKS))
 
 
+def _qualifying(rows: DataFrame, percent: int) -> DataFrame:
+    """The queries of `rows(pivot, block, role, node, component, size, brief)` whose group
+    may hold a similar set.
+
+    What a query's brief has and the union of the members' briefs lacks, no member has;
+    if that is too much of the query, the group stays closed.
+    """
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, briefs, union = None, [], None
+        for batch in batches:
+            keep = []
+            for row in batch.select(["pivot", "block", "role", "size", "brief"]).to_pylist():
+                if (row["pivot"], row["block"]) != key:
+                    key, briefs, union = (row["pivot"], row["block"]), [], None
+                brief = np.frombuffer(row["brief"], np.uint32)
+                if row["role"] == 0:
+                    briefs.append(brief)
+                    keep.append(False)
+                    continue
+                if union is None:
+                    union = np.unique(np.concatenate(briefs))
+                lacking = len(brief) - len(np.intersect1d(brief, union, assume_unique=True))
+                keep.append(100 * lacking <= (100 - percent) * row["size"])
+            yield batch.select(["pivot", "block", "node", "component"]).filter(pa.array(keep, pa.bool_()))
+
+    return (rows.repartition("pivot", "block").sortWithinPartitions("pivot", "block", "role")
+            .mapInArrow(bound, "pivot long, block long, node long, component long"))
+
+
 def _groups(shared: DataFrame) -> DataFrame:
     """`pivot`, `block` and `node`: every node in the group of the smallest node it shares
     a signature with. That node stands in every block, so blocks connect through it."""
@@ -187,9 +222,13 @@ def link_similar(spark: SparkSession, docs: DataFrame, words: int = 5, percent:
     everyone = store.write(everyone, "everyone")
     queries = store.write(_between_groups(store, shared, groups, everyone), "queries")
     if not queries.isEmpty():
-        asked = (groups.join(queries.select("pivot", "block").distinct(), ["pivot", "block"], "left_semi")
-                 .join(everyone, "node").withColumn("role", F.lit(0)))
-        rows = asked.unionByName(queries.withColumn("role", F.lit(1))).join(sets, "node")
+        def with_members(queries: DataFrame) -> DataFrame:
+            asked = groups.join(queries.select("pivot", "block").distinct(), ["pivot", "block"], "left_semi")
+            return asked.join(everyone, "node").withColumn("role", F.lit(0)).unionByName(queries.withColumn("role", F.lit(1)))
+
+        briefs = sets.select("node", "brief", (F.octet_length("tokens") / 8).alias("size"))
+        queries = store.write(_qualifying(with_members(queries).join(briefs, "node"), percent), "qualifying")
+        rows = with_members(queries).join(sets.drop("brief"), "node")
         links = links.union(store.write(_in_groups(rows, percent), "far_links"))
         components = connected_components(store, links, "all")
     named = (sketch.select("doc_id", "n_shingles", "node").join(components, "node", "left")
