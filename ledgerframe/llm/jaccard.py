@@ -19,11 +19,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.components import connected_components
-from ledgerframe.llm.shingles import shingle_sets, signatures, similar
+from ledgerframe.llm.shingles import COUNTERS, pack, shingle_sets, signatures, similar, slots, unpack
 from ledgerframe.llm.tables import new_store
 from ledgerframe.llm.text import flat_bytes, mix, text_blocks
 from ledgerframe.sources.store import TableStore
@@ -32,7 +33,25 @@ GROUP_SIZE = 128
 LINKS = "a long, b long"
 
 
-def _sketch(docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _token_counts(docs: DataFrame, words: int) -> np.ndarray:
+    """How many tokens of all documents fall in each of `COUNTERS` slots: a table of
+    fixed size, whatever the number of documents."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for block in text_blocks(batches):
+            for tokens in shingle_sets(*flat_bytes(block.column("text")), words):
+                np.add.at(counts, slots(tokens), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+
+    found = docs.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found.column("slot").to_numpy()] = found.column("n").to_numpy()
+    return counts
+
+
+def _sketch(docs: DataFrame, counts: np.ndarray, words: int, percent: int) -> DataFrame:
     """doc_id, n_shingles, node (a hash of the set) and the set's signatures, which a task
     gives for the first of equal sets only."""
 
@@ -43,7 +62,7 @@ def _sketch(docs: DataFrame, words: int, percent: int) -> DataFrame:
             if node in seen:
                 return np.zeros(0, np.int64)
             seen.add(node)
-            return signatures(tokens, percent).view(np.int64)
+            return signatures(tokens, counts, percent).view(np.int64)
 
         for block in text_blocks(batches):
             sets = shingle_sets(*flat_bytes(block.column("text")), words)
@@ -81,25 +100,21 @@ def _share(marks: DataFrame) -> DataFrame:
             .mapInArrow(share, "signature long, node long, pivot long"))
 
 
-def _brief(tokens: np.ndarray) -> np.ndarray:
-    """The tokens of the lower half of the hash space, in 32 bits: a quarter of the bytes."""
-    return np.unique(tokens[:np.searchsorted(tokens, np.uint64(1 << 63))].astype(np.uint32))
-
-
-def _token_sets(docs: DataFrame, places: DataFrame, words: int) -> DataFrame:
-    """`places(doc_id, node, ...)` with the tokens of that node, read again from the text."""
+def _with_tokens(docs: DataFrame, places: DataFrame, words: int) -> DataFrame:
+    """`places(doc_id, node, pivot, block, role, component)` with the tokens of each node,
+    read again from the text: texts are shorter than their tokens."""
+    columns = ["node", "pivot", "block", "role", "component"]
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             sets = shingle_sets(*flat_bytes(block.column("text")), words)
-            nodes = [int(mix(s).sum(dtype=np.uint64).astype(np.int64)) for s in sets]
-            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()),
-                                              pa.array([_brief(s).tobytes() for s in sets], pa.binary())], ["node", "tokens", "brief"])
+            # A doc_id may stand for several texts; only the node's own counts.
+            own = pa.array([int(mix(s).sum(dtype=np.uint64).astype(np.int64)) for s in sets], pa.int64())
+            rows = block.select(columns).add_column(5, "tokens", pa.array([pack(s) for s in sets], pa.binary()))
+            yield rows.filter(pc.equal(own, block.column("node")))
 
-    texts = docs.select("doc_id", "text").join(places.select("doc_id").distinct(), "doc_id", "left_semi")
-    # A doc_id may stand for several texts; only the wanted node's set is taken, once.
-    return (texts.mapInArrow(tokens, "node long, tokens binary, brief binary")
-            .join(places.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("tokens").alias("tokens"), F.first("brief").alias("brief")))
+    return (docs.select("doc_id", "text").join(places, "doc_id").select("text", *columns)
+            .mapInArrow(tokens, "node long, pivot long, block long, role int, component long, tokens binary"))
 
 
 def _in_groups(rows: DataFrame, percent: int) -> DataFrame:
@@ -118,7 +133,7 @@ def _in_groups(rows: DataFrame, percent: int) -> DataFrame:
             for row in batch.to_pylist():
                 if (row["pivot"], row["block"]) != key:
                     key, parts, union = (row["pivot"], row["block"]), {}, None
-                node, component, tokens = row["node"], row["component"], np.frombuffer(row["tokens"], np.uint64)
+                node, component, tokens = row["node"], row["component"], unpack(row["tokens"])
                 if row["role"] == 0 and component is not None:
                     parts.setdefault(component, []).append((node, tokens))
                     continue
@@ -138,36 +153,6 @@ def _in_groups(rows: DataFrame, percent: int) -> DataFrame:
             .select("pivot", "block", "role", "node", "component", "tokens").mapInArrow(link, LINKS))
 
 
-def _qualifying(rows: DataFrame, percent: int) -> DataFrame:
-    """The queries of `rows(pivot, block, role, node, component, size, brief)` whose group
-    may hold a similar set.
-
-    What a query's brief has and the union of the members' briefs lacks, no member has;
-    if that is too much of the query, the group stays closed.
-    """
-
-    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, briefs, union = None, [], None
-        for batch in batches:
-            keep = []
-            for row in batch.select(["pivot", "block", "role", "size", "brief"]).to_pylist():
-                if (row["pivot"], row["block"]) != key:
-                    key, briefs, union = (row["pivot"], row["block"]), [], None
-                brief = np.frombuffer(row["brief"], np.uint32)
-                if row["role"] == 0:
-                    briefs.append(brief)
-                    keep.append(False)
-                    continue
-                if union is None:
-                    union = np.unique(np.concatenate(briefs))
-                lacking = len(brief) - len(np.intersect1d(brief, union, assume_unique=True))
-                keep.append(100 * lacking <= (100 - percent) * row["size"])
-            yield batch.select(["pivot", "block", "node", "component"]).filter(pa.array(keep, pa.bool_()))
-
-    return (rows.repartition("pivot", "block").sortWithinPartitions("pivot", "block", "role")
-            .mapInArrow(bound, "pivot long, block long, node long, component long"))
-
-
 def _groups(shared: DataFrame) -> DataFrame:
     """`pivot`, `block` and `node`: every node in the group of the smallest node it shares
     a signature with. That node stands in every block, so blocks connect through it."""
@@ -198,6 +183,14 @@ def _between_groups(store: TableStore, shared: DataFrame, groups: DataFrame, com
             .select("pivot", "block", "node", "component").distinct())
 
 
+def _of_fitting_size(queries: DataFrame, groups: DataFrame, first: DataFrame, percent: int) -> DataFrame:
+    """The queries whose group has a range of set sizes that allows a similar set."""
+    sizes = first.select("node", "n_shingles")
+    spans = groups.join(sizes, "node").groupBy("pivot", "block").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
+    return (queries.join(sizes, "node").join(spans, ["pivot", "block"])
+            .where(f"{percent} * least <= 100 * n_shingles and {percent} * n_shingles <= 100 * most").select(queries.columns))
+
+
 def link_similar(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of `docs`: doc_id, n_shingles and component_id.
 
@@ -208,28 +201,22 @@ def link_similar(spark: SparkSession, docs: DataFrame, words: int = 5, percent:
     equal texts. Other columns are ignored.
     """
     store = new_store(spark, "similar-documents")
-    sketch = store.write(_sketch(docs, words, percent), "sketch")
+    sketch = store.write(_sketch(docs, _token_counts(docs, words), words, percent), "sketch")
     filled = sketch.where("n_shingles > 0")
-    first = filled.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    first = filled.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
     shared = store.write(_share(filled.select("node", F.explode("signatures").alias("signature"))), "shared")
     groups = store.write(_groups(shared), "groups")
-    places = groups.select("node").distinct().join(first, "node")
-    sets = store.write(_token_sets(docs, places, words), "sets")
-    members = groups.withColumn("role", F.lit(0)).join(sets, "node")
-    links = store.write(_in_groups(members.withColumn("component", F.lit(None).cast("long")), percent), "links")
+    first = store.write(first.join(groups, "node", "left_semi"), "first")
+    members = groups.select("*", F.lit(0).alias("role"), F.lit(None).cast("long").alias("component"))
+    links = store.write(_in_groups(_with_tokens(docs, members.join(first, "node"), words), percent), "links")
     components = connected_components(store, links, "near")
-    everyone = sets.select("node").join(components, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    everyone = first.select("node").join(components, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
     everyone = store.write(everyone, "everyone")
-    queries = store.write(_between_groups(store, shared, groups, everyone), "queries")
+    queries = store.write(_of_fitting_size(_between_groups(store, shared, groups, everyone), groups, first, percent), "queries")
     if not queries.isEmpty():
-        def with_members(queries: DataFrame) -> DataFrame:
-            asked = groups.join(queries.select("pivot", "block").distinct(), ["pivot", "block"], "left_semi")
-            return asked.join(everyone, "node").withColumn("role", F.lit(0)).unionByName(queries.withColumn("role", F.lit(1)))
-
-        briefs = sets.select("node", "brief", (F.octet_length("tokens") / 8).alias("size"))
-        queries = store.write(_qualifying(with_members(queries).join(briefs, "node"), percent), "qualifying")
-        rows = with_members(queries).join(sets.drop("brief"), "node")
-        links = links.union(store.write(_in_groups(rows, percent), "far_links"))
+        asked = groups.join(queries.select("pivot", "block").distinct(), ["pivot", "block"], "left_semi")
+        places = asked.join(everyone, "node").withColumn("role", F.lit(0)).unionByName(queries.withColumn("role", F.lit(1)))
+        links = links.union(store.write(_in_groups(_with_tokens(docs, places.join(first, "node"), words), percent), "far_links"))
         components = connected_components(store, links, "all")
     named = (sketch.select("doc_id", "n_shingles", "node").join(components, "node", "left")
              .withColumn("component", F.coalesce("component", "node")))

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 
 from ledgerframe.llm.text import mix, word_hashes
 
 _SALT = np.uint64(0xD1B54A32D192ED03)
+COUNTERS = 1 << 18
 
 
 def shingle_sets(data: np.ndarray, starts: np.ndarray, words: int) -> list[np.ndarray]:
@@ -32,32 +31,34 @@ def shingle_sets(data: np.ndarray, starts: np.ndarray, words: int) -> list[np.nd
     return sets
 
 
-def size_class(size: int, percent: int) -> int:
-    """Sets that are `percent` similar are in the same class of size or in neighbours."""
-    return math.floor(math.log(size) / math.log(100 / percent) + 1e-9)
+def slots(tokens: np.ndarray) -> np.ndarray:
+    """The counter of each token, among `COUNTERS` of them."""
+    return (tokens >> np.uint64(64 - COUNTERS.bit_length() + 1)).astype(np.int64)
 
 
-def signatures(tokens: np.ndarray, percent: int) -> np.ndarray:
-    """Values of which two sets share one at least, if they are `percent` similar.
+def signatures(tokens: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """Tokens of which two sets share one at least, if they are `percent` similar.
 
-    The space of hashes is cut into two parts more than the sets can have differences;
-    two parts at least are then equal. A part's signature is a hash of what the set has
-    there. A set leaves out its first empty part, as empty parts say little.
+    All sets order their tokens alike, rare ones first (by `counts` of their slots, then
+    by value). A set then gives one token more than a similar set may lack. Passages that
+    many documents share come last, so they seldom bring documents together.
     Sets so small that similar ones must be equal have no signatures.
     """
     if len(tokens) * (100 - percent) < percent:
         return np.zeros(0, np.uint64)
-    found, own = [], size_class(len(tokens), percent)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(tokens), dtype=np.uint64)])
-    for scheme in (own - 1, own):  # as the larger and as the smaller (or equal) of a pair
-        largest = (100 / percent) ** (scheme + 1)
-        parts = math.floor((100 - percent) / (100 + percent) * largest * (1 + 100 / percent) + 1e-9) + 2
-        edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
-        at = np.concatenate([[0], np.searchsorted(tokens, edges), [len(tokens)]])
-        part = mix((sums[at[1:]] - sums[at[:-1]]) * _SALT + np.arange(parts, dtype=np.uint64) + np.uint64(scheme << 32))
-        empty = np.flatnonzero(at[1:] == at[:-1])[:1]
-        found.append(np.delete(part, empty))
-    return np.concatenate(found)
+    shared = -(-percent * len(tokens) // 100)
+    return tokens[np.lexsort((tokens, counts[slots(tokens)]))[:len(tokens) - shared + 1]]
+
+
+def pack(tokens: np.ndarray) -> bytes:
+    """The upper 40 bits of each token: enough to tell the tokens of two texts apart."""
+    return (tokens >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    tokens = np.zeros((len(packed) // 5, 8), np.uint8)
+    tokens[:, :5] = np.frombuffer(packed, np.uint8).reshape(-1, 5)
+    return tokens.view(np.uint64).ravel()
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
