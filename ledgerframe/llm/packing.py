@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.llm.tables import new_store
 from ledgerframe.llm.text import flat_bytes, text_blocks
-from ledgerframe.llm.tokens import tokenizer_path, word_tokenizer
+from ledgerframe.llm.tokens import WordTokenizer, tokenizer_path
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
@@ -63,7 +63,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKEN
     ids, of which the first may be shorter: doc_id, piece, start, length, ids_crc32."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_tokenizer(tokenizer)
+        encoder = WordTokenizer(tokenizer)
         for block in text_blocks(batches, size=BLOCK_TEXT_BYTES):
             ids, first = encoder.encode(*flat_bytes(block.column("text")))
             rows = []

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerframe.llm.grammar import Grammar, compress
 from ledgerframe.llm.tables import new_store
 from ledgerframe.llm.text import flat_bytes, text_blocks
-from ledgerframe.llm.tokens import tokenizer_path, word_tokenizer
+from ledgerframe.llm.tokens import WordTokenizer, tokenizer_path
 
 END_ID = 0
 BLOCK_TEXT_BYTES = 3 << 20
@@ -43,7 +43,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str) -> None:
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, before = word_tokenizer(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, shard, before = WordTokenizer(tokenizer), TaskContext.get().partitionId(), 0
         size = encoder.tokenizer.get_vocab_size()
         for k, block in enumerate(text_blocks(batches, size=BLOCK_TEXT_BYTES)):
             ids, ends = _ids_with_ends(encoder, block)

@@ -20,6 +20,7 @@ _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
 _STOP = np.zeros(256, bool)
 _STOP[list(b".,;:!?")] = True
+NEW_WORDS = 20_000
 
 
 def cut_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -42,17 +43,25 @@ def cut_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return cuts, np.searchsorted(cuts, starts)
 
 
+@lru_cache(maxsize=1)
+def load_tokenizer(path: str):
+    """The tokenizer of a file, read once per Python worker."""
+    from tokenizers import Tokenizer
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class WordTokenizer:
     """Encodes many texts at a time. Ids of words seen before come from a dictionary,
-    which starts anew when it holds `limit` words."""
+    which starts anew when it holds `limit` words. Use one for each task, so that its
+    memory is free for the next one."""
 
-    def __init__(self, path: str, limit: int = 1_000_000):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+    def __init__(self, path: str, limit: int = 500_000):
+        self.tokenizer = load_tokenizer(path)
         self.limit = limit
         self._clear()
 
@@ -86,20 +95,14 @@ class WordTokenizer:
         if len(self.slots) + len(words) > self.limit:
             self._clear()
         new = [w for w in words if w not in self.slots]
-        if new:
-            self._add(new)
+        for k in range(0, len(new), NEW_WORDS):
+            self._add(new[k:k + NEW_WORDS])
         slot = np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))[coded.indices.to_numpy()]
         counts = self.ends[slot + 1] - self.ends[slot]
         before = np.concatenate([[0], np.cumsum(counts)])
         return self.ids[ranges(self.ends[slot], counts)], before[first]
 
 
-@lru_cache(maxsize=1)
-def word_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer for all tasks of a Python worker, so its dictionary is shared."""
-    return WordTokenizer(path)
-
-
 def tokenizer_path() -> str:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -16,7 +16,7 @@ from ledgerframe.llm.lexicon import Lexicon, build_lexicon
 from ledgerframe.llm.packing import pack, pack_documents, sum_of_squares
 from ledgerframe.llm.text import flat_bytes
 from ledgerframe.llm.token_files import read_document, read_token_files, write_token_files
-from ledgerframe.llm.tokens import tokenizer_path, word_tokenizer
+from ledgerframe.llm.tokens import WordTokenizer, tokenizer_path
 from tests.llm.rows import ODD, documents
 
 PIECES = st.lists(st.sampled_from(["a", "The", " ", "  ", "\n", "\n\n", ".", "...", "'s", "don't", "é", " ", "中", "42",
@@ -35,7 +35,7 @@ def ids_of(library, text):
 @settings(max_examples=300, deadline=None)
 @given(st.lists(PIECES, min_size=1, max_size=4))
 def test_encoders_match_the_library(texts):
-    library, words = word_tokenizer(tokenizer_path()), vocabulary(tokenizer_path())
+    library, words = WordTokenizer(tokenizer_path()), vocabulary(tokenizer_path())
     own = Encoder(words, build_lexicon({w: words.encode(w) for w in (b"The", b" a", b".", b"ing", b" ")}))
     for encoder in (library, own):
         ids, first = encoder.encode(*flat_bytes(pa.array(texts)))
