@@ -24,12 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.components import connected_components
-from ledgerframe.llm.shingles import COUNTERS, pack, shingle_sets, signatures, similar, slots, unpack
+from ledgerframe.llm.shingles import (COUNTERS, pack, range_signatures, shingle_sets, signatures, similar, slots,
+                                         unpack)
 from ledgerframe.llm.tables import new_store
 from ledgerframe.llm.text import flat_bytes, mix, text_blocks
 from ledgerframe.sources.store import TableStore
 
 GROUP_SIZE = 128
+RANGES_FROM = 90
 LINKS = "a long, b long"
 
 
@@ -51,9 +53,14 @@ def _token_counts(docs: DataFrame, words: int) -> np.ndarray:
     return counts
 
 
-def _sketch(docs: DataFrame, counts: np.ndarray, words: int, percent: int) -> DataFrame:
+def _sketch(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """doc_id, n_shingles, node (a hash of the set) and the set's signatures, which a task
-    gives for the first of equal sets only."""
+    gives for the first of equal sets only.
+
+    From `RANGES_FROM` percent on, ranges of a set hold so many tokens that they seldom
+    agree by chance. Below, rare tokens bring fewer sets together. Neither misses a pair.
+    """
+    counts = _token_counts(docs, words) if percent < RANGES_FROM else None
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -62,7 +69,8 @@ def _sketch(docs: DataFrame, counts: np.ndarray, words: int, percent: int) -> Da
             if node in seen:
                 return np.zeros(0, np.int64)
             seen.add(node)
-            return signatures(tokens, counts, percent).view(np.int64)
+            found = range_signatures(tokens, percent) if counts is None else signatures(tokens, counts, percent)
+            return found.view(np.int64)
 
         for block in text_blocks(batches):
             sets = shingle_sets(*flat_bytes(block.column("text")), words)
@@ -201,7 +209,7 @@ def link_similar(spark: SparkSession, docs: DataFrame, words: int = 5, percent:
     equal texts. Other columns are ignored.
     """
     store = new_store(spark, "similar-documents")
-    sketch = store.write(_sketch(docs, _token_counts(docs, words), words, percent), "sketch")
+    sketch = store.write(_sketch(docs, words, percent), "sketch")
     filled = sketch.where("n_shingles > 0")
     first = filled.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
     shared = store.write(_share(filled.select("node", F.explode("signatures").alias("signature"))), "shared")
