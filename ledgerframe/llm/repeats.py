@@ -7,7 +7,7 @@ that also starts earlier: in a document with a smaller id, or before it in the s
    anchor. A piece with the same bytes as an earlier one is repeated as a whole.
 2. Different pieces with the same anchor may share some passages. Their bytes are brought
    together by anchor, and a suffix order of the collection (see `collection_bwt`) shows
-   which passages are equal.
+   which passages are equal. An anchor with very many pieces is divided by the passages.
 3. Each document gets its repeated passages and is cut.
 """
 
@@ -17,19 +17,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.anchors import cut_pieces
 from ledgerframe.llm.collection_bwt import suffix_order
 from ledgerframe.llm.tables import new_store, starts_in_order
-from ledgerframe.llm.text import flat_bytes, text_blocks
+from ledgerframe.llm.text import flat_bytes, ranges, span_hashes, text_blocks
 from ledgerframe.sources.store import TableStore
 
 PASSAGE_BYTES = 100
 COLLECTION_BYTES = 250_000
+STRINGS_AT_ONCE = 10_000
 PIECES = "anchor long, content long, row long, at int, strings int, again boolean"
 FOUND = "anchor long, row long, at int, strings int"
+BODIES = f"{FOUND}, body binary"
 CUT = "n_bytes long, n_removed long, n_spans long, kept binary"
 
 
@@ -98,20 +101,54 @@ def _sort_out(pieces: DataFrame) -> DataFrame:
     return (pieces.repartition("anchor").sortWithinPartitions("anchor", "content", "row", "at").mapInArrow(sort_out, FOUND))
 
 
+def _binary(data: np.ndarray, begin: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The spans of `data` that start at `begin`, as values of their own."""
+    ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(data[ranges(begin, sizes)])])
+
+
 def _bodies(texts: DataFrame, mixed: DataFrame, length: int) -> DataFrame:
-    """The bytes of the pieces to compare, read from their texts."""
+    """The bytes of the pieces to compare, read from their texts.
+
+    Pieces of an anchor that has more of them than one comparison holds are taken apart
+    into their strings, with the hash of a string as its anchor: only equal strings have
+    to meet. Of equal ones in a block of texts the first is compared; the others are
+    repeated and have no body.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            out = []
-            for row, text, parts in zip(block.column("row").to_pylist(), block.column("text").to_pylist(), block.column("parts").to_pylist()):
-                body = (text or "").encode()
-                out += [(p["anchor"], row, p["at"], body[p["at"]:p["at"] + p["strings"] + length - 1]) for p in parts]
-            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in out], t) for k, t in enumerate(
-                (pa.int64(), pa.int64(), pa.int32(), pa.binary()))], ["anchor", "row", "at", "body"])
+        def rows(anchor: np.ndarray, row: np.ndarray, at: np.ndarray, strings: np.ndarray, body: pa.Array) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(row), pa.array(at, pa.int32()),
+                                               pa.array(strings, pa.int32()), body], ["anchor", "row", "at", "strings", "body"])
 
-    parts = mixed.groupBy("row").agg(F.collect_list(F.struct("anchor", "at", "strings")).alias("parts"))
-    return texts.join(parts, "row").select("row", "text", "parts").mapInArrow(read, "anchor long, row long, at int, body binary")
+        for block in text_blocks(batches):
+            data, starts = flat_bytes(block.column("text"))
+            text = pc.list_parent_indices(block.column("parts")).to_numpy()
+            anchor, at, strings, hot = (x.to_numpy(zero_copy_only=False) for x in block.column("parts").flatten().flatten())
+            row, at = block.column("row").to_numpy()[text], at.astype(np.int64)
+            begin, few = starts[text] + at, ~hot
+            yield rows(anchor[few], row[few], at[few], strings[few], _binary(data, begin[few], strings[few] + length - 1))
+            if not hot.any():
+                continue
+            begin, at, row = ranges(begin[hot], strings[hot]), ranges(at[hot], strings[hot]), np.repeat(row[hot], strings[hot])
+            content = span_hashes(data, begin, begin + length)
+            order = np.lexsort((at, row, content))
+            begin, at, row, content = begin[order], at[order], row[order], content[order]
+            first = np.append(True, content[1:] != content[:-1])
+            again = np.flatnonzero(~first)[np.argsort(begin[~first])]
+            edge = np.flatnonzero(np.diff(begin[again], prepend=-2) != 1)
+            strings, again = np.diff(np.append(edge, len(again))), again[edge]
+            # Repeated strings need no company, so their hashes and places spread them.
+            yield rows(content[again] + row[again].astype(np.uint64), row[again], at[again], strings, pa.nulls(len(again), pa.binary()))
+            firsts = np.flatnonzero(first)
+            for part in np.split(firsts, range(STRINGS_AT_ONCE, len(firsts), STRINGS_AT_ONCE)):
+                yield rows(content[part], row[part], at[part], np.ones(len(part)), _binary(data, begin[part], np.full(len(part), length)))
+
+    hot = mixed.groupBy("anchor").count().where(F.col("count") * (2 * length) > COLLECTION_BYTES).select("anchor", F.lit(True).alias("hot"))
+    # Each of these anchors has over a thousand pieces, so they are few.
+    parts = (mixed.join(F.broadcast(hot), "anchor", "left").groupBy("row")
+             .agg(F.collect_list(F.struct("anchor", "at", "strings", F.coalesce("hot", F.lit(False)).alias("hot"))).alias("parts")))
+    return texts.join(parts, "row").select("row", "text", "parts").mapInArrow(read, BODIES)
 
 
 def _repeated_inside(rows: list[dict], length: int) -> pa.RecordBatch:
@@ -137,19 +174,34 @@ def _repeated_inside(rows: list[dict], length: int) -> pa.RecordBatch:
 
 
 def _compare(bodies: DataFrame, length: int) -> DataFrame:
+    """Repeated strings of all pieces, compared in collections of bounded size. Pieces with
+    the same anchor are in one collection, or are equal strings (see `_bodies`): then the
+    earliest stands for the others in the next collection."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size, last = [], 0, None
+        waiting, size, last, alone = [], 0, None, False
         for batch in batches:
-            for row in batch.to_pylist():
-                if size > COLLECTION_BYTES and row["anchor"] != last:
+            known = batch.filter(pc.is_null(batch.column("body")))
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(known), pa.int64()), *(known.column(k) for k in ("row", "at", "strings"))],
+                                             ["anchor", "row", "at", "strings"])
+            for row in batch.filter(pc.is_valid(batch.column("body"))).to_pylist():
+                if row["anchor"] != last:
+                    if alone:  # nothing to compare it with
+                        size -= len(waiting.pop()["body"])
+                    if size > COLLECTION_BYTES:
+                        yield _repeated_inside(waiting, length)
+                        waiting, size = [], 0
+                elif size > 2 * COLLECTION_BYTES:
                     yield _repeated_inside(waiting, length)
-                    waiting, size = [], 0
+                    first = {r["body"]: r for r in reversed(waiting) if r["anchor"] == last}
+                    waiting, size = sorted(first.values(), key=lambda r: (r["row"], r["at"])), sum(map(len, first))
+                alone = row["anchor"] != last
                 waiting.append(row)
                 size, last = size + len(row["body"]), row["anchor"]
-        if waiting:
-            yield _repeated_inside(waiting, length)
+        if len(waiting) > alone:
+            yield _repeated_inside(waiting[:len(waiting) - alone], length)
 
-    return bodies.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, FOUND)
+    return bodies.repartition("anchor").sortWithinPartitions("anchor", "row", "at").mapInArrow(compare, FOUND)
 
 
 def _cut(texts: DataFrame, length: int) -> DataFrame:

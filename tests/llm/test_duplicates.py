@@ -6,10 +6,12 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+from ledgerframe.llm import repeats
 from ledgerframe.llm.collection_bwt import suffix_order
 from ledgerframe.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
 from ledgerframe.llm.jaccard import drop_similar, link_similar
 from ledgerframe.llm.repeats import drop_repeats, remove_repeats
+from ledgerframe.llm.tables import settings
 from tests.llm.rows import ODD, documents
 
 
@@ -106,6 +108,30 @@ def test_repeated_passages(spark, tmp_path):
     assert drop_repeats(spark, docs).columns == docs.columns
 
 
+def test_passage_shared_by_very_many_texts(spark, tmp_path, monkeypatch):
+    """Each text has words of its own around the passage, so no two pieces at its ends are equal."""
+    compared, bodies = [], repeats._bodies
+
+    def watched(*args):
+        compared.append(bodies(*args))
+        return compared[-1]
+
+    monkeypatch.setattr(repeats, "_bodies", watched)
+    monkeypatch.setattr(repeats, "COLLECTION_BYTES", 5000)
+    pick = random.Random(7)
+    own = lambda: "".join(pick.choice("abcdefgh ") for _ in range(120))
+    shared = own() + own()
+    texts = [own() + shared + own() for _ in range(200)]
+    docs = documents(spark, tmp_path, texts)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):  # so equal strings meet in the comparison
+        rows = remove_repeats(spark, docs).select("doc.doc_id", "n_removed", "kept").toPandas().set_index("doc_id")
+    for doc_id, (removed, kept) in enumerate(brute_cut(texts)):
+        assert (rows.n_removed[doc_id], bytes(rows.kept[doc_id])) == (removed, kept)
+    different = compared[0].select("anchor", "body").distinct()
+    together = different.groupBy("anchor").agg(F.sum(F.length("body")).alias("n")).agg(F.max("n")).first()[0]
+    assert together <= repeats.COLLECTION_BYTES
+
+
 def test_repeated_passages_of_repeated_and_missing_ids(spark, tmp_path):
     text = " ".join(made_up_texts(6, n=8))
     rows = spark.createDataFrame([(None, text), (7, text), (7, text), (8, "new " + text)], "doc_id long, text string")
