@@ -38,11 +38,12 @@ CUT = "n_bytes long, n_removed long, n_spans long, kept binary"
 
 def _numbered(store: TableStore, docs: DataFrame) -> DataFrame:
     """`docs` with `row`, a number in order of doc_id that no two rows share: the id itself,
-    or, if ids are null or repeat, the position."""
+    or, if ids are null or repeat, the position. Positions are written once: rows with equal
+    ids have no order of their own, and every later step has to see the same one."""
     known = docs.select("doc_id").groupBy("doc_id").count()
     if known.where("doc_id is null or count > 1").isEmpty():
         return docs.withColumn("row", F.col("doc_id"))
-    return starts_in_order(store, docs.withColumn("_one", F.lit(1)), "doc_id", "_one", "row").drop("_one")
+    return store.write(starts_in_order(store, docs.withColumn("_one", F.lit(1)), "doc_id", "_one", "row").drop("_one"), "numbered")
 
 
 def _pieces(texts: DataFrame, length: int) -> DataFrame:

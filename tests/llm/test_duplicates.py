@@ -11,7 +11,7 @@ from ledgerframe.llm.collection_bwt import suffix_order
 from ledgerframe.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
 from ledgerframe.llm.jaccard import drop_similar, link_similar
 from ledgerframe.llm.repeats import drop_repeats, remove_repeats
-from ledgerframe.llm.tables import settings
+from ledgerframe.llm.tables import new_store, settings
 from tests.llm.rows import ODD, documents
 
 
@@ -137,3 +137,10 @@ def test_repeated_passages_of_repeated_and_missing_ids(spark, tmp_path):
     rows = spark.createDataFrame([(None, text), (7, text), (7, text), (8, "new " + text)], "doc_id long, text string")
     kept = sorted(len(r["kept"]) for r in remove_repeats(spark, rows).collect())
     assert kept[:2] == [0, 0] and kept[2] < 100 and kept[3] == len(brute_cut([text])[0][1])
+
+
+def test_numbers_of_rows_with_equal_ids_are_written_once(spark):
+    rows = spark.createDataFrame([(None, "a"), (None, "b"), (7, "c"), (7, "d")], "doc_id long, text string")
+    numbered = repeats._numbered(new_store(spark, "numbers"), rows)
+    assert sorted(r["row"] for r in numbered.collect()) == [0, 1, 2, 3]
+    assert all("/numbered/" in path for path in numbered.inputFiles())
