@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.expr import UUID_PATTERN, completed_years, exact_div
 from ledgerframe.operators import constraints as C
 from ledgerframe.operators.keys import assign_keys
+from ledgerframe.operators.medians import exact_medians
 from ledgerframe.operators.tables import snapshot
+from ledgerframe.operators.windows import sessions
 from ledgerframe.plans import calls as K
 from ledgerframe.session import configure, run_folder
 from ledgerframe.sources.raw import read_raw
@@ -22,6 +24,9 @@ AGE_BANDS = [("0-20", 1, 20), ("20-30", 21, 30), ("30-40", 31, 40), ("40-100", 4
 PAID = 2
 CREATED = 1
 LOG_BUCKETS = 3
+SESSION_GAP = "30 MINUTES"
+VISIT_STAGES = ["cart", "order", "payment"]
+MINUTE = 60_000_000  # microseconds
 LOG_RANGE = ("2023-05-01 00:00:00", "2023-05-02 23:59:59")
 
 
@@ -203,6 +208,62 @@ def preference_report(items: DataFrame, bands: DataFrame) -> DataFrame:
             .orderBy("day", "group"))
 
 
+def reconcile_payments(orders: DataFrame, payments: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Every order id found in orders, payments or paid statuses, with what was billed and paid.
+
+    The three tables are stacked and added up once by order, so an id found in only one
+    of them costs no outer join. Copies of an order don't matter, equal payments all
+    count, and copies of a status row count once. `balance` is what is left to pay."""
+    known = orders.select("order_id", F.lit(True).alias("known_order"), "final_cost")
+    paid = payments.select("order_id", F.lit(1).alias("payments"), F.col("payment_sum").alias("paid"))
+    marked = distinct_statuses(statuses.where(F.col("status_id") == PAID)).select("order_id", F.lit(1).alias("paid_statuses"))
+    rows = known.unionByName(paid, allowMissingColumns=True).unionByName(marked, allowMissingColumns=True)
+    return (rows.groupBy("order_id").agg(
+        F.coalesce(F.bool_or("known_order"), F.lit(False)).alias("known_order"), F.max("final_cost").alias("final_cost"),
+        F.count("payments").alias("payments"), F.coalesce(F.sum("paid"), F.lit(0).cast("decimal(24,2)")).alias("paid"),
+        F.count("paid_statuses").alias("paid_statuses"))
+        .withColumn("balance", (F.col("final_cost") - F.col("paid")).cast("decimal(24,2)")))
+
+
+def stage_times(orders: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Minutes from the creation of an order to each later status, per city and status.
+
+    An order reaches a status when it first has it; times are exact to the microsecond."""
+    reached = (statuses.where(F.col("status_dt").isNotNull()).groupBy("order_id", "status_id")
+               .agg(F.unix_micros(F.min("status_dt").cast("timestamp")).alias("at")))
+    created = F.max(F.when(F.col("status_id") == CREATED, F.col("at"))).over(Window.partitionBy("order_id"))
+    times = (reached.withColumn("took", F.col("at") - created).where((F.col("status_id") != CREATED) & F.col("took").isNotNull())
+             .join(distinct_orders(orders, ["city_id"]), "order_id").select("city_id", "status_id", "took"))
+    by = ["city_id", "status_id"]
+    medians = exact_medians(times, by, "took", MINUTE)
+    totals = times.groupBy(*by).agg(F.avg("took").alias("mean"), F.max("took").alias("max"))
+    return totals.join(medians, by).select(
+        *by, F.col("n").alias("orders"), *[(F.col(name) / MINUTE).alias(f"{name}_minutes") for name in ("mean", "median", "max")])
+
+
+def dish_pairs(orders: DataFrame, dishes: DataFrame) -> DataFrame:
+    """Dishes ordered together, and `lift`: how much more often than if chosen independently.
+
+    Each order gives its own pairs, which are added up before they are shuffled; lines never
+    meet in a join. A dish paired with itself counts the orders that hold it."""
+    named = dishes.select(F.col("object_id").alias("item"), "name")
+    lines = orders.select("order_id", F.explode("lines.item").alias("item"))
+    baskets = (lines.join(named, "item", "left_semi").groupBy("order_id")
+               .agg(F.sort_array(F.collect_set("item")).alias("items")))
+    later = F.transform("items", lambda a, k: F.transform(
+        F.slice("items", k + 1, F.size("items")), lambda b: F.struct(a.alias("item_a"), b.alias("item_b"))))
+    total = F.array(F.struct(F.lit(None).cast("bigint").alias("item_a"), F.lit(None).cast("bigint").alias("item_b")))
+    counts = (baskets.select(F.explode(F.concat(F.flatten(later), total)).alias("pair")).select("pair.*")
+              .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("together")).checkpoint())
+    single = counts.where("item_a = item_b").withColumnRenamed("together", "n").join(named.withColumnRenamed("item", "item_a"), "item_a")
+    n = counts.where("item_a is null").agg(F.max("together")).scalar()
+    for side in "ab":
+        counts = counts.join(single.select(F.col("item_a").alias(f"item_{side}"), F.col("name").alias(f"name_{side}"),
+                                           F.col("n").alias(f"n_{side}")), f"item_{side}")
+    lift = F.col("together") * n / (F.col("n_a").cast("double") * F.col("n_b"))
+    return counts.where("item_a < item_b").select("item_a", "item_b", "name_a", "name_b", "together", lift.alias("lift"))
+
+
 # Event log --------------------------------------------------------------------------------------
 
 def distinct_logs(logs: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -256,6 +317,17 @@ def daily_visitors(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct(F.lower("visitor_uuid"), rsd).alias("visitors"))
 
 
+def visitor_sessions(logs: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
+    """Visits: a visitor's events with no longer pause than `gap`, and how far each visit got."""
+    timed = distinct_logs(logs.where(F.col("datetime").isNotNull()), ["visitor_uuid", "user_id", "event", "datetime"])
+    events = timed.select(F.lower("visitor_uuid").alias("visitor_uuid"), F.lower("user_id").alias("user_id"), "datetime",
+                          *[(F.col("event") == stage).alias(f"reached_{stage}") for stage in VISIT_STAGES])
+    return sessions(events, "visitor_uuid", "datetime", gap).groupBy("visitor_uuid", "session_no").agg(
+        F.min("datetime").alias("started"), F.max("datetime").alias("ended"), F.count(F.lit(1)).alias("events"),
+        F.count_distinct("user_id").alias("users"),
+        *[F.coalesce(F.bool_or(f"reached_{stage}"), F.lit(False)).alias(f"reached_{stage}") for stage in VISIT_STAGES])
+
+
 def slowest_statements(calls: DataFrame, n: int = 5) -> DataFrame:
     """The n routines with the highest mean run time (ties by name), with rounded
     mean, total, min and max, the number of calls and the rows affected."""
@@ -384,6 +456,24 @@ def preference_report_job(spark, folder):
     return snapshot(report, store, "preference_report")
 
 
+def payment_reconciliation_job(spark, folder):
+    """Orders against the logged payments and the paid statuses from before them."""
+    orders, statuses, calls = _read(spark, folder, "food_orders", "order_statuses", "routine_calls")
+    return reconcile_payments(orders, K.payment_args(calls), statuses)
+
+
+def order_stage_times_job(spark, folder):
+    return stage_times(*_read(spark, folder, "food_orders", "order_statuses"))
+
+
+def dish_pairs_job(spark, folder):
+    return dish_pairs(*_read(spark, folder, "food_orders", "dishes"))
+
+
+def visitor_sessions_job(spark, folder):
+    return visitor_sessions(_read(spark, folder, "user_logs")[0])
+
+
 def logs_rebucket_job(spark, folder):
     """Quarantine malformed visitor ids; write the log in 3 buckets by user_id."""
     (logs,) = _read(spark, folder, "user_logs")

@@ -153,3 +153,48 @@ new AS (SELECT (SELECT max(order_id) FROM old) + row_number() OVER (ORDER BY cal
         FROM calls WHERE routine = 'add_order' AND status = 'ok')
 SELECT * FROM old UNION ALL SELECT * FROM new
 """
+
+PAYMENT_RECONCILIATION = _PAYMENTS + """,
+o AS (SELECT order_id, final_cost FROM (SELECT DISTINCT * FROM food_orders)),
+p AS (SELECT order_id, count(*) AS payments, sum(payment_sum) AS paid FROM pay GROUP BY 1),
+s AS (SELECT order_id, count(*) AS n FROM (SELECT DISTINCT * FROM order_statuses WHERE status_id = 2) GROUP BY 1),
+ids AS (SELECT order_id FROM o UNION SELECT order_id FROM p UNION SELECT order_id FROM s)
+SELECT i.order_id, o.order_id IS NOT NULL AS known_order, o.final_cost, coalesce(p.payments, 0) AS payments,
+       CAST(coalesce(p.paid, 0) AS DECIMAL(24,2)) AS paid, coalesce(s.n, 0) AS paid_statuses,
+       CAST(o.final_cost - coalesce(p.paid, 0) AS DECIMAL(24,2)) AS balance
+FROM ids i LEFT JOIN o USING (order_id) LEFT JOIN p USING (order_id) LEFT JOIN s USING (order_id)
+"""
+
+ORDER_STAGE_TIMES = """
+WITH r AS (SELECT order_id, status_id, min(status_dt) AS at FROM order_statuses WHERE status_dt IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT o.city_id, r.status_id, date_diff('microsecond', c.at, r.at) / 60e6 AS took
+      FROM r JOIN r c ON c.order_id = r.order_id AND c.status_id = 1 AND r.status_id <> 1
+      JOIN (SELECT DISTINCT order_id, city_id FROM food_orders) o ON o.order_id = r.order_id)
+SELECT city_id, status_id, count(*) AS orders, avg(took) AS mean_minutes, median(took) AS median_minutes, max(took) AS max_minutes
+FROM t GROUP BY 1, 2
+"""
+
+DISH_PAIRS = """
+WITH l AS (SELECT DISTINCT o.order_id, u.l.item AS item FROM food_orders o, UNNEST(o.lines) AS u(l)
+           JOIN dishes d ON d.object_id = u.l.item),
+c AS (SELECT item, count(*) AS n FROM l GROUP BY 1),
+p AS (SELECT a.item AS item_a, b.item AS item_b, count(*) AS together
+      FROM l a JOIN l b ON a.order_id = b.order_id AND a.item < b.item GROUP BY 1, 2)
+SELECT p.item_a, p.item_b, da.name AS name_a, db.name AS name_b, p.together,
+       p.together * (SELECT count(DISTINCT order_id) FROM l) / (CAST(ca.n AS DOUBLE) * cb.n) AS lift
+FROM p JOIN c ca ON ca.item = p.item_a JOIN c cb ON cb.item = p.item_b
+JOIN dishes da ON da.object_id = p.item_a JOIN dishes db ON db.object_id = p.item_b
+"""
+
+VISITOR_SESSIONS = """
+WITH l AS (SELECT lower(visitor_uuid) AS visitor_uuid, lower(user_id) AS user_id, event, datetime
+           FROM (SELECT DISTINCT * FROM user_logs) WHERE datetime IS NOT NULL),
+c AS (SELECT *, datetime - lag(datetime) OVER w > INTERVAL 30 MINUTE AS cut FROM l
+      WINDOW w AS (PARTITION BY visitor_uuid ORDER BY datetime)),
+s AS (SELECT *, 1 + sum(CAST(coalesce(cut, false) AS BIGINT)) OVER (
+        PARTITION BY visitor_uuid ORDER BY datetime ROWS UNBOUNDED PRECEDING) AS session_no FROM c)
+SELECT visitor_uuid, CAST(session_no AS BIGINT) AS session_no, min(datetime) AS started, max(datetime) AS ended,
+       count(*) AS events, count(DISTINCT user_id) AS users, bool_or(event = 'cart') AS reached_cart,
+       bool_or(event = 'order') AS reached_order, bool_or(event = 'payment') AS reached_payment
+FROM s GROUP BY 1, 2
+"""

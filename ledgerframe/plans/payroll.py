@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ledgerframe.functions.expr import UUID_PATTERN, exact_div, trunc_div
 from ledgerframe.operators.keys import assign_keys
 from ledgerframe.operators import constraints as C
+from ledgerframe.operators.windows import as_of
 from ledgerframe.plans import calls as K
 from ledgerframe.session import configure, run_folder
 from ledgerframe.sources.raw import read_raw
@@ -266,6 +267,32 @@ def month_salary(logs: DataFrame, employees: DataFrame, begin: str = "2023-11-01
                     salary.cast("decimal(9,2)").alias("salary")))
 
 
+def rate_versions(employees: DataFrame, steps: DataFrame, opened: str = HISTORY_START) -> DataFrame:
+    """The rate that each employee has from a day on: employee_id (lower case), work_date, rate.
+
+    `steps` are applied changes with the time of their call. Of several on one day the last one
+    counts, by call and position; a change beats the opening rate."""
+    seed = employees.select(F.lower("id").alias("employee_id"), F.lit(opened).cast("date").alias("work_date"),
+                            F.lit(None).cast("bigint").alias("call_id"), F.lit(None).cast("int").alias("position"), "rate")
+    changes = steps.select(F.lower("employee_id").alias("employee_id"), F.to_date("called_at").alias("work_date"),
+                           "call_id", "position", "rate")
+    return (seed.unionByName(changes).where(F.col("rate").isNotNull()).groupBy("employee_id", "work_date")
+            .agg(F.max_by("rate", F.struct("call_id", "position")).alias("rate")))
+
+
+def labour_cost(logs: DataFrame, versions: DataFrame) -> DataFrame:
+    """Hours and their cost per project and month, each day's hours at the rate then in force.
+
+    Hours without a rate, such as those of unknown employees, are `unpriced_hours` and cost
+    nothing. Work is added up by person, project and day before it meets the rates."""
+    days = (logs.groupBy(F.lower("employee_id").alias("employee_id"), F.lower("project_id").alias("project_id"), "work_date")
+            .agg(F.coalesce(F.sum("work_hours"), F.lit(0)).alias("hours")))
+    priced = as_of(days, versions, ["employee_id"], "work_date", "rate", lambda day: F.trunc(day, "month"))
+    return priced.groupBy("project_id", F.trunc("work_date", "month").alias("month")).agg(
+        F.sum("hours").alias("hours"), F.sum(F.col("hours") * F.coalesce("rate", F.lit(0))).alias("cost"),
+        F.sum(F.when(F.col("rate").isNull(), F.col("hours")).otherwise(0)).alias("unpriced_hours"))
+
+
 # Replay of the whole call log ----------------------------------------------------------------
 
 def replay(employees: DataFrame, projects: DataFrame, logs: DataFrame, calls: DataFrame,
@@ -460,6 +487,14 @@ def month_salary_job(spark, folder):
     return month_salary(logs, employees)
 
 
+def project_labour_cost_job(spark, folder):
+    """Monthly labour cost per project, of the work logs and the logged work that passes."""
+    employees, calls, logs = _read(spark, folder, "employees", "routine_calls", "work_logs")
+    steps = state_steps(_rate_batch(spark, folder)[1]).join(calls.select("call_id", "called_at"), "call_id")
+    work = logs.unionByName(_intake(spark, folder)[0].drop("call_id"))
+    return labour_cost(work, rate_versions(employees, steps))
+
+
 def payroll_replay_job(spark, folder):
     """Replay every payroll call; write all final tables; return final employees."""
     employees, projects, logs, calls = _read(spark, folder, "employees", "projects", "work_logs", "routine_calls")

@@ -113,3 +113,25 @@ last AS (SELECT employee_id, arg_max_null(rate, rn) AS rate, true AS hit FROM f
 SELECT e.id, e.name, CAST(CASE WHEN l.hit THEN l.rate ELSE e.rate END AS INTEGER) AS rate
 FROM employees e LEFT JOIN last l ON l.employee_id = e.id
 """
+
+PROJECT_LABOUR_COST = _RATE_FOLD + "," + _LOG_ENTRIES.split(q.CALLS_CTE + ",", 1)[1] + """,
+history AS (
+  SELECT lower(id) AS employee_id, rate, DATE '2020-12-26' AS since, 0 AS call_id, 0 AS position
+  FROM employees WHERE rate IS NOT NULL
+  UNION ALL
+  SELECT lower(f.employee_id), f.rate, CAST(c.called_at AS DATE), f.call_id, f.position
+  FROM f JOIN routine_calls c USING (call_id) WHERE f.rate IS NOT NULL),
+work AS (
+  SELECT lower(employee_id) AS employee_id, lower(project_id) AS project_id, work_date, coalesce(work_hours, 0) AS hours
+  FROM work_logs
+  UNION ALL
+  SELECT employee_id, project_id, work_date, coalesce(worked_hours, 0) FROM judged WHERE message IS NULL),
+priced AS (
+  SELECT w.*, (SELECT max((h.since, h.call_id, h.position, h.rate)) FROM history h
+               WHERE h.employee_id = w.employee_id AND h.since <= w.work_date) AS h
+  FROM work w)
+SELECT project_id, CAST(date_trunc('month', work_date) AS DATE) AS month, CAST(sum(hours) AS BIGINT) AS hours,
+       CAST(sum(hours * coalesce(h[4], 0)) AS BIGINT) AS cost,
+       CAST(sum(CASE WHEN h IS NULL THEN hours ELSE 0 END) AS BIGINT) AS unpriced_hours
+FROM priced GROUP BY 1, 2
+"""

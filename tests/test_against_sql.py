@@ -50,6 +50,11 @@ JOBS = {
     "payment_recording": delivery.payment_recording_job,
     "unpaid_after_payments": delivery.unpaid_after_payments_job,
     "orders_append": delivery.orders_append_job,
+    "project_labour_cost": payroll.project_labour_cost_job,
+    "payment_reconciliation": delivery.payment_reconciliation_job,
+    "order_stage_times": delivery.order_stage_times_job,
+    "dish_pairs": delivery.dish_pairs_job,
+    "visitor_sessions": delivery.visitor_sessions_job,
 }
 
 
