@@ -73,6 +73,16 @@ def strict_json(text: str | Column) -> Column:
     return F.when(F.size(listed) == 1, F.variant_get(boxed, "$.v", "variant"))
 
 
+def is_integer_type(variant_type: Column) -> Column:
+    """Whether `schema_of_variant` named a JSON integer."""
+    return variant_type.isin("BIGINT", "INT", "SMALLINT", "TINYINT")
+
+
+def is_number_type(variant_type: Column) -> Column:
+    """Whether `schema_of_variant` named a JSON number."""
+    return is_integer_type(variant_type) | variant_type.startswith("DECIMAL") | variant_type.isin("DOUBLE", "FLOAT")
+
+
 def derived_uuid(*cols: str | Column) -> Column:
     """A lower-case UUID text that depends only on the given values.
 

@@ -44,3 +44,16 @@ def assign_keys(df: DataFrame, order_by: list[str], name: str = "id",
     keyed = placed.join(F.broadcast(offsets), "_kpart")
     return (keyed.withColumn(name, (F.col("_koff") + F.col("_kpos") + 1 + shift).cast("bigint"))
             .drop("_kid", "_kpart", "_kpos", "_koff"))
+
+
+def rank_in_groups(df: DataFrame, by: list[str], order_by: list[str], name: str) -> DataFrame:
+    """Number the rows of each group 1, 2, 3, ... in the order of `order_by`.
+
+    A window over `by` would sort a very large group in one task. Here all rows are
+    numbered at once, across tasks, and the number before the group's first row is taken
+    off. `by` and `order_by` together must be a unique key; rows with a NULL in `by` are
+    left out.
+    """
+    numbered = assign_keys(df.dropna(subset=by), [*by, *order_by], name="_number")
+    first = numbered.groupBy(*by).agg(F.min("_number").alias("_first"))
+    return numbered.join(first, by).withColumn(name, F.col("_number") - F.col("_first") + 1).drop("_number", "_first")

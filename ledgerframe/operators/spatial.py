@@ -2,6 +2,7 @@
 
 * closest_pair: the nearest pair of points with different labels inside each
   group, found with a bound from sorted neighbours and a cube-grid equi-join.
+* points_in_areas: exact point-in-polygon test, as an equijoin on strips of latitude.
 * grid_cells / in_cells: point-in-rectangle containment as an equi-join on the
   grid cell, followed by an exact strict-inequality test.
 """
@@ -11,7 +12,7 @@ from __future__ import annotations
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.geo import ecef, geodesic_distance
@@ -133,3 +134,44 @@ def in_cells(points: DataFrame, cells: DataFrame, lon0: str, lat0: str, width: s
     return inside.drop("_plon", "_plat", "i", "j", "min_lon", "max_lon", "min_lat", "max_lat")
 
 
+MICRO = 1_000_000  # coordinates are compared in millionths of a degree
+STRIP = 1_000  # height of the strips that edges and points meet in, in the same unit
+
+
+def _micro(degrees: Column) -> Column:
+    """Millionths of a degree as an integer; NULL when null, not finite or beyond 1000 degrees."""
+    return F.when(F.abs(degrees) <= 1000, F.round(F.round(degrees, 6) * MICRO)).cast("bigint")
+
+
+def area_edges(areas: DataFrame, key: str) -> DataFrame:
+    """The lines of all rings: key, x1, y1, x2, y2. Rings are closed. An area with an unusable
+    value anywhere has none. `area` is a list of rings of (lon, lat)."""
+    rings = F.transform("area", lambda ring: F.transform(ring, lambda p: F.struct(_micro(p["lon"]).alias("x"), _micro(p["lat"]).alias("y"))))
+    broken = F.exists("_rings", lambda ring: ring.isNull() | F.exists(ring, lambda p: p["x"].isNull() | p["y"].isNull()))
+    usable = areas.withColumn("_rings", rings).where(~F.coalesce(broken, F.lit(True)))
+    ring = usable.select(key, F.explode("_rings").alias("_a"))
+    ahead = F.concat(F.slice("_a", F.lit(2), F.size("_a")), F.slice("_a", 1, 1))
+    return ring.select(key, F.explode(F.arrays_zip(F.col("_a").alias("a"), ahead.alias("b"))).alias("e")).select(
+        key, F.col("e.a.x").alias("x1"), F.col("e.a.y").alias("y1"), F.col("e.b.x").alias("x2"), F.col("e.b.y").alias("y2"))
+
+
+def points_in_areas(points: DataFrame, areas: DataFrame, key: str, lon: str = "lon", lat: str = "lat") -> DataFrame:
+    """`points` with the `key` of every area that holds them: one row per point and area.
+
+    A point is inside when it lies on no line of the area and a ray from it to the east
+    crosses the lines an odd number of times, so inner rings are holes. The test is exact,
+    in integers. Lines are cut up by strips of latitude, and each distinct point meets only
+    the lines of its own strip: an equijoin that grows with the points, not with all pairs.
+    """
+    x, y, x1, y1, x2, y2 = (F.col(c) for c in ("_x", "_y", "x1", "y1", "x2", "y2"))
+    placed = points.withColumn("_x", _micro(F.col(lon))).withColumn("_y", _micro(F.col(lat)))
+    distinct = placed.select("_x", "_y").where("_x is not null and _y is not null").distinct().withColumn("_strip", F.floor(y / STRIP))
+    low, high = F.least(y1, y2), F.greatest(y1, y2)
+    edges = area_edges(areas, key).withColumn("_strip", F.explode(F.sequence(F.floor(low / STRIP), F.floor(high / STRIP))))
+    side = (x2 - x1) * (y - y1) - (x - x1) * (y2 - y1)
+    on_line = (side == 0) & x.between(F.least(x1, x2), F.greatest(x1, x2))
+    crossed = ((y1 > y) != (y2 > y)) & F.when(y2 > y1, side > 0).otherwise(side < 0)
+    inside = (distinct.join(edges, "_strip").where(y.between(low, high)).groupBy("_x", "_y", key)
+              .agg(F.count_if(crossed).alias("_crossed"), F.bool_or(on_line).alias("_on_line"))
+              .where("_crossed % 2 = 1 and not _on_line").select("_x", "_y", key))
+    return placed.join(inside, ["_x", "_y"]).drop("_x", "_y")

@@ -9,16 +9,15 @@ category -> item -> price maps.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerframe.functions.expr import derived_uuid, exact_div, mean_rounded, strict_json
+from ledgerframe.functions.expr import derived_uuid, exact_div, is_number_type, mean_rounded, strict_json
 from ledgerframe.operators import constraints as C
 from ledgerframe.operators.spatial import closest_pair as _closest_pair
-from ledgerframe.operators.spatial import grid_cells, in_cells
+from ledgerframe.operators.spatial import grid_cells, in_cells, points_in_areas
 from ledgerframe.operators.tables import cascade, delete_keys
 from ledgerframe.operators.windows import blocked_lead
 from ledgerframe.session import configure, run_folder
@@ -56,18 +55,18 @@ def accepted_reports(reports: DataFrame) -> DataFrame:
 
 def parse_menus(menus: DataFrame) -> DataFrame:
     """Menu rows with their parsed menu, or NULL and a `reason` for rejecting the text:
-    `invalid_json` when it is not one JSON object of objects, `price` when a price is not
-    a number or too large. A JSON null is an unknown price."""
+    `invalid_json` when it is not one JSON object of objects, `price` when a price is not a
+    JSON number (a text or `true` is none) or too large. A JSON null is an unknown price."""
     read = menus.withColumn("_v", strict_json("menu")).select(
         "*", F.try_variant_get("_v", "$", MENU_TYPE).alias("_typed"),
         F.try_variant_get("_v", "$", "map<string,map<string,variant>>").alias("_raw"))
-
-    def unknown(menu: str, is_null: Callable[[Column], Column]) -> Column:
-        return F.aggregate(F.map_values(menu), F.lit(0), lambda n, items: n + F.size(F.filter(F.map_values(items), is_null)))
-
+    prices = F.flatten(F.transform(F.map_values("_typed"), F.map_values))
+    values = F.flatten(F.transform(F.map_values("_raw"), F.map_values))
+    known = F.filter(values, lambda x: x.isNotNull() & ~F.is_variant_null(x))
+    strange = F.exists(known, lambda x: ~is_number_type(F.schema_of_variant(x)))
+    lost = F.size(F.filter(prices, lambda x: x.isNotNull())) < F.size(known)
     shaped = F.col("_typed").isNotNull() & ~F.exists(F.map_values("_typed"), lambda c: c.isNull())
-    lost = unknown("_typed", lambda x: x.isNull()) > unknown("_raw", lambda x: x.isNull() | F.is_variant_null(x))
-    reason = F.when(~F.coalesce(shaped, F.lit(False)), "invalid_json").when(lost, "price")
+    reason = F.when(~F.coalesce(shaped, F.lit(False)), "invalid_json").when(strange | lost, "price")
     return (read.withColumn("reason", reason)
             .select("cafe_name", "menu", F.when(F.col("reason").isNull(), F.col("_typed")).alias("parsed"), "reason"))
 
@@ -84,10 +83,15 @@ def _canonical(menu: Column) -> Column:
 
 
 def distinct_menus(menus: DataFrame) -> DataFrame:
-    """(cafe_name, menu): distinct valid parsed menus per name, key order ignored."""
-    parsed = parse_menus(menus).where(F.col("parsed").isNotNull())
-    return (parsed.withColumn("_canon", _canonical(F.col("parsed")))
-            .dropDuplicates(["cafe_name", "_canon"]).select("cafe_name", F.col("parsed").alias("menu")))
+    """(cafe_name, menu, menu_key, menu_no): distinct valid parsed menus per name, key order ignored.
+
+    `menu_key` depends only on the parsed menu. `menu_no` numbers the menus of a name from 1,
+    in the order of the smallest text that gives each."""
+    parsed = parse_menus(menus).where(F.col("parsed").isNotNull()).withColumn(
+        "menu_key", F.md5(F.to_json(_canonical(F.col("parsed")))))
+    one = parsed.groupBy("cafe_name", "menu_key").agg(F.min("menu").alias("_text"), F.first("parsed").alias("parsed"))
+    number = F.row_number().over(Window.partitionBy("cafe_name").orderBy("_text"))
+    return one.select("cafe_name", F.col("parsed").alias("menu"), "menu_key", number.alias("menu_no"))
 
 
 def build_managers(accepted: DataFrame) -> DataFrame:
@@ -98,24 +102,24 @@ def build_managers(accepted: DataFrame) -> DataFrame:
 def build_venues(accepted: DataFrame, menus: DataFrame) -> DataFrame:
     """One venue per distinct (name, lon, lat, type) and distinct menu of that name.
 
-    A name without a valid menu gives no venue; a name with two menus gives two
-    venue rows with the same id, which depends only on the four values."""
+    A name without a valid menu gives no venue; a name with two menus gives two venues.
+    The id depends only on these five values."""
     places = accepted.select(F.col("cafe_name").alias("name"), F.col("longitude").alias("lon"),
                              F.col("latitude").alias("lat"), "type").distinct()
     with_menu = places.join(distinct_menus(menus).withColumnRenamed("cafe_name", "name"), "name")
-    return with_menu.select(derived_uuid("name", "lon", "lat", "type").alias("restaurant_uuid"),
-                            "name", "lon", "lat", "type", "menu")
+    return with_menu.select(venue_uuid("name", "lon", "lat").alias("restaurant_uuid"),
+                            "name", "lon", "lat", "type", "menu", "menu_no")
 
 
-def _venue_keys(venues: DataFrame) -> DataFrame:
-    return venues.select("restaurant_uuid", "name", "lon", "lat", "type")
+def venue_uuid(name: str, lon: str, lat: str) -> Column:
+    return derived_uuid(name, lon, lat, "type", "menu_key")
 
 
 def match_reports(accepted: DataFrame, venues: DataFrame) -> DataFrame:
     """Accepted rows joined to their venues on name, location and type."""
-    return accepted.join(
-        _venue_keys(venues).withColumnRenamed("name", "cafe_name").withColumnRenamed("lon", "longitude")
-        .withColumnRenamed("lat", "latitude"), ["cafe_name", "longitude", "latitude", "type"])
+    keys = venues.select("restaurant_uuid", F.col("name").alias("cafe_name"), F.col("lon").alias("longitude"),
+                         F.col("lat").alias("latitude"), "type", "menu_no")
+    return accepted.join(keys, ["cafe_name", "longitude", "latitude", "type"])
 
 
 def build_checks(matched: DataFrame) -> DataFrame:
@@ -123,22 +127,49 @@ def build_checks(matched: DataFrame) -> DataFrame:
                           F.col("report_date").alias("date"), "avg_check")
 
 
-def manager_tenure(matched: DataFrame) -> DataFrame:
-    """First and last dates of each manager at each venue.
+# Fixes the order of a manager's reports, also where several fall on one day.
+REPORT_ORDER = ["report_date", "cafe_name", "latitude", "longitude", "type", "menu_no", "manager"]
+
+
+def venue_tenure(matched: DataFrame) -> DataFrame:
+    """First and last dates of each manager at each venue, with what identifies both.
 
-    A manager's rows are ordered by date (then venue name and place); a row's next
-    date is the date of the manager's following row anywhere. A stint therefore ends
-    when the manager reports elsewhere, and repeated stints at a venue merge. The
-    ordering is cut into weeks so that one manager's reports are not sorted in a
-    single task.
+    A manager's rows are put in REPORT_ORDER; a row's next date is the date of the
+    manager's following row anywhere. A stint therefore ends when the manager reports
+    elsewhere, and repeated stints at a venue merge. The ordering is cut into weeks so
+    that one manager's reports are not sorted in a single task.
     """
     week = F.floor(F.datediff("report_date", F.lit("1970-01-05").cast("date")) / 7)
-    nexts = blocked_lead(matched, ["manager_phone"], ["report_date", "cafe_name", "latitude", "longitude"],
-                         "report_date", week, "next_date")
-    return (nexts.groupBy("restaurant_uuid", "manager", "manager_phone")
+    nexts = blocked_lead(matched, ["manager_phone"], REPORT_ORDER, "report_date", week, "next_date")
+    return (nexts.groupBy("restaurant_uuid", "cafe_name", F.col("longitude").alias("lon"), F.col("latitude").alias("lat"), "type",
+                          "menu_no", "manager", "manager_phone")
             .agg(F.min("report_date").alias("begin_date"), F.max("next_date").alias("end_date"))
-            .select("restaurant_uuid", derived_uuid("manager", "manager_phone").alias("manager_uuid"),
-                    F.col("manager").alias("name"), "manager_phone", "begin_date", "end_date"))
+            .select("restaurant_uuid", derived_uuid("manager", "manager_phone").alias("manager_uuid"), "cafe_name", "lon", "lat",
+                    "type", "menu_no", "manager", "manager_phone", "begin_date", "end_date"))
+
+
+def manager_tenure(matched: DataFrame) -> DataFrame:
+    """The tenure table: venue, manager and the dates of `venue_tenure`."""
+    return venue_tenure(matched).select("restaurant_uuid", "manager_uuid", F.col("manager").alias("name"), "manager_phone",
+                                        "begin_date", "end_date")
+
+
+def manager_gaps(tenure: DataFrame, last_day: Column) -> DataFrame:
+    """Periods in which a venue had no manager or several, from its first day to `last_day`.
+
+    A tenure covers the days from its begin to the day before its end, or all later days.
+    Begins and ends are added up by venue and day; the running sum is the number of managers
+    until the next day on which it changes. Only such days are kept, never one row per day."""
+    venue = ["cafe_name", "lon", "lat", "type", "menu_no"]
+    begins = tenure.select(*venue, F.col("begin_date").alias("from_date"), F.lit(1).alias("change"))
+    ends = tenure.where(F.col("end_date").isNotNull()).select(*venue, F.col("end_date").alias("from_date"), F.lit(-1).alias("change"))
+    order = Window.partitionBy(*venue).orderBy("from_date")
+    days = (begins.unionByName(ends).groupBy(*venue, "from_date").agg(F.sum("change").alias("change"))
+            .withColumn("managers", F.sum("change").over(order)).withColumn("_first", F.lag("from_date").over(order).isNull())
+            .where((F.col("change") != 0) | F.col("_first")))
+    until = F.coalesce(F.date_sub(F.lead("from_date").over(order), 1), last_day)
+    return (days.withColumn("to_date", until).where(F.col("managers") != 1)
+            .select(*venue, "from_date", "to_date", "managers"))
 
 
 @dataclass
@@ -247,8 +278,7 @@ def menu_items(venues: DataFrame) -> DataFrame:
 def venue_price_index(venues: DataFrame) -> DataFrame:
     """Menu prices per venue type and category: how many venues offer the category,
     how many items they list, and the mean (exact, rounded half away from zero to
-    cents), lowest and highest item price. A venue listed with two menus counts
-    once among the venues and with the items of both menus."""
+    cents), lowest and highest item price."""
     items = menu_items(venues)
     return (items.groupBy("type", "category")
             .agg(F.count_distinct("restaurant_uuid").alias("venues"), F.count(F.lit(1)).alias("items"),
@@ -277,6 +307,17 @@ def district_extremes(venues: DataFrame, grid: dict = DISTRICT_GRID) -> DataFram
             .select("name", "count").orderBy(F.desc("count"), F.asc("name")))
 
 
+def district_checks(venues: DataFrame, checks: DataFrame, districts: DataFrame) -> DataFrame:
+    """Per district, the venues strictly inside its borders, their checks and the mean check.
+
+    Every district has a row. Borders may have holes and detached parts."""
+    inside = points_in_areas(venues.select("restaurant_uuid", "lon", "lat"), districts.select("district_id", "area"), "district_id")
+    found = (inside.select("restaurant_uuid", "district_id").join(checks.select("restaurant_uuid", "avg_check"), "restaurant_uuid", "left")
+             .groupBy("district_id").agg(F.count_distinct("restaurant_uuid").alias("venues"), F.count("avg_check").alias("checks"),
+                                         mean_rounded("avg_check").alias("avg_check")))
+    return districts.select("district_id", "name").join(found, "district_id", "left").fillna(0, ["venues", "checks"])
+
+
 def check_quantiles(checks: DataFrame, venues: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of daily checks per type and year
     (rank error at most rows / accuracy)."""
@@ -340,6 +381,24 @@ def manager_tenure_job(spark, folder):
     return cafes(spark, folder).tenure
 
 
+def manager_tenure_ties_job(spark, folder):
+    """Tenure with everything that identifies the venue and the manager."""
+    reports, menus = _inputs(spark, folder)
+    accepted = accepted_reports(reports)
+    return venue_tenure(match_reports(accepted, build_venues(accepted, menus)))
+
+
+def manager_gaps_job(spark, folder):
+    """Periods without a manager, or with several, up to the last accepted report."""
+    last_day = accepted_reports(_inputs(spark, folder)[0]).agg(F.max("report_date")).scalar()
+    return manager_gaps(manager_tenure_ties_job(spark, folder), last_day)
+
+
+def district_checks_job(spark, folder):
+    t = cafes(spark, folder)
+    return district_checks(t.venues, t.checks, read_raw(spark, folder, "cafe_districts"))
+
+
 def cafe_constraint_check_job(spark, folder):
     reports, menus = _inputs(spark, folder)
     return cafe_constraint_violations(reports, menus, build_cafes(reports, menus))

@@ -11,9 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerframe.functions.expr import UUID_PATTERN, strict_json
-
-INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
+from ledgerframe.functions.expr import UUID_PATTERN, is_integer_type, is_number_type, strict_json
 
 
 def _type_at(v: Column, path: str) -> Column:
@@ -30,16 +28,8 @@ def _is_text(t: Column) -> Column:
     return t == "STRING"
 
 
-def _is_integer(t: Column) -> Column:
-    return t.isin(*INTEGER_TYPES)
-
-
-def _is_numeric(t: Column) -> Column:
-    return _is_integer(t) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
-
-
 def _opt_integer(t: Column) -> Column:
-    return t.isNull() | (t == "VOID") | _is_integer(t)
+    return t.isNull() | (t == "VOID") | is_integer_type(t)
 
 
 def _uuid_text(v: Column, path: str) -> Column:
@@ -53,7 +43,7 @@ def _shape_ok(routine: Column, v: Column) -> Column:
                 & _is_text(_type_at(v, "$.work_date")) & work_date.rlike(r"^\d{4}-\d{2}-\d{2}$")
                 & F.try_to_date(work_date, "yyyy-MM-dd").isNotNull()
                 & _opt_integer(_type_at(v, "$.worked_hours")))
-    add_payment = _is_object(top) & _is_integer(_type_at(v, "$.order_id")) & _is_numeric(_type_at(v, "$.sum"))
+    add_payment = _is_object(top) & is_integer_type(_type_at(v, "$.order_id")) & is_number_type(_type_at(v, "$.sum"))
     elements = F.try_variant_get(v, "$", "array<variant>")
     rate_batch = top.startswith("ARRAY") & F.forall(elements, lambda e: (
         _is_object(F.schema_of_variant(e))
@@ -62,8 +52,8 @@ def _shape_ok(routine: Column, v: Column) -> Column:
         & _opt_integer(F.schema_of_variant(F.variant_get(e, "$.rate_change", "variant")))))
     close_project = _is_object(top) & _uuid_text(v, "$.project_id")
     add_order = (_is_object(top) & _uuid_text(v, "$.user_id") & _is_text(_type_at(v, "$.device_type"))
-                 & _is_numeric(_type_at(v, "$.total_cost")))
-    indexing = _is_object(top) & _is_integer(_type_at(v, "$.p"))
+                 & is_number_type(_type_at(v, "$.total_cost")))
+    indexing = _is_object(top) & is_integer_type(_type_at(v, "$.p"))
     return (F.when(routine == "log_work", log_work)
             .when(routine == "add_payment", add_payment)
             .when(routine == "update_employees_rate", rate_batch)

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.expr import mean_rounded, money, word
 from ledgerframe.operators import constraints as C
-from ledgerframe.operators.keys import assign_keys
+from ledgerframe.operators.keys import assign_keys, rank_in_groups
 from ledgerframe.operators.tables import apply_defaults, cascade, delete_keys, set_null
 from ledgerframe.session import run_folder
 from ledgerframe.sources.raw import read_raw, read_raw_csv
@@ -51,6 +51,14 @@ def quarantine_raw_sales(raw: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def auto_parts() -> list[Column]:
+    """Brand, model and colour from `auto`, "Brand Model words, colour"."""
+    brand = F.split_part("auto", F.lit(" "), F.lit(1))
+    head = F.split_part("auto", F.lit(","), F.lit(1))
+    return [brand.alias("car_brand"), F.substr(head, F.length(brand) + 1).alias("car_model"),
+            F.split_part("auto", F.lit(","), F.lit(2)).alias("car_color")]
+
+
 def split_sales(raw: DataFrame, pattern: str = PATCH_PATTERN, origin: str = PATCH_ORIGIN) -> DataFrame:
     """Staged rows: one per distinct accepted raw row, with the origin patched and
     the text columns split.
@@ -63,15 +71,11 @@ def split_sales(raw: DataFrame, pattern: str = PATCH_PATTERN, origin: str = PATC
     """
     accepted = raw.select(*RAW_COLUMNS).distinct().where(_reject_reason().isNull())
     patched = patch_origin(accepted, pattern, origin)
-    brand = F.split_part("auto", F.lit(" "), F.lit(1))
-    head = F.split_part("auto", F.lit(","), F.lit(1))
     list_price = F.when(F.col("discount") < 1, F.col("price")).otherwise(
         F.col("price") * 100 / (100 - F.col("discount").cast("double")))
     return patched.select(
         "id",
-        brand.alias("car_brand"),
-        F.substr(head, F.length(brand) + 1).alias("car_model"),
-        F.split_part("auto", F.lit(","), F.lit(2)).alias("car_color"),
+        *auto_parts(),
         "brand_origin",
         money("gasoline_consumption", 3, 1).alias("gasoline_consumption"),
         money(list_price).alias("price"),
@@ -334,6 +338,23 @@ def match_stock(shop: CarShop, stocks: DataFrame) -> DataFrame:
             .orderBy("sale_date", "sale_id", "sku_id").drop("sale_date"))
 
 
+def allocate_stock(staged: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Give every staged sale a stock unit of its own: the k-th sale of a car, colour and list
+    price, by date and id, gets the k-th such unit by sku_id.
+
+    Sales that get none and units left over follow as rows without the other side, so each
+    sale and each unit is in exactly one row. A null price fits nothing. Ranks are part of the
+    join key, so a car that sells in great numbers is spread over many tasks."""
+    fits = ["car_brand", "car_model", "car_color", "price"]
+    sales = staged.select(F.col("id").alias("sale_id"), "sale_date", *fits)
+    units = stocks.select("sku_id", *auto_parts(), "price")
+    ranked = rank_in_groups(sales, fits, ["sale_date", "sale_id"], "_k").join(
+        rank_in_groups(units, fits, ["sku_id"], "_k"), [*fits, "_k"], "full")
+    unfit = F.greatest(*[F.col(c).isNull() for c in fits])
+    rest = sales.where(unfit).unionByName(units.where(unfit), allowMissingColumns=True)
+    return ranked.drop("_k").unionByName(rest).select("sale_id", "sku_id", "sale_date", *fits)
+
+
 SALE_DEFAULTS = {"sale_date": "2024-04-01", "discount": "0", "discounted_price": "0.00"}
 
 
@@ -467,6 +488,11 @@ def car_stock_match_job(spark, folder):
     return match_stock(shop, build_stocks(shop.sales))
 
 
+def stock_allocation_job(spark, folder):
+    """Every staged sale with its unit of the stock list, and what is left of both."""
+    return allocate_stock(car_shop(spark, folder).staged, read_raw(spark, folder, "car_stocks"))
+
+
 def null_consumption_count_job(spark, folder):
     return missing_consumption(_raw(spark, folder))
 

@@ -115,3 +115,17 @@ SELECT * FROM (VALUES
   ('sale_color_fk', (SELECT CAST(count(*) AS BIGINT) FROM sales WHERE color_id NOT IN (SELECT id FROM colors)))
 ) AS t(rule, violations)
 """
+
+STOCK_ALLOCATION = _SHOP + """,
+s AS (SELECT *, row_number() OVER (PARTITION BY car_brand, car_model, car_color, price ORDER BY sale_date, id) AS k
+      FROM staged),
+u AS (SELECT sku_id, split_part(auto, ' ', 1) AS car_brand,
+             substr(split_part(auto, ',', 1), length(split_part(auto, ' ', 1)) + 1) AS car_model,
+             split_part(auto, ',', 2) AS car_color, price FROM car_stocks),
+n AS (SELECT *, row_number() OVER (PARTITION BY car_brand, car_model, car_color, price ORDER BY sku_id) AS k FROM u)
+SELECT s.id AS sale_id, n.sku_id, s.sale_date, coalesce(s.car_brand, n.car_brand) AS car_brand,
+       coalesce(s.car_model, n.car_model) AS car_model, coalesce(s.car_color, n.car_color) AS car_color,
+       coalesce(s.price, n.price) AS price
+FROM s FULL JOIN n ON s.car_brand = n.car_brand AND s.car_model = n.car_model AND s.car_color = n.car_color
+  AND s.price = n.price AND s.k = n.k
+"""

@@ -19,16 +19,19 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 
 
+POINT = T.StructType([T.StructField("lon", _D), T.StructField("lat", _D)])
 LINE = T.StructType([T.StructField("item", _L), T.StructField("count", _I)])
 
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "car_sales_raw": _schema(
         ("id", _L), ("auto", _S), ("gasoline_consumption", _D), ("price", _D), ("date", _DATE),
         ("person", _S), ("phone", _S), ("discount", T.ShortType()), ("brand_origin", _S)),
+    "car_stocks": _schema(("sku_id", _L), ("auto", _S), ("price", T.DecimalType(9, 2))),
     "cafe_reports": _schema(
         ("report_date", _DATE), ("cafe_name", _S), ("type", _S), ("avg_check", T.DecimalType(9, 2)),
         ("manager", _S), ("manager_phone", _S), ("latitude", _D), ("longitude", _D)),
     "cafe_menus": _schema(("cafe_name", _S), ("menu", _S)),
+    "cafe_districts": _schema(("district_id", _L), ("name", _S), ("area", T.ArrayType(T.ArrayType(POINT)))),
     "employees": _schema(("id", _S), ("name", _S), ("rate", _I)),
     "projects": _schema(("id", _S), ("is_active", _B), ("estimated_time", _I)),
     "work_logs": _schema(

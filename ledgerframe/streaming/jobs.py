@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.functions.expr import UUID_PATTERN, derived_uuid
+from ledgerframe.functions.expr import UUID_PATTERN
 from ledgerframe.operators.keys import assign_keys
 from ledgerframe.plans import cafes, delivery, payroll
 from ledgerframe.plans import calls as K
@@ -52,7 +52,7 @@ def cafe_checks_stream(spark: SparkSession, reports_source: tuple[str, str], men
     """
     configure(spark)
     raw = _stream(spark, reports_source, "cafe_reports", max_files).dropDuplicates(cafes.REPORT_COLUMNS)
-    menu_names = cafes.distinct_menus(menus).select("cafe_name")
+    menu_keys = cafes.distinct_menus(menus).select("cafe_name", "menu_key")
     checks = BatchFolders(spark, f"{state}/checks")
     quarantine = BatchFolders(spark, f"{state}/quarantine")
 
@@ -61,8 +61,8 @@ def cafe_checks_stream(spark: SparkSession, reports_source: tuple[str, str], men
         tagged = batch.withColumn("reason", reason)
         quarantine.write(tagged.where(F.col("reason").isNotNull()), batch_id)
         ok = tagged.where(F.col("reason").isNull()).drop("reason")
-        rows = ok.join(menu_names, "cafe_name").select(
-            derived_uuid("cafe_name", "longitude", "latitude", "type").alias("restaurant_uuid"),
+        rows = ok.join(menu_keys, "cafe_name").select(
+            cafes.venue_uuid("cafe_name", "longitude", "latitude").alias("restaurant_uuid"),
             F.col("cafe_name").alias("name"), F.col("report_date").alias("date"), "avg_check")
         checks.write(rows, batch_id)
 

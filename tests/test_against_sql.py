@@ -49,6 +49,7 @@ JOBS = {
     "paid_status_append": delivery.paid_status_append_job,
     "payment_recording": delivery.payment_recording_job,
     "unpaid_after_payments": delivery.unpaid_after_payments_job,
+    "stock_allocation": cars.stock_allocation_job,
     "orders_append": delivery.orders_append_job,
     "project_labour_cost": payroll.project_labour_cost_job,
     "payment_reconciliation": delivery.payment_reconciliation_job,

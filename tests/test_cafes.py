@@ -142,11 +142,11 @@ def test_venue_price_index_equals_brute_force(spark, odd_dir):
             assert (r.price_avg, r.price_min, r.price_max) == (mean, min(known), max(known))
 
 
-def test_venue_price_index_counts_a_venue_once(spark):
+def test_venue_price_index_counts_each_menu_of_a_name_as_a_venue(spark):
     r = reports(spark, [(day(1), "A", "bar", Decimal("10.00"), "M", "+1", 55.0, 37.0)])
     m = menus(spark, [("A", '{"Пицца": {"x": 1.005, "y": 2}}'), ("A", '{"Пицца": {"z": 4}}')])
     rows = cafes.venue_price_index(cafes.build_cafes(r, m).venues).collect()
-    assert [(x.type, x.category, x.venues, x.items) for x in rows] == [("bar", "Пицца", 1, 3)]
+    assert [(x.type, x.category, x.venues, x.items) for x in rows] == [("bar", "Пицца", 2, 3)]
     assert rows[0].price_avg == Decimal("2.34") and rows[0].price_max == Decimal("4.00")
 
 
