@@ -198,3 +198,20 @@ SELECT visitor_uuid, CAST(session_no AS BIGINT) AS session_no, min(datetime) AS
        bool_or(event = 'order') AS reached_order, bool_or(event = 'payment') AS reached_payment
 FROM s GROUP BY 1, 2
 """
+
+ORDER_REPORT_REFRESH = _PAYMENTS + """,
+o AS (SELECT DISTINCT order_id, CAST(order_dt AS DATE) AS day, city_id, final_cost FROM food_orders),
+p AS (SELECT order_id, count(*) AS n, sum(payment_sum) AS paid, max(called_at) >= TIMESTAMP '2024-03-25' AS late
+      FROM pay GROUP BY 1)
+SELECT day, city_id, count(*) AS orders, CAST(coalesce(sum(final_cost), 0) AS DECIMAL(24,2)) AS billed,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS payments, CAST(coalesce(sum(paid), 0) AS DECIMAL(24,2)) AS paid,
+       day IN (SELECT day FROM o JOIN p USING (order_id) WHERE late) AS refreshed
+FROM o LEFT JOIN p USING (order_id) GROUP BY 1, 2
+"""
+
+ORDERS_STREAM = f"""WITH {q.CALLS_CTE}
+SELECT coalesce((SELECT max(order_id) FROM food_orders), 0) + row_number() OVER (ORDER BY call_id) AS order_id, call_id,
+       called_at AS order_dt, lower(args ->> '$.user_id') AS user_id, args ->> '$.device_type' AS device_type,
+       CAST(round(CAST(args ->> '$.total_cost' AS DECIMAL(38,10)), 2) AS DECIMAL(14,2)) AS total_cost
+FROM calls WHERE routine = 'add_order' AND status = 'ok'
+"""

@@ -160,27 +160,71 @@ def _current(rows: DataFrame) -> DataFrame:
     return rows.groupBy("order_id").agg(best.alias("b"))
 
 
-def order_status_stream(spark: SparkSession, statuses_source: tuple[str, str], state: str, max_files: int | None = None) -> DataFrame:
+def _newest(tables: tuple[BatchFolders, BatchFolders], before: int | None = None) -> DataFrame:
+    """The status table as of batch `before`: the last full version, and what changed since."""
+    full, changes = tables
+    base = full.last(before)
+    rows = full.one(STATUS_SCHEMA, base).withColumn("batch", F.lit(-1)).unionByName(
+        changes.numbered(STATUS_SCHEMA, after=base, before=before))
+    newest = F.max_by(F.struct("status_id", "status_name", "status_dt"), "batch")
+    return rows.groupBy("order_id").agg(newest.alias("b")).select("order_id", "b.*")
+
+
+def order_status_stream(spark: SparkSession, statuses_source: tuple[str, str], state: str, max_files: int | None = None,
+                        full_every: int = 20) -> DataFrame:
     """Current status per order from the status event stream.
 
     The stream keeps one best row per order in its state store and emits, per batch, the
-    orders whose best row changed. Each batch writes the table anew, with one row per
-    order: the emitted rows, and the rows of the version before for all other orders.
-    The best row is a maximum, so repeated or late events cannot move it backwards.
+    orders whose best row changed. A batch writes only these; the table is read as the
+    newest row of each order. Every `full_every` batches the table is written in full, so
+    that readers never look at more batches than that. The best row is a maximum, so
+    repeated or late events cannot move it backwards.
     """
     configure(spark)
     raw = _stream(spark, statuses_source, "order_statuses", max_files)
-    versions = BatchFolders(spark, f"{state}/current_status")
+    tables = BatchFolders(spark, f"{state}/current_status"), BatchFolders(spark, f"{state}/changed_status")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("order_id", "b.status_id", "b.status_name", "b.status_dt")
-        before = versions.latest(STATUS_SCHEMA, before=batch_id)
-        versions.write(changed.unionByName(before.join(changed, "order_id", "left_anti")), batch_id)
+        tables[1].write(batch.select("order_id", "b.status_id", "b.status_name", "b.status_dt"), batch_id)
+        if (batch_id + 1) % full_every == 0:
+            tables[0].write(_newest(tables, before=batch_id + 1), batch_id)
 
     query = (_current(raw).writeStream.outputMode("update").foreachBatch(handle)
              .option("checkpointLocation", f"{state}/_checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    return versions.latest(STATUS_SCHEMA)
+    return _newest(tables)
+
+
+# New orders -> numbered orders -----------------------------------------------------------------
+
+NEW_ORDER_SCHEMA = ("order_id bigint, call_id bigint, order_dt timestamp_ntz, user_id string, device_type string, "
+                    "total_cost decimal(14,2)")
+
+
+def orders_stream(spark: SparkSession, calls_source: tuple[str, str], orders: DataFrame, state: str,
+                  max_files: int | None = None) -> DataFrame:
+    """New orders as their calls stream in, numbered after the largest id of `orders`.
+
+    Calls must arrive in the order of their ids. Each batch stores its orders and, last, the
+    id it ended with; the next one goes on from there. A batch that is repeated after a stop
+    starts from the batch before it again, so its ids stay the same, without gaps or repeats.
+    """
+    configure(spark)
+    raw = _stream(spark, calls_source, "routine_calls", max_files).where(F.col("routine") == "add_order")
+    added, counters = BatchFolders(spark, f"{state}/orders"), BatchFolders(spark, f"{state}/last_ids")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        before = counters.last(batch_id)
+        used = orders.agg(F.max("order_id").alias("last_id")) if before is None else counters.one("last_id bigint", before)
+        used = used.agg(F.coalesce(F.max("last_id"), F.lit(0)).alias("last_id"))
+        rows = assign_keys(K.add_order_args(batch), ["call_id"], name="order_id", after=used)
+        added.write(rows.select("order_id", "call_id", F.col("called_at").alias("order_dt"), "user_id", "device_type", "total_cost"),
+                    batch_id)
+        new = added.one(NEW_ORDER_SCHEMA, batch_id).select(F.col("order_id").alias("last_id"))
+        counters.write(used.unionByName(new).agg(F.max("last_id").alias("last_id")), batch_id)
+
+    run_to_end(raw, handle, f"{state}/_checkpoint")
+    return added.read(NEW_ORDER_SCHEMA)
 
 
 # Jobs over a folder of raw tables ------------------------------------------------------------
@@ -211,3 +255,8 @@ def work_log_stream_job(spark, folder, state=None):
 
 def order_status_stream_job(spark, folder, state=None):
     return order_status_stream(spark, source_path(folder, "order_statuses"), _state(spark, state, "order_status_stream"))
+
+
+def orders_stream_job(spark, folder, state=None):
+    return orders_stream(spark, source_path(folder, "routine_calls"), read_raw(spark, folder, "food_orders"),
+                         _state(spark, state, "orders_stream"))

@@ -31,12 +31,23 @@ class BatchFolders:
         found = path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
         return sorted(int(f.getPath().getName().removeprefix("batch=")) for f in found or [])
 
-    def latest(self, schema: str, before: int | None = None) -> DataFrame:
-        """The newest batch alone (older than batch `before`), for tables written anew each time."""
-        own = [b for b in self._batches() if before is None or b < before]
-        if not own:
+    def last(self, before: int | None = None) -> int | None:
+        """The id of the newest batch (older than batch `before`)."""
+        return max((b for b in self._batches() if before is None or b < before), default=None)
+
+    def one(self, schema: str, batch_id: int | None) -> DataFrame:
+        """The rows of one batch; no batch has no rows."""
+        if batch_id is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/batch={own[-1]}")
+        return self.spark.read.schema(schema).parquet(f"{self.root}/batch={batch_id}")
+
+    def numbered(self, schema: str, after: int | None = None, before: int | None = None) -> DataFrame:
+        """The rows of all batches between `after` and `before`, both left out, with their `batch`."""
+        own = [b for b in self._batches() if (after is None or b > after) and (before is None or b < before)]
+        if not own:
+            return self.spark.createDataFrame([], f"{schema}, batch int")
+        return (self.spark.read.option("basePath", self.root).schema(f"{schema}, batch int")
+                .parquet(*[f"{self.root}/batch={b}" for b in own]))
 
     def read(self, schema: str | None = None) -> DataFrame:
         reader = self.spark.read.option("basePath", self.root)

@@ -2,7 +2,8 @@
 
 import pytest
 
-from ledgerframe.plans import cafes, cars, delivery, payroll, reference_sql
+from ledgerframe.plans import cafes, cars, delivery, order_report, payroll, reference_sql
+from ledgerframe.streaming import jobs as streams
 from tests.oracle import assert_same
 
 JOBS = {
@@ -50,6 +51,8 @@ JOBS = {
     "payment_recording": delivery.payment_recording_job,
     "unpaid_after_payments": delivery.unpaid_after_payments_job,
     "stock_allocation": cars.stock_allocation_job,
+    "order_report_refresh": order_report.order_report_refresh_job,
+    "orders_stream": streams.orders_stream_job,
     "orders_append": delivery.orders_append_job,
     "project_labour_cost": payroll.project_labour_cost_job,
     "payment_reconciliation": delivery.payment_reconciliation_job,
