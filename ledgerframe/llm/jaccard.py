@@ -8,6 +8,8 @@
    matrix. A set is compared with the groups it shares a signature with and isn't
    connected to yet. Where too few of its tokens lie in the union, no member can be
    similar, and the group stays closed. The others are opened and compared exactly.
+   Sets that share a very common signature, such as a range that holds nothing but a
+   widespread passage, are brought together by their rare tokens instead.
 
 A large group of near copies is connected through its smallest node, so the work grows
 with its size, not with its number of pairs.
@@ -31,10 +33,16 @@ from ledgerframe.llm.text import flat_bytes, mix, text_blocks
 from ledgerframe.sources.store import TableStore
 
 GROUP_SIZE = 128
+COMMON = 64  # from so many sets on, a range is too common to bring them together
 RANGES_FROM = 90
 LINKS = "a long, b long"
 
 
+def _node(tokens: np.ndarray) -> int:
+    """The name of a set: a hash of all its tokens."""
+    return int(mix(tokens).sum(dtype=np.uint64).astype(np.int64))
+
+
 def _token_counts(docs: DataFrame, words: int) -> np.ndarray:
     """How many tokens of all documents fall in each of `COUNTERS` slots: a table of
     fixed size, whatever the number of documents."""
@@ -74,7 +82,7 @@ def _sketch(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
         for block in text_blocks(batches):
             sets = shingle_sets(*flat_bytes(block.column("text")), words)
-            nodes = [int(mix(s).sum(dtype=np.uint64).astype(np.int64)) for s in sets]
+            nodes = [_node(s) for s in sets]
             yield pa.RecordBatch.from_arrays([
                 block.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()),
                 pa.array([marks(n, s) for n, s in zip(nodes, sets)], pa.list_(pa.int64()))],
@@ -117,7 +125,7 @@ def _with_tokens(docs: DataFrame, places: DataFrame, words: int) -> DataFrame:
         for block in text_blocks(batches):
             sets = shingle_sets(*flat_bytes(block.column("text")), words)
             # A doc_id may stand for several texts; only the node's own counts.
-            own = pa.array([int(mix(s).sum(dtype=np.uint64).astype(np.int64)) for s in sets], pa.int64())
+            own = pa.array([_node(s) for s in sets], pa.int64())
             rows = block.select(columns).add_column(5, "tokens", pa.array([pack(s) for s in sets], pa.binary()))
             yield rows.filter(pc.equal(own, block.column("node")))
 
@@ -171,14 +179,49 @@ def _groups(shared: DataFrame) -> DataFrame:
                                    F.col("pivot").alias("node"))).distinct()
 
 
-def _between_groups(store: TableStore, shared: DataFrame, groups: DataFrame, components: DataFrame) -> DataFrame:
-    """Queries (pivot, block, node, component): nodes and the groups in which they share
-    a signature with a node of another component. The smaller component asks."""
-    known = store.write(shared.select("signature", "node").join(components, "node"), "known")
+def _mixed(known: DataFrame) -> DataFrame:
+    """The rows of `known(signature, node, component)` whose signature several components have."""
     mixed = (known.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low != high").select("signature"))
+    return known.join(mixed, "signature", "left_semi")
+
+
+def _rare_tokens(docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
+    """signature and node: the rare tokens of `nodes(doc_id, node)`, of which similar sets share one.
+
+    Tokens are counted over these sets only, so what they all have in common comes last."""
+    texts = docs.select("doc_id", "text").join(nodes, "doc_id")
+    counts = _token_counts(texts, words)
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            sets = shingle_sets(*flat_bytes(block.column("text")), words)
+            # A doc_id may stand for several texts; only the node's own counts.
+            own = [(node, signatures(s, counts, percent)) for node, s in zip(block.column("node").to_pylist(), sets) if node == _node(s)]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.concatenate([np.zeros(0, np.uint64), *[tokens for _, tokens in own]]).view(np.int64)),
+                pa.array(np.repeat(np.array([node for node, _ in own], np.int64), [len(tokens) for _, tokens in own]))],
+                ["signature", "node"])
+
+    return texts.select("text", "node").mapInArrow(mark, "signature long, node long")
+
+
+def _between_groups(store: TableStore, docs: DataFrame, shared: DataFrame, groups: DataFrame, first: DataFrame,
+                    components: DataFrame, words: int, percent: int) -> DataFrame:
+    """Queries (pivot, block, node, component): nodes and the groups in which they share
+    a signature with a node of another component. The smaller component asks.
+
+    If all signatures that two sets share are common, both have rare tokens put in their
+    place. So the rows of a signature stay bounded, and no pair of similar sets is lost."""
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    open_rows = store.write(known.join(mixed, "signature", "left_semi").join(sizes, "component"), "mixed")
+    open_rows = store.write(_mixed(shared.select("signature", "node").join(components, "node")), "mixed")
+    common = open_rows.groupBy("signature").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > COMMON).select("signature")
+    common = store.write(common, "common")
+    if percent >= RANGES_FROM and not common.isEmpty():
+        nodes = open_rows.join(common, "signature", "left_semi").select("node").distinct().join(first.select("node", "doc_id"), "node")
+        rare = store.write(_rare_tokens(docs, nodes, words, percent), "rare").join(components, "node")
+        open_rows = open_rows.join(common, "signature", "left_anti").unionByName(_mixed(rare).select(open_rows.columns))
+    open_rows = store.write(open_rows.join(sizes, "component"), "asking")
     theirs = store.write(open_rows.join(groups, "node").select(
         "signature", "pivot", "block", F.col("component").alias("theirs"), F.col("size").alias("their_size")).distinct(), "theirs")
     # Near copies share many signatures with the same groups: one of those is enough.
@@ -220,7 +263,8 @@ def link_similar(spark: SparkSession, docs: DataFrame, words: int = 5, percent:
     components = connected_components(store, links, "near")
     everyone = first.select("node").join(components, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
     everyone = store.write(everyone, "everyone")
-    queries = store.write(_of_fitting_size(_between_groups(store, shared, groups, everyone), groups, first, percent), "queries")
+    queries = store.write(_of_fitting_size(_between_groups(
+        store, docs, shared, groups, first, everyone, words, percent), groups, first, percent), "queries")
     if not queries.isEmpty():
         asked = groups.join(queries.select("pivot", "block").distinct(), ["pivot", "block"], "left_semi")
         places = asked.join(everyone, "node").withColumn("role", F.lit(0)).unionByName(queries.withColumn("role", F.lit(1)))

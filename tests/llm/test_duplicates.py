@@ -6,7 +6,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from ledgerframe.llm import repeats
+from ledgerframe.llm import jaccard, repeats
 from ledgerframe.llm.collection_bwt import suffix_order
 from ledgerframe.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
 from ledgerframe.llm.jaccard import drop_similar, link_similar
@@ -74,6 +74,27 @@ def test_similar_documents(spark, tmp_path):
     assert {r["doc_id"] for r in drop_similar(spark, docs, words, percent).select("doc_id").collect()} == set(components)
 
 
+def test_sets_with_common_signatures_meet_by_rare_tokens(spark, tmp_path, monkeypatch):
+    """Most of each text is a passage that all share; some texts differ by one word."""
+    monkeypatch.setattr(jaccard, "COMMON", 3)
+    used, rare_tokens = [], jaccard._rare_tokens
+    monkeypatch.setattr(jaccard, "_rare_tokens", lambda *args: used.append(1) or rare_tokens(*args))
+    pick = random.Random(8)
+    word = lambda: "".join(pick.choice("abcdefgh") for _ in range(5))
+    shared, texts = [word() for _ in range(120)], []
+    for k in range(120):
+        own = [word() for _ in range(30)]
+        texts.append(" ".join(shared + own))
+        if k % 3 == 0:
+            own[pick.randrange(30)] = word()
+            texts.append(" ".join(shared + own))
+    pick.shuffle(texts)
+    rows = link_similar(spark, documents(spark, tmp_path, texts), 3, 90).toPandas()
+    _, components = brute_components(texts, 3, 90)
+    assert used and len(set(components)) == 120
+    assert all(r.component_id == components[r.doc_id] for r in rows.itertuples())
+
+
 def test_suffix_order():
     pick = random.Random(4)
     for _ in range(100):
