@@ -279,7 +279,7 @@ def link_similar(spark: SparkSession, docs: DataFrame, words: int = 5, percent:
 
 def drop_similar(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of `docs`, all columns, with the smallest doc_id of each group of similar
-    documents."""
+    documents. Rows that share an id stay or go together, and rows without one stay."""
     found = link_similar(spark, docs, words, percent)
     dropped = found.where("component_id != doc_id").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti")

@@ -23,6 +23,7 @@ from ledgerframe.llm.text import flat_bytes, lower_ascii, span_hashes, text_bloc
 SAMPLE_PER_LABEL = 4000
 FEATURE_BITS = 17
 ACCEPT = 0.7
+KEEP_BLOCK_BYTES = 1 << 18  # the features of a block take about 70 times its size
 
 _KIND = np.full(256, 7, np.uint64)  # other punctuation
 for _kind, _bytes in enumerate((range(97, 123), range(65, 91), range(48, 58), range(128, 256), b".", b",;:?", b"!")):
@@ -122,6 +123,19 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
 
 
+def drop_poor(docs: DataFrame, model: QualityModel, accept: float = ACCEPT) -> DataFrame:
+    """The rows of `docs`, all columns, whose text scores `accept` or more.
+
+    Each row is judged by its own text, so null and repeated ids make no difference."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, size=KEEP_BLOCK_BYTES):
+            yield block.filter(pa.array(shared.value.score(block.column("text")) >= accept))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def train_quality(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2,
                   sample: int = SAMPLE_PER_LABEL) -> QualityModel:
     """Fit on at most `sample` documents of each quality outside the held-out fold."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,10 +22,18 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[starts[0]:starts[-1]], starts - starts[0]
 
 
+def release_memory() -> None:
+    """Give the memory that earlier tasks of this Python worker have freed back to the system."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
                 size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in blocks of about `size` bytes of text; a longer text is a block
     of its own. This bounds the memory of what is computed for each byte."""
+    release_memory()
     for batch in batches:
         if not batch.num_rows:
             continue
