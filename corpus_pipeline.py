@@ -17,9 +17,7 @@ from ledgerframe.llm.tokens import tokenizer_path
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality model scores below its threshold."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    scores = quality.score_quality(docs, quality.train_quality(docs, labels))
-    poor = scores.where(F.col("score") < quality.ACCEPT).select("doc_id").distinct()
-    return docs.join(poor, "doc_id", "left_anti").select(docs.columns)
+    return quality.drop_poor(docs, quality.train_quality(docs, labels))
 
 
 def keep_distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
