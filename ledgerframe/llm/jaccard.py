@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.components import connected_components
-from ledgerframe.llm.shingles import (COUNTERS, pack, range_signatures, shingle_sets, signatures, similar, slots,
+from ledgerframe.llm.shingles import (COUNTERS, first_tokens, pack, range_signatures, shingle_sets, signatures, similar, slots,
                                          unpack)
 from ledgerframe.llm.tables import new_store
 from ledgerframe.llm.text import flat_bytes, mix, text_blocks
@@ -187,9 +187,10 @@ def _mixed(known: DataFrame) -> DataFrame:
 
 
 def _rare_tokens(docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
-    """signature and node: the rare tokens of `nodes(doc_id, node)`, of which similar sets share one.
+    """signature, node and `first`: the rare tokens of `nodes(doc_id, node)`, of which similar sets share one.
 
-    Tokens are counted over these sets only, so what they all have in common comes last."""
+    Tokens are counted over these sets only, so what they all have in common comes last.
+    The shared token is among the `first` ones of the smaller set (see `first_tokens`)."""
     texts = docs.select("doc_id", "text").join(nodes, "doc_id")
     counts = _token_counts(texts, words)
 
@@ -197,13 +198,15 @@ def _rare_tokens(docs: DataFrame, nodes: DataFrame, words: int, percent: int) ->
         for block in text_blocks(batches):
             sets = shingle_sets(*flat_bytes(block.column("text")), words)
             # A doc_id may stand for several texts; only the node's own counts.
-            own = [(node, signatures(s, counts, percent)) for node, s in zip(block.column("node").to_pylist(), sets) if node == _node(s)]
+            own = [(node, signatures(s, counts, percent), first_tokens(len(s), percent))
+                   for node, s in zip(block.column("node").to_pylist(), sets) if node == _node(s)]
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate([np.zeros(0, np.uint64), *[tokens for _, tokens in own]]).view(np.int64)),
-                pa.array(np.repeat(np.array([node for node, _ in own], np.int64), [len(tokens) for _, tokens in own]))],
-                ["signature", "node"])
+                pa.array(np.concatenate([np.zeros(0, np.uint64), *[tokens for _, tokens, _ in own]]).view(np.int64)),
+                pa.array(np.repeat(np.array([node for node, _, _ in own], np.int64), [len(tokens) for _, tokens, _ in own])),
+                pa.array(np.concatenate([np.zeros(0, bool), *[np.arange(len(tokens)) < n for _, tokens, n in own]]))],
+                ["signature", "node", "first"])
 
-    return texts.select("text", "node").mapInArrow(mark, "signature long, node long")
+    return texts.select("text", "node").mapInArrow(mark, "signature long, node long, first boolean")
 
 
 def _between_groups(store: TableStore, docs: DataFrame, shared: DataFrame, groups: DataFrame, first: DataFrame,
@@ -212,9 +215,11 @@ def _between_groups(store: TableStore, docs: DataFrame, shared: DataFrame, group
     a signature with a node of another component. The smaller component asks.
 
     If all signatures that two sets share are common, both have rare tokens put in their
-    place. So the rows of a signature stay bounded, and no pair of similar sets is lost."""
+    place. So no pair of similar sets is lost, and the many variants of one text that are
+    not quite similar don't all meet."""
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    open_rows = store.write(_mixed(shared.select("signature", "node").join(components, "node")), "mixed")
+    known = shared.select("signature", "node", F.lit(True).alias("first")).join(components, "node")
+    open_rows = store.write(_mixed(known), "mixed")
     common = open_rows.groupBy("signature").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > COMMON).select("signature")
     common = store.write(common, "common")
     if percent >= RANGES_FROM and not common.isEmpty():
@@ -222,15 +227,16 @@ def _between_groups(store: TableStore, docs: DataFrame, shared: DataFrame, group
         rare = store.write(_rare_tokens(docs, nodes, words, percent), "rare").join(components, "node")
         open_rows = open_rows.join(common, "signature", "left_anti").unionByName(_mixed(rare).select(open_rows.columns))
     open_rows = store.write(open_rows.join(sizes, "component"), "asking")
-    theirs = store.write(open_rows.join(groups, "node").select(
-        "signature", "pivot", "block", F.col("component").alias("theirs"), F.col("size").alias("their_size")).distinct(), "theirs")
+    theirs = store.write(open_rows.join(groups, "node").groupBy(
+        "signature", "pivot", "block", F.col("component").alias("theirs"), F.col("size").alias("their_size"))
+        .agg(F.bool_or("first").alias("their_first")), "theirs")
     # Near copies share many signatures with the same groups: one of those is enough.
-    reach = theirs.groupBy("signature").agg(F.bit_xor(F.xxhash64("pivot", "block", "theirs")).alias("reach"), F.count(F.lit(1)).alias("n"))
+    reach = theirs.groupBy("signature").agg(F.bit_xor(F.xxhash64("pivot", "block", "theirs", "their_first")).alias("reach"), F.count(F.lit(1)).alias("n"))
     one = reach.groupBy("reach", "n").agg(F.min("signature").alias("shown"))
     shown = reach.join(one, ["reach", "n"]).select("signature", "shown")
-    asking = open_rows.join(shown, "signature").select("shown", "node", "component", "size").distinct()
+    asking = open_rows.join(shown, "signature").groupBy("shown", "node", "component", "size").agg(F.bool_or("first").alias("first"))
     return (asking.join(theirs.withColumnRenamed("signature", "shown"), "shown")
-            .where("component != theirs and (size < their_size or size = their_size and component > theirs)")
+            .where("(first or their_first) and component != theirs and (size < their_size or size = their_size and component > theirs)")
             .select("pivot", "block", "node", "component").distinct())
 
 

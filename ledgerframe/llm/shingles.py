@@ -52,6 +52,12 @@ def signatures(tokens: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarr
     return tokens[np.lexsort((tokens, counts[slots(tokens)]))[:len(tokens) - shared + 1]]
 
 
+def first_tokens(size: int, percent: int) -> int:
+    """How many of a set's signatures are enough to meet a similar set that is not smaller:
+    the two then share more of their tokens than a set may lack at most."""
+    return size - -(-2 * percent * size // (100 + percent)) + 1
+
+
 def size_class(size: int, percent: int) -> int:
     """Sets that are `percent` similar are in the same class of size or in neighbours."""
     return math.floor(math.log(size) / math.log(100 / percent) + 1e-9)
