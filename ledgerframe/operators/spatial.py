@@ -19,6 +19,7 @@ from ledgerframe.functions.geo import ecef, geodesic_distance
 
 NEIGHBOURS = 3  # sorted neighbours per order used for the distance bound
 MIN_CELL_M = 1.0
+CELL_DEGREES = (0.02, 1.0)  # cells to look for neighbours in, small ones first
 
 
 def _neighbour_bound(reps: DataFrame, partition: list) -> float | None:
@@ -28,16 +29,12 @@ def _neighbour_bound(reps: DataFrame, partition: list) -> float | None:
     cands = []
     for order in ("x_lon", "x_lat"):
         w = Window.partitionBy(*partition).orderBy(order, "x_lon", "x_lat", "lbl")
-        nb = reps
-        for k in range(1, NEIGHBOURS + 1):
-            nb = (nb.withColumn(f"n{k}_lbl", F.lead("lbl", k).over(w))
-                  .withColumn(f"n{k}_lon", F.lead("x_lon", k).over(w))
-                  .withColumn(f"n{k}_lat", F.lead("x_lat", k).over(w)))
-        for k in range(1, NEIGHBOURS + 1):
-            cands.append(nb.where(F.col(f"n{k}_lbl").isNotNull() & (F.col(f"n{k}_lbl") != F.col("lbl")))
-                         .select("x_lon", "x_lat", F.col(f"n{k}_lon").alias("y_lon"), F.col(f"n{k}_lat").alias("y_lat")))
+        here = F.struct("lbl", "x_lon", "x_lat")
+        ahead = F.array(*[F.lead(here, k).over(w) for k in range(1, NEIGHBOURS + 1)])
+        cands.append(reps.select("lbl", "x_lon", "x_lat", ahead.alias("_near")).select(
+            "x_lon", "x_lat", F.explode(F.filter("_near", lambda other: other["lbl"] != F.col("lbl"))).alias("y")))
     pairs = reduce(lambda a, b: a.unionByName(b), cands)
-    d = geodesic_distance(F.col("x_lon"), F.col("x_lat"), F.col("y_lon"), F.col("y_lat"))
+    d = geodesic_distance(F.col("x_lon"), F.col("x_lat"), F.col("y.x_lon"), F.col("y.x_lat"))
     return pairs.select(d.alias("d")).agg(F.min("d")).first()[0]
 
 
@@ -50,9 +47,9 @@ def closest_pair(points: DataFrame, group: str, label: str, lon: str = "lon", la
     1. Each place keeps only its two smallest labels: the best pair between two
        places, or at one place, never needs a third label. A place holding two
        labels is a pair at distance 0 and needs no pairing at all.
-    2. An upper bound on the answer from sorted neighbours (first inside one-degree
-       cells, so that no task sorts a whole group; the whole group only when no
-       cell holds two labels).
+    2. An upper bound on the answer from sorted neighbours: first inside small cells, so
+       that no task sorts a whole group; wider ones, and last the whole group, only when
+       no cell holds two labels.
     3. Earth-centred coordinates are bucketed in cubes of that side. A chord is
        never longer than its geodesic, so every pair within the bound shares a cube
        or sits in adjacent ones: an equi-join on the 27 neighbouring cubes finds
@@ -71,8 +68,12 @@ def closest_pair(points: DataFrame, group: str, label: str, lon: str = "lon", la
     reps = (places.select(*place, F.explode(F.array_compact(F.array("l1", "l2"))).alias("lbl"))
             .checkpoint(eager=True))
 
-    bound = _neighbour_bound(reps, ["grp", F.floor("x_lon"), F.floor("x_lat")])
-    if bound is None:
+    bound = None
+    for width in CELL_DEGREES:
+        bound = _neighbour_bound(reps, ["grp", F.floor(F.col("x_lon") / width), F.floor(F.col("x_lat") / width)])
+        if bound is not None:
+            break
+    else:
         bound = _neighbour_bound(reps, ["grp"])
     if bound is None:
         return zero.limit(0)

@@ -72,3 +72,17 @@ def sessions(events: DataFrame, by: str, at: str, gap: str, day: str = "_day") -
                .withColumn("_base", F.sum(F.col("_opens") + F.col("_cuts")).over(across) - F.col("_cuts")).select(by, day, "_base"))
     return (local.join(started, [by, day]).withColumn("session_no", F.col("_base") + F.col("_local"))
             .drop(day, "_new", "_local", "_base"))
+
+
+def running_totals(df: DataFrame, by: list[str], at: str, values: list[str], block: Callable[[Column], Column]) -> DataFrame:
+    """by, `at` and the sums of `values` over all rows of the key up to and including that time.
+
+    One row per key and time. Rows are added up by time, then summed within blocks (see
+    `as_of`), and the totals of earlier blocks, one row for each, are added."""
+    steps = df.groupBy(*by, at).agg(*[F.sum(v).alias(v) for v in values]).withColumn("_blk", block(F.col(at)))
+    before = Window.partitionBy(*by).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = steps.groupBy(*by, "_blk").agg(*[F.sum(v).alias(f"_{v}") for v in values])
+    earlier = blocks.select(*by, "_blk", *[F.coalesce(F.sum(f"_{v}").over(before), F.lit(0)).alias(f"_{v}") for v in values])
+    inside = Window.partitionBy(*by, "_blk").orderBy(at).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = steps.select(*by, at, "_blk", *[F.sum(v).over(inside).alias(v) for v in values])
+    return local.join(earlier, [*by, "_blk"]).select(*by, at, *[(F.col(v) + F.col(f"_{v}")).alias(v) for v in values])

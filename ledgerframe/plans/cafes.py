@@ -122,9 +122,9 @@ def match_reports(accepted: DataFrame, venues: DataFrame) -> DataFrame:
     return accepted.join(keys, ["cafe_name", "longitude", "latitude", "type"])
 
 
-def build_checks(matched: DataFrame) -> DataFrame:
+def build_checks(matched: DataFrame, *more: str) -> DataFrame:
     return matched.select("restaurant_uuid", F.col("cafe_name").alias("name"),
-                          F.col("report_date").alias("date"), "avg_check")
+                          F.col("report_date").alias("date"), "avg_check", *more)
 
 
 # Fixes the order of a manager's reports, also where several fall on one day.
@@ -179,13 +179,15 @@ class CafeTables:
     venues: DataFrame
     checks: DataFrame
     tenure: DataFrame
+    typed_checks: DataFrame | None = None  # checks with their venue's type, for reports
 
 
 def build_cafes(reports: DataFrame, menus: DataFrame) -> CafeTables:
     accepted = accepted_reports(reports)
     venues = build_venues(accepted, menus)
     matched = match_reports(accepted, venues)
-    return CafeTables(accepted, build_managers(accepted), venues, build_checks(matched), manager_tenure(matched))
+    return CafeTables(accepted, build_managers(accepted), venues, build_checks(matched), manager_tenure(matched),
+                      build_checks(matched, "type"))
 
 
 def cafe_constraint_violations(reports: DataFrame, menus: DataFrame, t: CafeTables) -> DataFrame:
@@ -209,6 +211,8 @@ def cafe_constraint_violations(reports: DataFrame, menus: DataFrame, t: CafeTabl
 # Reports -------------------------------------------------------------------------------------
 
 def _checks_with_type(checks: DataFrame, venues: DataFrame) -> DataFrame:
+    if "type" in checks.columns:
+        return checks
     kinds = venues.select("restaurant_uuid", "type").distinct()
     return checks.join(kinds, "restaurant_uuid")
 
@@ -406,12 +410,12 @@ def cafe_constraint_check_job(spark, folder):
 
 def top_restaurants_job(spark, folder):
     t = cafes(spark, folder)
-    return top_restaurants(t.checks, t.venues)
+    return top_restaurants(t.typed_checks, t.venues)
 
 
 def yearly_check_change_job(spark, folder):
     t = cafes(spark, folder)
-    return yearly_check_change(t.checks, t.venues)
+    return yearly_check_change(t.typed_checks, t.venues)
 
 
 def manager_turnover_job(spark, folder):
@@ -445,7 +449,7 @@ def district_extremes_job(spark, folder):
 
 def check_quantiles_job(spark, folder):
     t = cafes(spark, folder)
-    return check_quantiles(t.checks, t.venues)
+    return check_quantiles(t.typed_checks, t.venues)
 
 
 def venue_delete_cascade_job(spark, folder):

@@ -12,7 +12,7 @@ from ledgerframe.operators import constraints as C
 from ledgerframe.operators.keys import assign_keys
 from ledgerframe.operators.medians import exact_medians
 from ledgerframe.operators.tables import snapshot
-from ledgerframe.operators.windows import sessions
+from ledgerframe.operators.windows import as_of, running_totals, sessions
 from ledgerframe.plans import calls as K
 from ledgerframe.session import configure, run_folder
 from ledgerframe.sources.raw import read_raw
@@ -24,6 +24,7 @@ AGE_BANDS = [("0-20", 1, 20), ("20-30", 21, 30), ("30-40", 31, 40), ("40-100", 4
 PAID = 2
 CREATED = 1
 LOG_BUCKETS = 3
+USER_BUCKETS = 8
 SESSION_GAP = "30 MINUTES"
 VISIT_STAGES = ["cart", "order", "payment"]
 MINUTE = 60_000_000  # microseconds
@@ -264,6 +265,44 @@ def dish_pairs(orders: DataFrame, dishes: DataFrame) -> DataFrame:
     return counts.where("item_a < item_b").select("item_a", "item_b", "name_a", "name_b", "together", lift.alias("lift"))
 
 
+def order_cohorts(orders: DataFrame) -> DataFrame:
+    """Per month of first order and month since, the users who ordered again and what they spent.
+
+    Orders are added up by user and month first. Every later month up to that of the latest
+    order has a row, also where nobody ordered."""
+    months = (distinct_orders(orders, ["user_id", "order_dt", "final_cost"])
+              .groupBy(F.lower("user_id").alias("user_id"), F.trunc("order_dt", "month").alias("month"))
+              .agg(F.count(F.lit(1)).alias("orders"), F.sum("final_cost").alias("revenue")))
+    dated = months.withColumn("cohort", F.min("month").over(Window.partitionBy("user_id")))
+    bought = dated.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("buyers"), F.sum("orders").alias("orders"),
+                                                  F.sum("revenue").alias("revenue")).checkpoint()  # one row per pair of months
+    last = bought.agg(F.max("month")).scalar()
+    grid = bought.where("cohort = month").select(
+        "cohort", F.explode(F.sequence("cohort", last, F.expr("INTERVAL 1 MONTH"))).alias("month"), F.col("buyers").alias("users"))
+    return (grid.join(bought, ["cohort", "month"], "left").fillna(0, ["buyers", "orders"])
+            .select("cohort", "month", "users", "buyers", "orders", F.coalesce("revenue", F.lit(0)).cast("decimal(24,2)").alias("revenue"),
+                    (F.col("buyers") / F.col("users")).alias("share")))
+
+
+def order_lead_up(orders: DataFrame, logs: DataFrame, days: int = 7) -> DataFrame:
+    """Per order, when its user was last seen on the site, and the user's events and errors in
+    the `days` up to it, both ends included.
+
+    `orders` (order_id, user_id, order_dt) and `logs` (user_id, datetime, error) have ids in one
+    case. The events in a period are the difference of two running totals, so an order looks up
+    two moments, however many events lie between them."""
+    totals = running_totals(logs.select("user_id", "datetime", F.lit(1).alias("events"), F.col("error").cast("int").alias("errors")),
+                            ["user_id"], "datetime", ["events", "errors"], F.to_date)
+    seen = totals.select("user_id", F.col("datetime").alias("at"), F.struct(F.col("datetime").alias("last_seen"), "events", "errors").alias("seen"))
+    before = F.col("order_dt") - F.expr(f"INTERVAL {days} DAYS") - F.expr("INTERVAL 0.000001 SECONDS")
+    moments = orders.select("order_id", "user_id", "order_dt", F.explode(F.array(F.col("order_dt"), before)).alias("at"))
+    found = as_of(moments, seen, ["user_id"], "at", "seen", F.to_date)
+    now, then = F.max(F.when(F.col("at") == F.col("order_dt"), F.col("seen"))), F.max(F.when(F.col("at") < F.col("order_dt"), F.col("seen")))
+    both = found.groupBy("order_id", "user_id", "order_dt").agg(now.alias("now"), then.alias("then"))
+    return both.select("order_id", "user_id", "order_dt", "now.last_seen", *[
+        (F.coalesce(F.col(f"now.{c}"), F.lit(0)) - F.coalesce(F.col(f"then.{c}"), F.lit(0))).alias(c) for c in ("events", "errors")])
+
+
 # Event log --------------------------------------------------------------------------------------
 
 def distinct_logs(logs: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -474,6 +513,22 @@ def visitor_sessions_job(spark, folder):
     return visitor_sessions(_read(spark, folder, "user_logs")[0])
 
 
+def order_cohorts_job(spark, folder):
+    return order_cohorts(_read(spark, folder, "food_orders")[0])
+
+
+def order_lead_up_job(spark, folder):
+    """Write orders and event log in equal buckets by user, and look back from every order."""
+    orders, logs = _read(spark, folder, "food_orders", "user_logs")
+    store = TableStore(spark, run_folder(spark, "order_lead_up"))
+    user = F.lower("user_id").alias("user_id")
+    placed = distinct_orders(orders, ["user_id", "order_dt"]).select("order_id", user, "order_dt")
+    timed = distinct_logs(logs.where("user_id is not null and datetime is not null"), ["user_id", "datetime", "event"])
+    seen = timed.select(user, "datetime", F.col("event").startswith("error:").alias("error"))
+    return order_lead_up(store.write_bucketed(placed, "orders", USER_BUCKETS, "user_id"),
+                         store.write_bucketed(seen, "user_logs", USER_BUCKETS, "user_id"))
+
+
 def logs_rebucket_job(spark, folder):
     """Quarantine malformed visitor ids; write the log in 3 buckets by user_id."""
     (logs,) = _read(spark, folder, "user_logs")

@@ -215,3 +215,26 @@ SELECT coalesce((SELECT max(order_id) FROM food_orders), 0) + row_number() OVER
        CAST(round(CAST(args ->> '$.total_cost' AS DECIMAL(38,10)), 2) AS DECIMAL(14,2)) AS total_cost
 FROM calls WHERE routine = 'add_order' AND status = 'ok'
 """
+
+ORDER_COHORTS = """
+WITH o AS (SELECT lower(user_id) AS u, CAST(date_trunc('month', order_dt) AS DATE) AS month, final_cost
+           FROM (SELECT DISTINCT order_id, user_id, order_dt, final_cost FROM food_orders)),
+c AS (SELECT u, min(month) AS cohort FROM o GROUP BY 1),
+n AS (SELECT cohort, count(*) AS users FROM c GROUP BY 1),
+g AS (SELECT cohort, users, CAST(unnest(generate_series(cohort, (SELECT max(month) FROM o), INTERVAL 1 MONTH)) AS DATE) AS month FROM n)
+SELECT g.cohort, g.month, g.users, count(DISTINCT o.u) AS buyers, count(o.u) AS orders,
+       CAST(coalesce(sum(o.final_cost), 0) AS DECIMAL(24,2)) AS revenue, count(DISTINCT o.u) / g.users AS share
+FROM g LEFT JOIN (o JOIN c USING (u)) ON c.cohort = g.cohort AND o.month = g.month
+GROUP BY 1, 2, 3
+"""
+
+ORDER_LEAD_UP = """
+WITH o AS (SELECT DISTINCT order_id, lower(user_id) AS user_id, order_dt FROM food_orders),
+l AS (SELECT lower(user_id) AS user_id, datetime, event FROM (SELECT DISTINCT * FROM user_logs)
+      WHERE user_id IS NOT NULL AND datetime IS NOT NULL)
+SELECT o.order_id, o.user_id, o.order_dt, max(l.datetime) AS last_seen,
+       count(l.datetime) FILTER (WHERE l.datetime >= o.order_dt - INTERVAL 7 DAY) AS events,
+       count(l.datetime) FILTER (WHERE l.datetime >= o.order_dt - INTERVAL 7 DAY AND starts_with(l.event, 'error:')) AS errors
+FROM o LEFT JOIN l ON l.user_id = o.user_id AND l.datetime <= o.order_dt
+GROUP BY 1, 2, 3
+"""

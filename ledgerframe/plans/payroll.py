@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerframe.functions.expr import UUID_PATTERN, exact_div, trunc_div
 from ledgerframe.operators.keys import assign_keys
 from ledgerframe.operators import constraints as C
-from ledgerframe.operators.windows import as_of
+from ledgerframe.operators.windows import as_of, running_totals
 from ledgerframe.plans import calls as K
 from ledgerframe.session import configure, run_folder
 from ledgerframe.sources.raw import read_raw
@@ -293,6 +293,18 @@ def labour_cost(logs: DataFrame, versions: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("rate").isNull(), F.col("hours")).otherwise(0)).alias("unpriced_hours"))
 
 
+def project_overruns(projects: DataFrame, logs: DataFrame) -> DataFrame:
+    """Hours of every project, and the first day on which their sum passed its estimate.
+
+    Exactly the estimate isn't over; without work or estimate the day is NULL."""
+    work = logs.select(F.lower("project_id").alias("_key"), "work_date", F.coalesce("work_hours", F.lit(0)).cast("bigint").alias("hours"))
+    sums = running_totals(work, ["_key"], "work_date", ["hours"], lambda day: F.trunc(day, "month"))
+    known = projects.select(F.col("id").alias("project_id"), F.lower("id").alias("_key"), "estimated_time")
+    over = F.min(F.when(F.col("hours") > F.col("estimated_time"), F.col("work_date")))
+    return (known.join(sums, "_key", "left").groupBy("project_id", "estimated_time")
+            .agg(F.coalesce(F.max_by("hours", "work_date"), F.lit(0)).alias("hours"), over.alias("over_on")))
+
+
 # Replay of the whole call log ----------------------------------------------------------------
 
 def replay(employees: DataFrame, projects: DataFrame, logs: DataFrame, calls: DataFrame,
@@ -495,6 +507,12 @@ def project_labour_cost_job(spark, folder):
     return labour_cost(work, rate_versions(employees, steps))
 
 
+def project_overruns_job(spark, folder):
+    """When the work logs, with the logged work that passes, exceeded each project's estimate."""
+    projects, logs = _read(spark, folder, "projects", "work_logs")
+    return project_overruns(projects, logs.unionByName(_intake(spark, folder)[0].drop("call_id")))
+
+
 def payroll_replay_job(spark, folder):
     """Replay every payroll call; write all final tables; return final employees."""
     employees, projects, logs, calls = _read(spark, folder, "employees", "projects", "work_logs", "routine_calls")

@@ -135,3 +135,14 @@ SELECT project_id, CAST(date_trunc('month', work_date) AS DATE) AS month, CAST(s
        CAST(sum(CASE WHEN h IS NULL THEN hours ELSE 0 END) AS BIGINT) AS unpriced_hours
 FROM priced GROUP BY 1, 2
 """
+
+PROJECT_OVERRUNS = _LOG_ENTRIES + """,
+work AS (
+  SELECT lower(project_id) AS k, work_date, coalesce(work_hours, 0) AS h FROM work_logs
+  UNION ALL SELECT project_id, work_date, coalesce(worked_hours, 0) FROM judged WHERE message IS NULL),
+days AS (SELECT k, work_date, sum(sum(h)) OVER (PARTITION BY k ORDER BY work_date) AS total FROM work GROUP BY 1, 2)
+SELECT p.id AS project_id, p.estimated_time,
+       CAST(coalesce((SELECT sum(h) FROM work WHERE k = lower(p.id)), 0) AS BIGINT) AS hours,
+       (SELECT min(work_date) FROM days WHERE k = lower(p.id) AND total > p.estimated_time) AS over_on
+FROM projects p
+"""

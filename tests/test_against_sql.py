@@ -53,6 +53,9 @@ JOBS = {
     "stock_allocation": cars.stock_allocation_job,
     "order_report_refresh": order_report.order_report_refresh_job,
     "orders_stream": streams.orders_stream_job,
+    "project_overruns": payroll.project_overruns_job,
+    "order_cohorts": delivery.order_cohorts_job,
+    "order_lead_up": delivery.order_lead_up_job,
     "orders_append": delivery.orders_append_job,
     "project_labour_cost": payroll.project_labour_cost_job,
     "payment_reconciliation": delivery.payment_reconciliation_job,
