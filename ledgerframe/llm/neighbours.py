@@ -3,7 +3,8 @@
 The tree is fitted on a bounded sample, and every vector then goes to a leaf. A query
 visits leaves best-bin-first: a priority queue holds the branches not taken yet, by the
 distance to their centres. The number of visits is raised on trial queries until the
-wanted recall is reached. Equal vectors are one entry of the index.
+wanted recall is reached, and a query goes on until its leaves hold enough vectors. Equal
+vectors are one entry of the index.
 """
 
 from __future__ import annotations
@@ -65,10 +66,11 @@ class Tree:
                 waiting += [(child, rows[own == k]) for k, child in enumerate(node.children)]
         return leaf
 
-    def visits(self, query: np.ndarray, limit: int) -> list[int]:
-        """The first `limit` leaves, best bin first."""
-        found, queue, made = [], [(0.0, 0, self.root)], 1
-        while queue and len(found) < limit:
+    def visits(self, query: np.ndarray, limit: int, sizes: np.ndarray | None = None, least: int = 0) -> list[int]:
+        """The first `limit` leaves, best bin first, and more until they hold `least` entries
+        by the `sizes` of leaves."""
+        found, queue, made, held = [], [(0.0, 0, self.root)], 1, 0
+        while queue and (len(found) < limit or held < least):
             node = heapq.heappop(queue)[2]
             while node.leaf < 0:
                 far = _distances(query[None], node.centres)[0]
@@ -78,6 +80,7 @@ class Tree:
                         heapq.heappush(queue, (float(far[k]), made := made + 1, child))
                 node = node.children[best]
             found.append(node.leaf)
+            held += 0 if sizes is None else int(sizes[node.leaf])
         return found
 
     def calibrate(self, sample: np.ndarray, k: int, recall: float) -> int:
@@ -157,23 +160,28 @@ def nearest_vectors(spark: SparkSession, vectors: DataFrame, every: int = 100, k
     rank = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     first = usable.withColumn("n", rank).where(F.col("n") <= k + 1)
     entries = store.write(first.groupBy("vector").agg(F.min("vec_id").alias("name"), F.sort_array(F.collect_list("vec_id")).alias("ids")), "entries")
-    sample = entries.select("name", "vector").orderBy(F.xxhash64("name")).limit(SAMPLE_VECTORS).toArrow()
+    # Thinned by hash before it is put in order, so the last task gets a bounded number.
+    chance = F.xxhash64("name").bitwiseAND((1 << 30) - 1) / float(1 << 30)
+    thinned = entries.select("name", "vector").where(chance * entries.count() <= 2.0 * SAMPLE_VECTORS + 100)
+    sample = thinned.orderBy(F.xxhash64("name")).limit(SAMPLE_VECTORS).toArrow()
     points = _matrix(sample["vector"].combine_chunks()) if len(sample) else np.zeros((0, 1))
     tree = Tree(points)
-    shared = spark.sparkContext.broadcast((tree, max(tree.calibrate(points, k, recall), 2)))
+    shared, visited = spark.sparkContext.broadcast(tree), max(tree.calibrate(points, k, recall), 2)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaf = shared.value[0].leaf_of(_matrix(batch.column("vector"))) if batch.num_rows else np.zeros(0, np.int64)
+            leaf = shared.value.leaf_of(_matrix(batch.column("vector"))) if batch.num_rows else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(leaf), batch.column("name"), batch.column("vector")], ["leaf", "name", "vector"])
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, limit = shared.value
         for batch in batches:
-            leaves = [tree.visits(q, limit) for q in _matrix(batch.column("vector"))] if batch.num_rows else []
+            leaves = [shared.value.visits(q, visited, sizes, k + 1) for q in _matrix(batch.column("vector"))] if batch.num_rows else []
             yield pa.RecordBatch.from_arrays([pa.array(leaves, pa.list_(pa.int64())), batch.column("name"), batch.column("vector")], ["leaves", "name", "vector"])
 
     placed = store.write(entries.select("name", "vector").mapInArrow(place, "leaf long, name long, vector array<double>"), "placed")
+    sizes = np.zeros(max(tree.leaves, 1), np.int64)
+    for row in placed.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).collect():  # one row for each leaf
+        sizes[row["leaf"]] = row["n"]
     slices = placed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / SLICE_VECTORS).alias("slices"))
     index = placed.join(F.broadcast(slices), "leaf").select(
         "leaf", F.pmod(F.xxhash64("name"), "slices").alias("slice"), F.lit(1).alias("role"), "name", "vector")

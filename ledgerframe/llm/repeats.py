@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.anchors import cut_pieces
-from ledgerframe.llm.collection_bwt import suffix_order
+from ledgerframe.llm.collection_bwt import MAX_PREFIX, suffix_order
 from ledgerframe.llm.tables import new_store, starts_in_order
 from ledgerframe.llm.text import flat_bytes, ranges, span_hashes, text_blocks
 from ledgerframe.sources.store import TableStore
@@ -234,8 +234,10 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = PASSAGE_B
     Returns `doc` (a struct of all columns but text), n_bytes, n_removed, n_spans (runs of
     removed bytes) and kept (the bytes left). Null counts as empty; texts shorter than a
     passage stay whole. Of rows with equal ids one counts as the earlier; null ids come
-    first. A later copy of a text disappears entirely.
+    first. A later copy of a text disappears entirely. `length` is at most MAX_PREFIX.
     """
+    if length > MAX_PREFIX:
+        raise ValueError(f"passages of more than {MAX_PREFIX} bytes cannot be compared")
     store = new_store(spark, "repeats")
     docs = _numbered(store, docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("doc"),
                                         "doc_id", "text"))

@@ -78,3 +78,12 @@ def test_nearest_vectors(spark):
     assert nearest_vectors(spark, table.limit(0)).count() == 0
     few = nearest_vectors(spark, table.where("vec_id < 4")).toPandas()
     assert few.query_id.tolist() == [0, 0, 0]
+
+
+def test_tight_groups_still_give_enough_neighbours(spark):
+    random_ = np.random.default_rng(6)
+    centres = np.repeat(random_.normal(size=(333, 8)) * 100, 12, axis=0)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(centres + random_.normal(size=centres.shape) / 100)],
+                                  "vec_id long, embedding array<double>")
+    found = nearest_vectors(spark, table).groupBy("query_id").count().collect()
+    assert len(found) == 40 and {r["count"] for r in found} == {10}
