@@ -167,10 +167,11 @@ FROM ids i LEFT JOIN o USING (order_id) LEFT JOIN p USING (order_id) LEFT JOIN s
 
 ORDER_STAGE_TIMES = """
 WITH r AS (SELECT order_id, status_id, min(status_dt) AS at FROM order_statuses WHERE status_dt IS NOT NULL GROUP BY 1, 2),
-t AS (SELECT o.city_id, r.status_id, date_diff('microsecond', c.at, r.at) / 60e6 AS took
+t AS (SELECT o.city_id, r.status_id, date_diff('microsecond', c.at, r.at) AS took
       FROM r JOIN r c ON c.order_id = r.order_id AND c.status_id = 1 AND r.status_id <> 1
       JOIN (SELECT DISTINCT order_id, city_id FROM food_orders) o ON o.order_id = r.order_id)
-SELECT city_id, status_id, count(*) AS orders, avg(took) AS mean_minutes, median(took) AS median_minutes, max(took) AS max_minutes
+SELECT city_id, status_id, count(*) AS orders, avg(took) / 60e6 AS mean_minutes, median(took) / 60e6 AS median_minutes,
+       max(took) / 60e6 AS max_minutes
 FROM t GROUP BY 1, 2
 """
 
