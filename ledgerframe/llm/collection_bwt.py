@@ -1,11 +1,12 @@
 """Suffix order of many short strings, built column by column in sequential files.
 
-The Burrows-Wheeler transform of the collection starts with the last symbol of every
-string. Each round puts one more symbol of each string in front of its suffix. A suffix
-`cS` sorts by `c` and then by the place of `S`, so one stable pass over the transform
-gives the new order, and the common prefix of neighbours `cS`, `cT` is one more than
-that of `S`, `T`: the minimum of the common prefixes between them. Every round reads the
-files of the last round and writes new ones.
+The collection starts with the empty suffix of every string. Each round puts one more
+symbol in front of the newest suffix of every string and inserts the results; suffixes
+of earlier rounds stay as they are. A suffix `cS` stands after all `cT` with `T` before
+`S`, so it is found among the suffixes that start with `c` by the place of `S` alone.
+The common prefix of neighbours `cS`, `cT` is one more than that of `S` and `T`: the
+minimum of the common prefixes between them. Every round reads one set of files from
+front to end and writes the other.
 """
 
 from __future__ import annotations
@@ -34,39 +35,60 @@ def _between(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndar
 
 
 class _Files:
-    """Arrays of one round, each in a file of its own."""
+    """The suffixes found so far, in order, with one file for each property:
+    where a suffix begins (`at`), the bytes it shares with the one before it (`prefix`),
+    and its first symbol with the place of the rest (`key`)."""
 
-    def __init__(self, folder: str):
-        self.folder = folder
-
-    def write(self, **arrays: np.ndarray) -> None:
-        for name, array in arrays.items():
-            array.tofile(os.path.join(self.folder, name))
-
-    def read(self, name: str, kind: type) -> np.ndarray:
-        return np.fromfile(os.path.join(self.folder, name), kind)
+    def __init__(self, folder: str, size: int, key: type):
+        os.mkdir(folder)
+        kinds = {"at": np.int32, "prefix": np.uint8, "key": key}
+        self.at, self.prefix, self.key = (np.memmap(os.path.join(folder, name), kind, "w+", shape=size).view(np.ndarray)
+                                          for name, kind in kinds.items())
 
 
 def suffix_order(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All suffixes of the strings data[starts[i]:starts[i + 1]] in sorted order: where
     each begins in `data`, and the bytes it shares with the one before it (up to 250)."""
     begins, ends = (x[np.diff(starts) > 0].astype(np.int32) for x in (starts[:-1], starts[1:]))
-    first = np.isin(np.arange(len(data) + 1), begins)  # no symbol stands before these
+    if not len(ends):
+        return np.zeros(0, np.int32), np.zeros(0, np.uint8)
+    first = np.zeros(len(data) + 1, bool)  # no symbol stands before these
+    first[begins] = True
+    total = len(ends) + int((ends - begins).sum())
+    bits = total.bit_length()
+    kind = np.int32 if bits < 22 else np.int64
+    place_of = kind((1 << bits) - 1)
     with tempfile.TemporaryDirectory() as folder:
-        files = _Files(folder)
-        # `at` is where a suffix begins; the transform's symbol is the byte before it.
-        files.write(at=ends, prefix=np.zeros(len(ends), np.uint8), open=np.ones(len(ends), bool))
-        for _ in range(int(np.diff(starts).max(initial=0))):
-            at, prefix, more = files.read("at", np.int32), files.read("prefix", np.uint8), files.read("open", bool)
-            source = np.flatnonzero(more)
-            symbols = data[at[source] - 1]
-            order = np.argsort(symbols, kind="stable")
-            source, symbols = source[order], symbols[order]
-            shared = np.zeros(len(source), np.uint8)
-            same = np.flatnonzero(symbols[1:] == symbols[:-1]) + 1
-            shared[same] = np.minimum(_between(prefix, source[same - 1] + 1, source[same]), MAX_PREFIX - 1) + 1
-            grown = at[source] - 1
-            files.write(at=np.concatenate([ends, grown]), prefix=np.concatenate([np.zeros(len(ends), np.uint8), shared]),
-                        open=np.concatenate([np.ones(len(ends), bool), ~first[grown]]))
-        at, prefix = files.read("at", np.int32), files.read("prefix", np.uint8)
-    return at[len(ends):], prefix[len(ends):]
+        old, new = (_Files(os.path.join(folder, name), total, kind) for name in ("even", "odd"))
+        size = len(ends)
+        old.at[:size], old.prefix[:size], old.key[:size] = ends, 0, 0
+        newest = np.arange(size)  # places of the suffixes that grow, in order
+        while len(newest):
+            at = old.at[newest] - 1
+            key = ((data[at].astype(kind) + 1) << bits) + newest.astype(kind)
+            order = np.argsort(data[at], kind="stable")
+            at, key = at[order], key[order]
+            before = np.searchsorted(old.key[:size], key)
+            places, grown = before + np.arange(len(key)), size + len(key)
+
+            kept = np.ones(grown, bool)
+            kept[places] = False
+            for name in ("at", "prefix", "key"):
+                getattr(new, name)[:grown][kept] = getattr(old, name)[:size]
+            new.at[places], new.key[places] = at, key
+
+            # Neighbours changed at the new suffixes and right behind them.
+            changed = np.concatenate([places, places[places + 1 < grown] + 1])
+            left, right = new.key[changed - 1], new.key[changed]
+            same = np.flatnonzero(left >> bits == right >> bits)
+            shared = np.zeros(len(changed), np.uint8)
+            between = _between(old.prefix[:size], (left[same] & place_of) + 1, right[same] & place_of)
+            shared[same] = np.minimum(between, MAX_PREFIX - 1) + 1
+            new.prefix[changed] = shared
+
+            # Keys name places of this round's order from here on.
+            moved = np.cumsum(np.bincount(before, minlength=size)[:size], dtype=kind)
+            new.key[:grown] += moved[new.key[:grown] & place_of]
+            old, new, size = new, old, grown
+            newest = places[~first[at]]
+        return old.at[len(ends):size].copy(), old.prefix[len(ends):size].copy()
