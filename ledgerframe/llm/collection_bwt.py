@@ -39,9 +39,9 @@ class _Files:
     where a suffix begins (`at`), the bytes it shares with the one before it (`prefix`),
     and its first symbol with the place of the rest (`key`)."""
 
-    def __init__(self, folder: str, size: int, key: type):
+    def __init__(self, folder: str, size: int):
         os.mkdir(folder)
-        kinds = {"at": np.int32, "prefix": np.uint8, "key": key}
+        kinds = {"at": np.int32, "prefix": np.uint8, "key": np.int64}
         self.at, self.prefix, self.key = (np.memmap(os.path.join(folder, name), kind, "w+", shape=size).view(np.ndarray)
                                           for name, kind in kinds.items())
 
@@ -55,17 +55,15 @@ def suffix_order(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.n
     first = np.zeros(len(data) + 1, bool)  # no symbol stands before these
     first[begins] = True
     total = len(ends) + int((ends - begins).sum())
-    bits = total.bit_length()
-    kind = np.int32 if bits < 22 else np.int64
-    place_of = kind((1 << bits) - 1)
+    place_of = (1 << 40) - 1  # the lower bits of a key
     with tempfile.TemporaryDirectory() as folder:
-        old, new = (_Files(os.path.join(folder, name), total, kind) for name in ("even", "odd"))
+        old, new = (_Files(os.path.join(folder, name), total) for name in ("even", "odd"))
         size = len(ends)
         old.at[:size], old.prefix[:size], old.key[:size] = ends, 0, 0
         newest = np.arange(size)  # places of the suffixes that grow, in order
         while len(newest):
             at = old.at[newest] - 1
-            key = ((data[at].astype(kind) + 1) << bits) + newest.astype(kind)
+            key = ((data[at].astype(np.int64) + 1) << 40) + newest
             order = np.argsort(data[at], kind="stable")
             at, key = at[order], key[order]
             before = np.searchsorted(old.key[:size], key)
@@ -80,15 +78,15 @@ def suffix_order(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.n
             # Neighbours changed at the new suffixes and right behind them.
             changed = np.concatenate([places, places[places + 1 < grown] + 1])
             left, right = new.key[changed - 1], new.key[changed]
-            same = np.flatnonzero(left >> bits == right >> bits)
+            same = np.flatnonzero(left >> 40 == right >> 40)
             shared = np.zeros(len(changed), np.uint8)
             between = _between(old.prefix[:size], (left[same] & place_of) + 1, right[same] & place_of)
             shared[same] = np.minimum(between, MAX_PREFIX - 1) + 1
             new.prefix[changed] = shared
 
             # Keys name places of this round's order from here on.
-            moved = np.cumsum(np.bincount(before, minlength=size)[:size], dtype=kind)
-            new.key[:grown] += moved[new.key[:grown] & place_of]
+            moved = np.repeat(np.arange(len(before) + 1), np.diff(before, prepend=0, append=size))
+            new.key[:grown] += np.take(moved, new.key[:grown] & place_of, mode="clip")
             old, new, size = new, old, grown
             newest = places[~first[at]]
         return old.at[len(ends):size].copy(), old.prefix[len(ends):size].copy()

@@ -212,12 +212,15 @@ def _cut(texts: DataFrame, length: int) -> DataFrame:
         for block in text_blocks(batches):
             out = []
             for text, parts in zip(block.column("text").to_pylist(), block.column("parts").to_pylist()):
-                body = np.frombuffer((text or "").encode(), np.uint8)
+                whole = (text or "").encode()
+                if not parts:
+                    out.append((len(whole), 0, 0, whole))
+                    continue
+                body = np.frombuffer(whole, np.uint8)
                 change = np.zeros(len(body) + 2, np.int32)
-                if parts:
-                    at = np.array([p["at"] for p in parts])
-                    np.add.at(change, at + 1, 1)
-                    np.add.at(change, at + np.array([p["strings"] for p in parts]) + length, -1)
+                at = np.array([p["at"] for p in parts])
+                np.add.at(change, at + 1, 1)
+                np.add.at(change, at + np.array([p["strings"] for p in parts]) + length, -1)
                 gone = np.cumsum(change)[:-1] > 0  # with one entry before the text
                 out.append((len(body), int(gone.sum()), int((gone[1:] & ~gone[:-1]).sum()), body[~gone[1:]].tobytes()))
             yield pa.RecordBatch.from_arrays(
