@@ -365,6 +365,31 @@ def insert_sales(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return apply_defaults(records.where(known), "given", SALE_DEFAULTS), records.where(~known)
 
 
+def _add_missing(table: DataFrame, rows: DataFrame, order_by: list[str]) -> DataFrame:
+    """`table` with those of `rows` that it lacks, numbered after its largest id. Equal rows
+    are told apart by their number: a table with one of two equal rows gets the other."""
+    missing = rows.select(*table.drop("id").columns).exceptAll(table.drop("id"))
+    return table.unionByName(assign_keys(missing, order_by, after=table.agg(F.max("id"))))
+
+
+def load_into_shop(store: TableStore, shop: CarShop, raw: DataFrame, name: str) -> CarShop:
+    """Bring the six tables up to date with `raw`, all exports so far, and write them as `name`.
+
+    Rows already in a table keep their id. Sales are looked up anew over all exports, as a new
+    client or car can also add rows for an older sale."""
+    def write(kind: str, rows: DataFrame, order_by: list[str]) -> DataFrame:
+        return store.write(_add_missing(getattr(shop, kind), rows, order_by), f"{name}_{kind}")
+
+    staged = store.write(split_sales(raw), f"{name}_staged")
+    clients = write("clients", build_clients(raw), ["phone", "first_name", "last_name"])
+    countries = write("countries", build_countries(staged), ["name"])
+    brands = write("brands", build_brands(staged, countries), ["name"])
+    colors = write("colors", build_colors(staged), ["name"])
+    cars = write("cars", build_cars(staged, brands), ["name", "brand", "gasoline_consumption"])
+    sales = write("sales", build_sales(staged, clients, colors, cars), ["sale_date", "client_id", "car_id", "color_id"])
+    return CarShop(raw, staged, clients=clients, countries=countries, brands=brands, colors=colors, cars=cars, sales=sales)
+
+
 def delete_from_shop(shop: CarShop, country: str, brand: str, color: str, phone_prefix: str) -> dict[str, DataFrame]:
     """The six tables after deleting one country, one brand, one colour, the cars of
     unknown consumption and the clients whose phone starts with `phone_prefix`.
@@ -445,6 +470,23 @@ def car_shop_build_job(spark: SparkSession, folder: str) -> DataFrame:
     return sales
 
 
+def car_shop_next_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill the shop with the sales before 2023, load the later ones into it, twice, and list
+    all sales with the load that added them. The second time changes nothing."""
+    raw = _raw(spark, folder)
+    store = TableStore(spark, run_folder(spark, "car_shop_next_load"))
+    built = build_car_shop(raw.where("date is null or date < date'2023-01-01'"))
+    first = CarShop(built.raw, built.staged, **{name: store.write(getattr(built, name), f"first_{name}") for name in
+                                                ("clients", "countries", "brands", "colors", "cars", "sales")})
+    shop = load_into_shop(store, load_into_shop(store, first, raw, "second"), raw, "again")
+    last = F.coalesce(first.sales.agg(F.max("id")).scalar(), F.lit(0))
+    return (shop.sales.join(shop.clients.withColumnRenamed("id", "client_id"), "client_id")
+            .join(shop.cars.select(F.col("id").alias("car_id"), "brand", F.col("name").alias("car")), "car_id")
+            .join(shop.colors.select(F.col("id").alias("color_id"), F.col("name").alias("color")), "color_id")
+            .select("id", F.when(F.col("id") <= last, 1).otherwise(2).alias("load"), "first_name", "last_name", "phone",
+                    "brand", "car", "color", "sale_date", "car_price", "discount", "discounted_price"))
+
+
 def car_shop_delete_job(spark, folder):
     """Delete master rows of the shop, write all six tables, and list the sales left."""
     store = TableStore(spark, run_folder(spark, "car_shop_delete"))

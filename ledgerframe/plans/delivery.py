@@ -265,6 +265,49 @@ def dish_pairs(orders: DataFrame, dishes: DataFrame) -> DataFrame:
     return counts.where("item_a < item_b").select("item_a", "item_b", "name_a", "name_b", "together", lift.alias("lift"))
 
 
+def countable_baskets(orders: DataFrame, dishes: DataFrame) -> DataFrame:
+    """Each order with at least one known dish, once: user_id in lower case, order_dt, order_id
+    and its different dishes (`items`)."""
+    lines = orders.select(F.lower("user_id").alias("user_id"), "order_dt", "order_id", F.explode("lines.item").alias("item"))
+    return (lines.join(dishes.select(F.col("object_id").alias("item")), "item", "left_semi")
+            .groupBy("user_id", "order_dt", "order_id").agg(F.sort_array(F.collect_set("item")).alias("items")))
+
+
+def latest_baskets(baskets: DataFrame) -> DataFrame:
+    """The latest order of every user with several: user_id, items."""
+    latest = F.max(F.struct("order_dt", "order_id", "items"))
+    return (baskets.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), latest.alias("latest"))
+            .where("n > 1").select("user_id", "latest.items"))
+
+
+def dish_suggestions(orders: DataFrame, dishes: DataFrame, count: int = 5, prior_orders: float = 30.0) -> DataFrame:
+    """The `count` dishes every user is likeliest to order next, best first.
+
+    A dish counts by the user's own orders of it, plus its share of all orders as if the user had
+    made `prior_orders` average orders before. So newcomers get what is popular, and regulars what
+    they like. The latest order of users with several is held back, to judge the suggestions by.
+
+    Orders are added up by user and dish, and held-back ones taken off, so no task holds the
+    orders of a busy user. Of dishes new to a user only the most popular can be among the best, so
+    users meet `count` dishes and their own, not all. Equal dishes are ordered by id."""
+    baskets = countable_baskets(orders, dishes).checkpoint()
+    signed = (baskets.select("user_id", "items", F.lit(1).alias("n"))
+              .union(latest_baskets(baskets).select("user_id", "items", F.lit(-1))))
+    own = (signed.select("user_id", F.explode("items").alias("item"), "n")
+           .groupBy("user_id", "item").agg(F.sum("n").alias("n")).where("n > 0").checkpoint())
+    remaining = signed.agg(F.greatest(F.sum("n"), F.lit(1))).scalar()
+    ordered = own.groupBy("item").agg(F.sum("n").alias("orders"))
+    known = (dishes.select(F.col("object_id").alias("item"), "name").join(ordered, "item", "left")
+             .withColumn("share", F.coalesce("orders", F.lit(0)) / remaining))
+    popular = known.orderBy(F.desc("share"), "item").limit(count).agg(F.collect_list("item")).scalar()
+    users = orders.select(F.lower("user_id").alias("user_id")).distinct()
+    likely = (own.union(users.select("user_id", F.explode(popular).alias("item"), F.lit(0)))
+              .groupBy("user_id", "item").agg(F.sum("n").alias("n")).join(known, "item"))
+    best = Window.partitionBy("user_id").orderBy(F.desc(F.col("n") + prior_orders * F.col("share")), "item")
+    return (likely.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
+            .select("user_id", "rank", "item", "name"))
+
+
 def order_cohorts(orders: DataFrame) -> DataFrame:
     """Per month of first order and month since, the users who ordered again and what they spent.
 
@@ -509,6 +552,10 @@ def dish_pairs_job(spark, folder):
     return dish_pairs(*_read(spark, folder, "food_orders", "dishes"))
 
 
+def dish_suggestions_job(spark, folder):
+    return dish_suggestions(*_read(spark, folder, "food_orders", "dishes"))
+
+
 def visitor_sessions_job(spark, folder):
     return visitor_sessions(_read(spark, folder, "user_logs")[0])
 
