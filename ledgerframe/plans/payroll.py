@@ -10,9 +10,13 @@ the employee's changes sorted by call and position, with constant memory.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +33,7 @@ TODAY = "2024-04-01"
 HISTORY_START = "2020-12-26"
 CLOSED = "Project already closed"
 INVALID_HOURS = "Invalid hours"
+RATE_RANGE = "Rate out of range"
 BONUS_CAP = 16
 OVERTIME_AFTER = 160
 
@@ -307,6 +312,136 @@ def project_overruns(projects: DataFrame, logs: DataFrame) -> DataFrame:
 
 # Replay of the whole call log ----------------------------------------------------------------
 
+_REFUSED = 2
+_INT = np.iinfo(np.int32)
+_CHANGE = np.dtype([("call_id", "i8"), ("position", "i4"), ("place", "i8"), ("value", "i8"), ("given", "?")])
+ROWS_AT_ONCE = 50_000
+STEPS_KEPT = 25  # so many indexings after each other before their rates go to shared storage
+
+
+def _read_share(batches: Iterator[pa.RecordBatch]) -> tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]:
+    """Some employees, their rates, which of these are known, and their changes in order.
+    Employees sharing a lower-cased id all take a change; a NULL id matches nothing."""
+    found = [batch.to_pandas(integer_object_nulls=True) for batch in batches]
+    rows = pd.concat(found) if found else pd.DataFrame(columns=["kind", "call_id", "position", "key", "id", "name", "value"])
+    people = rows[rows["kind"] == _EMPLOYEE].reset_index(drop=True)
+    places = people[["key"]].assign(place=people.index).dropna()
+    steps = rows.loc[rows["kind"] == _STEP, ["call_id", "position", "key", "value"]].merge(places, on="key")
+    changes = np.zeros(len(steps), _CHANGE)
+    for name in ("call_id", "position", "place"):
+        changes[name] = steps[name].to_numpy(np.int64)
+    changes["given"] = steps["value"].notna()
+    changes["value"] = [0 if pd.isna(v) else int(v) for v in steps["value"]]
+    rate = np.array([0 if pd.isna(v) else int(v) for v in people["value"]], np.int64)
+    return people[["id", "name"]], rate, people["value"].notna().to_numpy(bool), np.sort(changes, order=["call_id", "position", "place"])
+
+
+def _apply_changes(rate: np.ndarray, known: np.ndarray, changes: np.ndarray) -> np.ndarray:
+    """Change the rates in order. Tells the new `value` of each change, if it is `given`, and if it
+    `fits` an int; if not, the employee keeps the old rate."""
+    out = np.zeros(len(changes), [*_CHANGE.descr, ("fits", "?")])
+    for k, (call_id, position, place, value, given) in enumerate(changes.tolist()):
+        new = _step(int(rate[place]) if known[place] else None, value if given else None)
+        fits = new is None or _INT.min <= new <= _INT.max
+        if fits:
+            rate[place], known[place] = new or 0, new is not None
+        out[k] = call_id, position, place, rate[place], new is not None, fits
+    return out
+
+
+def _apply_indexing(rate: np.ndarray, known: np.ndarray, p: int, total: int, n: int) -> np.ndarray:
+    """Raise the rates as `index_rates` does, `total` being the sum of all `n` known ones. Tells
+    which new rates fit an int; the others stay as they were."""
+    exact = rate if abs(p) < _INT.max - 2 else rate.astype(object)  # the product needs more than 64 bits
+    change = exact * np.where(rate * n < total, p + 2, p)
+    new = exact + np.where(change < 0, -1, 1) * (abs(change) // 100)
+    fits = known & np.asarray((new >= _INT.min) & (new <= _INT.max), bool)
+    rate[fits] = new[fits].astype(np.int64)
+    return fits
+
+
+def _rate_totals(log: DataFrame, indexings: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
+    """(call_id, p, sum, count) of all rates that each indexing (call_id, p) finds.
+
+    The rates stay where they are, a share of the employees in each task; one short job for
+    each indexing takes them on to the next one and adds them up."""
+    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(_read_share(batches)[1:])], pa.binary())], ["share"])
+
+    def go_on(share: tuple, last: tuple | None, until: int) -> tuple:
+        rate, known, changes = share
+        if last is not None:
+            _apply_indexing(rate, known, *last[1:])
+        end = int(np.searchsorted(changes["call_id"], until))
+        _apply_changes(rate, known, changes[:end])
+        return rate, known, changes[end:].copy()
+
+    spark = log.sparkSession
+    n = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    shares = log.repartition(n, "key").mapInArrow(load, "share binary").rdd.map(lambda row: pickle.loads(row.share))
+    found, held = [], []
+    for k, (call_id, p) in enumerate(indexings):
+        last = found[-1] if found else None
+        shares = shares.map(lambda share, last=last, until=call_id: go_on(share, last, until)).persist(StorageLevel.MEMORY_AND_DISK)
+        held.append(shares)
+        if k % STEPS_KEPT == STEPS_KEPT - 1:
+            shares.checkpoint()
+        sums = shares.map(lambda share: (int(share[0][share[1]].sum()), int(share[1].sum()))).collect()
+        found.append((call_id, p, sum(s for s, _ in sums), sum(c for _, c in sums)))
+        if len(held) > 1:
+            held.pop(0).unpersist()
+    for shares in held:
+        shares.unpersist()
+    return found
+
+
+def replay_rates(employees: DataFrame, changes: DataFrame, indexings: DataFrame) -> DataFrame:
+    """Rate changes (see `fold_state`) and indexings (call_id, p) in the order of their calls.
+
+    An indexing needs the mean of all rates at that moment. These are found first; then every
+    task replays the whole log for its share of the employees. Returns the rows of `fold_state`,
+    with position 0 for an indexing, and kind 2 rows: calls (position 0: an indexing) with a
+    new rate that is no int. Such a rate is refused; the call's other rates count.
+    """
+    people = employees.select(F.lower("id").alias("key"), F.lit(_EMPLOYEE).alias("kind"), F.lit(None).cast("bigint").alias("call_id"),
+                              F.lit(None).cast("int").alias("position"), "id", "name", F.col("rate").cast("bigint").alias("value"))
+    steps = changes.select(F.col("employee_key").alias("key"), F.lit(_STEP).alias("kind"), "call_id", "position",
+                           F.col("rate_change").cast("bigint").alias("value"))
+    log = people.unionByName(steps, allowMissingColumns=True)
+    totals = _rate_totals(log, [(r.call_id, r.p) for r in indexings.select("call_id", "p").orderBy("call_id").collect()])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        people, rate, known, changes = _read_share(batches)
+        ids, names = (pa.array(people[c], pa.string()) for c in ("id", "name"))
+
+        def rows(kind: int, call_id: np.ndarray | None, position: np.ndarray | None, place: np.ndarray, value: np.ndarray,
+                 given: np.ndarray) -> Iterator[pa.RecordBatch]:
+            for at in range(0, len(place), ROWS_AT_ONCE):
+                part = slice(at, at + ROWS_AT_ONCE)
+                who, none = pa.array(place[part]), pa.nulls(len(place[part]), pa.int64())
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.full(len(who), kind, np.int32)), none if call_id is None else pa.array(call_id[part]),
+                    (none if position is None else pa.array(position[part])).cast(pa.int32()), ids.take(who),
+                    names.take(who) if kind == _EMPLOYEE else none.cast(pa.string()), pa.array(value[part], mask=~given[part])],
+                    ["kind", "call_id", "position", "id", "name", "rate"])
+
+        for call_id, *indexing in [*totals, (None,)]:
+            end = len(changes) if call_id is None else int(np.searchsorted(changes["call_id"], call_id))
+            for at in range(0, end, ROWS_AT_ONCE):
+                done = _apply_changes(rate, known, changes[at:min(end, at + ROWS_AT_ONCE)])
+                for kind, part in ((_STEP, done[done["fits"]]), (_REFUSED, done[~done["fits"]])):
+                    yield from rows(kind, *(part[c] for c in ("call_id", "position", "place", "value", "given")))
+            changes = changes[end:]
+            if call_id is not None:
+                fits = _apply_indexing(rate, known, *indexing)
+                # one row is enough to tell that the call had a rate refused
+                for kind, place in ((_STEP, np.flatnonzero(fits)), (_REFUSED, np.flatnonzero(known & ~fits)[:1])):
+                    yield from rows(kind, np.full(len(place), call_id), np.zeros(len(place), np.int32), place, rate[place], known[place])
+        yield from rows(_EMPLOYEE, None, None, np.arange(len(rate)), rate, known)
+
+    return log.repartition("key").mapInArrow(run, _STATE_SCHEMA)
+
+
 def replay(employees: DataFrame, projects: DataFrame, logs: DataFrame, calls: DataFrame,
            store: TableStore, today: str = TODAY) -> dict[str, DataFrame]:
     """Apply every valid payroll call in call_id order, each seeing the state the
@@ -314,18 +449,11 @@ def replay(employees: DataFrame, projects: DataFrame, logs: DataFrame, calls: Da
 
     Closing and work logging only interact through call order, so they are
     resolved with joins: a work entry is refused when an earlier call closed its
-    project, and a close counts the work rows accepted before it. Rates change by
-    ordered folds, except that an indexing uses the mean of all current rates; the
-    log is therefore cut at each indexing call. Each segment is one shuffle of the
-    employees with the segment's changes, folded per employee in parallel, and one
-    written table holding both the new rates and the steps; writing it cuts the
-    plan's lineage.
+    project, and a close counts the work rows accepted before it. Rates change in
+    call order (see `replay_rates`).
     """
     entries = store.write(K.log_work_args(calls), "log_work_calls")
     closes = store.write(K.close_project_args(calls), "close_calls")
-    changes = store.write(K.rate_change_args(calls).select("call_id", "position", "employee_key", "rate_change"),
-                          "rate_changes")
-    cuts = [(r.call_id, r.p) for r in K.indexing_args(calls).orderBy("call_id").collect()]
 
     proj = _projects(projects)
     known = closes.join(proj, "project_key")
@@ -338,37 +466,21 @@ def replay(employees: DataFrame, projects: DataFrame, logs: DataFrame, calls: Da
     extra = accepted.select("call_id", F.col("project_id").alias("project_key"), "employee_id", "work_hours")
     new_projects, bonus, close_rejected = close_projects(projects, logs, closes, extra)
 
-    current = employees.select("id", "name", "rate")
-    history = []
-    lower = None
-    for i, (cut, p) in enumerate(cuts + [(None, None)]):
-        seg = changes
-        if lower is not None:
-            seg = seg.where(F.col("call_id") > lower)
-        if cut is not None:
-            seg = seg.where(F.col("call_id") < cut)
-        # employees and the segment's changes are folded in one pass and written
-        # once; the new rates and the history (with the steps of the indexing
-        # that opened the segment) are both read from that table
-        state = store.write(fold_state(current, seg, opening_call=lower), f"state_{i}")
-        history.append(history_rows(state_steps(state), today))
-        current = state_employees(state)
-        if cut is not None:
-            # the indexing stays lazy: its mean reads the files just written, and it is
-            # materialised together with the next segment's fold
-            current = index_rates(current, int(p))
-        lower = cut
-    rate_steps = history[0]
-    for h in history[1:]:
-        rate_steps = rate_steps.unionByName(h)
+    changes = store.write(K.rate_change_args(calls).select("call_id", "position", "employee_key", "rate_change"),
+                          "rate_changes")
+    state = store.write(replay_rates(employees, changes, K.indexing_args(calls)), "rates")
+    rate_steps = history_rows(state_steps(state), today)
+    routine = F.when(F.col("position") == 0, "indexing_salary").otherwise("update_employees_rate")
+    rate_rejected = (state.where(F.col("kind") == _REFUSED).select("call_id", routine.alias("routine"), F.lit(RATE_RANGE).alias("message"))
+                     .distinct())
     work_logs = logs.unionByName(accepted.drop("call_id")).unionByName(bonus)
     return {
-        "employees": current,
+        "employees": state_employees(state),
         "projects": new_projects,
         "work_logs": work_logs,
         "rate_history": rate_steps.orderBy("call_id", "position").drop("call_id", "position"),
         "rate_steps": rate_steps,
-        "rejected": log_rejected.unionByName(close_rejected),
+        "rejected": log_rejected.unionByName(close_rejected).unionByName(rate_rejected),
     }
 
 

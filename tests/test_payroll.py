@@ -199,3 +199,16 @@ def test_fold_state_equals_a_sequential_loop(spark, staff, changes, opening):
     assert got_emp == sorted(map(tuple, people), key=repr)
     got_steps = sorted(map(tuple, payroll.state_steps(state).collect()), key=repr)
     assert got_steps == sorted(want_steps, key=repr)
+
+
+def test_replay_goes_on_when_rates_reach_the_largest_int(spark, tmp_path):
+    from ledgerframe.sources.store import TableStore
+    emp = employees(spark, [(E1, "A B", 2_000_000_000), (E2, "C D", 100)])
+    c = calls(spark, [("indexing_salary", '{"p": 5}'), ("indexing_salary", '{"p": 5}'),
+                      ("update_employees_rate", f'[{{"employee_id": "{E1}", "rate_change": 50}}, {{"employee_id": "{E2}", "rate_change": 50}}]')])
+    out = payroll.replay(emp, _projects(spark, [(P1, True, 1)]), _logs(spark, [(E1, P1, 1)]), c, TableStore(spark, str(tmp_path / "replay")))
+    assert {r.id: r.rate for r in out["employees"].collect()} == {E1: 2_100_000_000, E2: 171}
+    assert sorted((r.call_id, r.routine, r.message) for r in out["rejected"].collect()) == [
+        (2, "indexing_salary", "Rate out of range"), (3, "update_employees_rate", "Rate out of range")]
+    assert sorted((r.call_id, r.employee_id, r.rate) for r in out["rate_steps"].collect()) == sorted([
+        (1, E1, 2_100_000_000), (1, E2, 107), (2, E2, 114), (3, E2, 171)])
