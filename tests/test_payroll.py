@@ -212,3 +212,12 @@ def test_replay_goes_on_when_rates_reach_the_largest_int(spark, tmp_path):
         (2, "indexing_salary", "Rate out of range"), (3, "update_employees_rate", "Rate out of range")]
     assert sorted((r.call_id, r.employee_id, r.rate) for r in out["rate_steps"].collect()) == sorted([
         (1, E1, 2_100_000_000), (1, E2, 107), (2, E2, 114), (3, E2, 171)])
+
+
+def test_rate_history_of_the_replay_leaves_out_refused_rates(spark, tmp_path):
+    tables = {"employees": employees(spark, [(E1, "A B", -2_000_000_000), (E2, "C D", 100)]), "projects": _projects(spark, [(P1, True, 1)]),
+              "work_logs": _logs(spark, [(E1, P1, 1)]), "routine_calls": calls(spark, [("indexing_salary", '{"p": 6}')] * 2)}
+    for name, rows in tables.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    got = payroll.payroll_rate_history_replay_job(spark, str(tmp_path)).collect()
+    assert [(r.call_id, r.position, r.employee_id, r.rate) for r in got] == [(1, 0, E2, 106), (2, 0, E2, 112)]
