@@ -58,11 +58,13 @@ def sessions(events: DataFrame, by: str, at: str, gap: str, day: str = "_day") -
 
     Gaps are found within each day. One row per key and day then tells how many sessions
     began before it and whether its first event continues the last one, so no task sorts
-    all events of a busy key.
+    all events of a busy key. If `events` have their date in `day` and are partitioned by
+    key and day, they are not shuffled again.
     """
     gap = F.expr(f"INTERVAL {gap}")
     inside = Window.partitionBy(by, day).orderBy(at)
-    cut = events.withColumn(day, F.to_date(at)).withColumn(
+    dated = events if day in events.columns else events.withColumn(day, F.to_date(at))
+    cut = dated.withColumn(
         "_new", F.coalesce((F.col(at) > F.lag(at).over(inside) + gap).cast("long"), F.lit(0)))
     local = cut.withColumn("_local", F.sum("_new").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     days = cut.groupBy(by, day).agg(F.min(at).alias("_first"), F.max(at).alias("_last"), F.sum("_new").alias("_cuts"))

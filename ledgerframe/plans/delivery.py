@@ -25,6 +25,7 @@ PAID = 2
 CREATED = 1
 LOG_BUCKETS = 3
 USER_BUCKETS = 8
+ROWS_PER_BUCKET = 500_000  # a task reads a bucket, so more rows need more of them
 SESSION_GAP = "30 MINUTES"
 VISIT_STAGES = ["cart", "order", "payment"]
 MINUTE = 60_000_000  # microseconds
@@ -401,12 +402,16 @@ def daily_visitors(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def visitor_sessions(logs: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     """Visits: a visitor's events with no longer pause than `gap`, and how far each visit got."""
-    timed = distinct_logs(logs.where(F.col("datetime").isNotNull()), ["visitor_uuid", "user_id", "event", "datetime"])
-    events = timed.select(F.lower("visitor_uuid").alias("visitor_uuid"), F.lower("user_id").alias("user_id"), "datetime",
+    # copies of a row share visitor and day, so one shuffle serves removing them and cutting the days
+    placed = (logs.where(F.col("datetime").isNotNull()).withColumn("visitor_uuid", F.lower("visitor_uuid"))
+              .withColumn("_day", F.to_date("datetime")).select("log_id", "visitor_uuid", "_day", "user_id", "event", "datetime")
+              .repartition(user_buckets(logs), "visitor_uuid", "_day"))
+    timed = distinct_logs(placed, ["visitor_uuid", "_day", "user_id", "event", "datetime"])
+    events = timed.select("visitor_uuid", "_day", F.lower("user_id").alias("user_id"), "datetime",
                           *[(F.col("event") == stage).alias(f"reached_{stage}") for stage in VISIT_STAGES])
     return sessions(events, "visitor_uuid", "datetime", gap).groupBy("visitor_uuid", "session_no").agg(
         F.min("datetime").alias("started"), F.max("datetime").alias("ended"), F.count(F.lit(1)).alias("events"),
-        F.count_distinct("user_id").alias("users"),
+        F.size(F.collect_set("user_id")).cast("bigint").alias("users"),  # one person's visit has few
         *[F.coalesce(F.bool_or(f"reached_{stage}"), F.lit(False)).alias(f"reached_{stage}") for stage in VISIT_STAGES])
 
 
@@ -564,6 +569,11 @@ def order_cohorts_job(spark, folder):
     return order_cohorts(_read(spark, folder, "food_orders")[0])
 
 
+def user_buckets(logs: DataFrame) -> int:
+    """How many buckets by user keep each one small."""
+    return max(USER_BUCKETS, -(-logs.count() // ROWS_PER_BUCKET))
+
+
 def order_lead_up_job(spark, folder):
     """Write orders and event log in equal buckets by user, and look back from every order."""
     orders, logs = _read(spark, folder, "food_orders", "user_logs")

@@ -1,6 +1,7 @@
 import pytest
 
 from ledgerframe.plans import delivery, reference_sql
+from ledgerframe.sources.raw import RAW_SCHEMAS
 from tests.oracle import assert_same
 
 
@@ -30,3 +31,14 @@ def test_daily_visitors_are_exact_events_and_close_visitors(spark, sf):
     for day, events, visitors in exact:
         assert got[day][0] == events
         assert abs(got[day][1] - visitors) <= 0.05 * visitors
+
+
+def test_larger_logs_get_more_buckets(spark):
+    assert delivery.user_buckets(spark.range(100)) == delivery.USER_BUCKETS
+    assert delivery.user_buckets(spark.range(20_000_001)) == 41
+
+
+def test_visits_shuffle_the_log_once_before_they_are_cut(spark, capsys):
+    logs = spark.createDataFrame([], RAW_SCHEMAS["user_logs"])
+    delivery.visitor_sessions(logs).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") <= 5
