@@ -582,8 +582,10 @@ def order_lead_up_job(spark, folder):
     placed = distinct_orders(orders, ["user_id", "order_dt"]).select("order_id", user, "order_dt")
     timed = distinct_logs(logs.where("user_id is not null and datetime is not null"), ["user_id", "datetime", "event"])
     seen = timed.select(user, "datetime", F.col("event").startswith("error:").alias("error"))
-    return order_lead_up(store.write_bucketed(placed, "orders", USER_BUCKETS, "user_id"),
-                         store.write_bucketed(seen, "user_logs", USER_BUCKETS, "user_id"))
+    n = user_buckets(logs)
+    # one task writes a bucket, as one file
+    return order_lead_up(*[store.write_bucketed(rows.repartition(n, "user_id"), name, n, "user_id")
+                           for rows, name in ((placed, "orders"), (seen, "user_logs"))])
 
 
 def logs_rebucket_job(spark, folder):
