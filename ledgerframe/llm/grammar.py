@@ -6,6 +6,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+COUNTER_BITS = 18
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+
 
 @dataclass
 class Grammar:
@@ -50,12 +53,17 @@ def compress(ids: np.ndarray, terminals: int, min_uses: int = 24, rounds: int =
         if len(symbols) < 2 * min_uses:
             break
         codes = (symbols[:-1].astype(np.int64) << 32) | symbols[1:]
-        found, uses = np.unique(codes, return_counts=True)
-        found = found[uses >= min_uses]
+        # A frequent pair makes its counter frequent too, so only pairs of such counters are sorted.
+        counter = (codes.view(np.uint64) * _SPREAD >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+        likely = np.flatnonzero((np.bincount(counter, minlength=1 << COUNTER_BITS) >= min_uses)[counter])
+        found, inverse, uses = np.unique(codes[likely], return_inverse=True, return_counts=True)
+        frequent = uses >= min_uses
+        found = found[frequent]
         if not len(found):
             break
-        place = np.minimum(np.searchsorted(found, codes), len(found) - 1)
-        hit = found[place] == codes
+        hit, place = np.zeros(len(codes), bool), np.zeros(len(codes), np.int64)
+        hit[likely] = frequent[inverse]
+        place[likely] = (np.cumsum(frequent) - 1)[inverse]
         # In a run of overlapping pairs every second one is taken.
         index = np.arange(len(hit))
         run_start = np.maximum.accumulate(np.where(hit & ~np.append(False, hit[:-1]), index, 0))

@@ -55,13 +55,44 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
+@lru_cache(maxsize=1)
+def token_sizes(path: str) -> np.ndarray:
+    """The number of bytes that each id stands for: byte-level tokens have a character for each."""
+    vocabulary = load_tokenizer(path).get_vocab(with_added_tokens=True)
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+    return sizes
+
+
+def encode_words(tokenizer, sizes: np.ndarray, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words in a row, and how many each word has.
+
+    The words are encoded as one text. Those that start with a space and a printable character
+    end the token before them wherever they stand; the others come first, each as a text of its own."""
+    joins = np.array([len(w) > 1 and w[0] == 0x20 and bool(_WORD_START[w[1]]) for w in words])
+    apart = [w for w, join in zip(words, joins.tolist()) if not join]
+    joined = b"".join(w for w, join in zip(words, joins.tolist()) if join)
+    texts = [*apart, joined]
+    found = [e.ids for e in tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)]
+    counts = np.zeros(len(words), np.int64)
+    counts[~joins] = [len(x) for x in found[:-1]]
+    together = np.array(found[-1], np.uint32)
+    ends = np.cumsum([len(w) for w, join in zip(words, joins.tolist()) if join])
+    counts[joins] = np.diff(np.searchsorted(np.cumsum(sizes[together]), ends, side="right"), prepend=0)
+    ids = np.empty(int(counts.sum()), np.uint32)
+    own = np.repeat(joins, counts)
+    ids[own] = together
+    ids[~own] = np.fromiter((i for x in found[:-1] for i in x), np.uint32, int((~own).sum()))
+    return ids, counts
+
+
 class WordTokenizer:
     """Encodes many texts at a time. Ids of words seen before come from a dictionary,
     which starts anew when it holds `limit` words. Use one for each task, so that its
     memory is free for the next one."""
 
     def __init__(self, path: str, limit: int = 500_000):
-        self.tokenizer = load_tokenizer(path)
+        self.tokenizer, self.sizes = load_tokenizer(path), token_sizes(path)
         self.limit = limit
         self._clear()
 
@@ -71,15 +102,14 @@ class WordTokenizer:
         self.ends = np.zeros(self.limit + 1, np.int64)
 
     def _add(self, words: list[bytes]) -> None:
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        ids = [e.ids for e in encoded]
+        ids, counts = encode_words(self.tokenizer, self.sizes, words)
         used, n = len(self.slots), self.ends[len(self.slots)]
-        ends = n + np.cumsum([len(x) for x in ids])
+        ends = n + np.cumsum(counts)
         while ends[-1] > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         if used + len(words) + 1 > len(self.ends):
             self.ends = np.concatenate([self.ends, np.zeros(len(words) + len(self.ends), np.int64)])
-        self.ids[n:ends[-1]] = np.fromiter((i for x in ids for i in x), np.uint32, ends[-1] - n)
+        self.ids[n:ends[-1]] = ids
         self.ends[used + 1:used + 1 + len(words)] = ends
         self.slots.update(zip(words, range(used, used + len(words))))
 

@@ -16,7 +16,7 @@ from ledgerframe.llm.lexicon import Lexicon, build_lexicon
 from ledgerframe.llm.packing import pack, pack_documents, sum_of_squares
 from ledgerframe.llm.text import flat_bytes
 from ledgerframe.llm.token_files import read_document, read_token_files, write_token_files
-from ledgerframe.llm.tokens import WordTokenizer, tokenizer_path
+from ledgerframe.llm.tokens import WordTokenizer, encode_words, token_sizes, tokenizer_path
 from tests.llm.rows import ODD, documents
 
 PIECES = st.lists(st.sampled_from(["a", "The", " ", "  ", "\n", "\n\n", ".", "...", "'s", "don't", "é", " ", "中", "42",
@@ -32,6 +32,20 @@ def ids_of(library, text):
     return library.encode(text or "", add_special_tokens=False).ids
 
 
+def test_words_are_encoded_as_one_text(library):
+    words = [b"The", b" a", b".", " naïve\n".encode(), b" <|endoftext|>", b"\n", b" 's  ", " 中文".encode(), b" ", b" ing"]
+    sizes = []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return library.encode_batch_fast(texts, **options)
+
+    ids, counts = encode_words(Watched(), token_sizes(tokenizer_path()), words)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [ids_of(library, w.decode()) for w in words]
+    assert sizes == [5]  # four words apart, and all that start with a space and a character
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(PIECES, min_size=1, max_size=4))
 def test_encoders_match_the_library(texts):
