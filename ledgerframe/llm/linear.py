@@ -5,20 +5,22 @@ from __future__ import annotations
 import numpy as np
 
 
-def hinge_dual_descent(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray,
-                       width: int, cost: float = 1.0, rounds: int = 12, seed: int = 7) -> np.ndarray:
+def hinge_dual_descent(rows: list[np.ndarray], scale: np.ndarray, labels: np.ndarray, cost: float = 1.0,
+                       rounds: int = 12, seed: int = 7) -> np.ndarray:
     """Weights of a linear model with hinge loss, fitted on its dual one row at a time.
 
-    Row i holds columns[rows[i]:rows[i + 1]] with the given values; labels are -1 or 1.
+    A row is given by its columns; their values are `scale` of the column, over the root of
+    the row's length, and are worked out when needed. Labels are -1 or 1.
     Each step solves exactly for the row's own multiplier, between 0 and `cost`.
     """
-    weights, alpha = np.zeros(width), np.zeros(len(labels))
-    norms = np.add.reduceat(np.append(values ** 2, 0.0), rows[:-1]) * (np.diff(rows) > 0)
+    weights, alpha = np.zeros(len(scale)), np.zeros(len(labels))
+    norms = np.array([np.square(scale[own] / np.sqrt(max(len(own), 1))).sum() for own in rows])
     random, active = np.random.default_rng(seed), np.flatnonzero(norms > 0)
     for _ in range(rounds):
         largest = 0.0
         for i in random.permutation(active).tolist():
-            own, x = columns[rows[i]:rows[i + 1]], values[rows[i]:rows[i + 1]]
+            own = rows[i]
+            x = scale[own] / np.sqrt(len(own))
             gradient = labels[i] * weights[own].dot(x) - 1
             new = min(max(alpha[i] - gradient / norms[i], 0.0), cost)
             if new != alpha[i]:

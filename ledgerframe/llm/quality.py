@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.llm.linear import fit_logistic, hinge_dual_descent, probability
 from ledgerframe.llm.samples import fold, labelled_texts
-from ledgerframe.llm.text import flat_bytes, lower_ascii, span_hashes, text_blocks, word_spans
+from ledgerframe.llm.text import flat_bytes, lower_ascii, release_memory, span_hashes, text_blocks, word_spans
 
 SAMPLE_PER_LABEL = 4000
 FEATURE_BITS = 17
@@ -92,22 +92,22 @@ def fit_quality(sample: pa.Table) -> QualityModel:
     width = 1 << FEATURE_BITS
     if len(np.unique(labels)) < 2:
         return QualityModel(np.zeros(width), 0.0, 4.0 if labels.sum() else -4.0 if len(labels) else 0.0)
-    parts = [ngram_features(chunk["text"]) for chunk in sample.to_batches(max_chunksize=200)]
-    counts = np.concatenate([np.diff(starts) for starts, _ in parts])
-    starts, features = np.append(0, np.cumsum(counts)), np.concatenate([f for _, f in parts])
-    good = np.repeat(labels == 1, counts)
-    of_good, of_poor = (np.bincount(features[x], minlength=width) + 1.0 for x in (good, ~good))
+    rows: list[np.ndarray] = []  # the n-grams of each text, in half the space
+    for chunk in sample.select(["text"]).to_batches(max_chunksize=50):
+        starts, features = ngram_features(chunk["text"])
+        rows += np.split(features.astype(np.int32), starts[1:-1])
+    of_good, of_poor = np.ones(width), np.ones(width)
+    for row, label in zip(rows, labels.tolist()):
+        (of_good if label == 1 else of_poor)[row] += 1  # a text's n-grams are distinct
     ratio = np.log(of_good / of_good.sum()) - np.log(of_poor / of_poor.sum())
-    values = ratio[features] / np.sqrt(np.repeat(np.maximum(counts, 1), counts))
     # Margins of texts that the model has not seen give honest probabilities.
     signs, half = np.where(labels == 1, 1, -1), np.arange(len(labels)) % 2 == 0
     held = np.zeros(len(labels))
     for own in (half, ~half):
-        use = np.repeat(own, counts)
-        weights = hinge_dual_descent(np.append(0, np.cumsum(counts[own])), features[use], values[use], signs[own], width)
-        held[~own] = _margins(weights * ratio, starts, features)[~own]
+        weights = hinge_dual_descent([rows[i] for i in np.flatnonzero(own)], ratio, signs[own]) * ratio
+        held[~own] = [weights[rows[i]].sum() / np.sqrt(max(len(rows[i]), 1)) for i in np.flatnonzero(~own)]
     slope, shift = fit_logistic(held, labels, shares)
-    return QualityModel(hinge_dual_descent(starts, features, values, signs, width) * ratio, slope, shift)
+    return QualityModel(hinge_dual_descent(rows, ratio, signs) * ratio, slope, shift)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -139,7 +139,9 @@ def drop_poor(docs: DataFrame, model: QualityModel, accept: float = ACCEPT) -> D
 def train_quality(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2,
                   sample: int = SAMPLE_PER_LABEL) -> QualityModel:
     """Fit on at most `sample` documents of each quality outside the held-out fold."""
-    return fit_quality(labelled_texts(docs, labels.where(fold(folds) != held_out), "quality", sample))
+    model = fit_quality(labelled_texts(docs, labels.where(fold(folds) != held_out), "quality", sample))
+    release_memory()
+    return model
 
 
 def quality_scores_job(spark: SparkSession, folder: str) -> DataFrame:

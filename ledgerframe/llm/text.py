@@ -23,7 +23,7 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def release_memory() -> None:
-    """Give the memory that earlier tasks of this Python worker have freed back to the system."""
+    """Give memory that this Python process has freed back to the system."""
     pa.default_memory_pool().release_unused()
     if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
         trim(0)

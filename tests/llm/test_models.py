@@ -1,6 +1,7 @@
 """Classifiers on held-out texts, and vector search against brute force."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,18 @@ def test_quality(spark, tmp_path):
     assert fit_quality(sample([("one label only", 1)])).score(pa.array(["x", None])).min() > 0.9
 
 
+def test_fitting_quality_takes_little_memory():
+    pick = random.Random(4)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    rows = sample([(" ".join("".join(pick.choices(letters, k=6)) for _ in range(300)), k % 2) for k in range(1200)])
+    fit_quality(rows.slice(0, 10))  # what is set up once doesn't count
+    tracemalloc.start()
+    fit_quality(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40e6
+
+
 def test_toxicity(spark, tmp_path):
     """`grumpf` and `zonk` are made-up insults; `zonk party` is a harmless phrase."""
     pick = random.Random(3)
