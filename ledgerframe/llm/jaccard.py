@@ -21,14 +21,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.components import connected_components
-from ledgerframe.llm.shingles import (COUNTERS, first_tokens, pack, range_signatures, shingle_sets, signatures, similar, slots,
-                                         unpack)
-from ledgerframe.llm.tables import new_store
+from ledgerframe.llm.shingles import (COUNTERS, first_tokens, range_signatures, shingle_sets, signatures,
+                                      similar, slots)
+from ledgerframe.llm.tables import new_store, with_likely
 from ledgerframe.llm.text import flat_bytes, mix, text_blocks
 from ledgerframe.sources.store import TableStore
 
@@ -62,8 +61,8 @@ def _token_counts(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def _sketch(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, node (a hash of the set) and the set's signatures, which a task
-    gives for the first of equal sets only.
+    """doc_id, n_shingles, node (a hash of the set), and the set's signatures,
+    which a task gives for the first of equal sets only.
 
     From `RANGES_FROM` percent on, ranges of a set hold so many tokens that they seldom
     agree by chance. Below, rare tokens bring fewer sets together. Neither misses a pair.
@@ -88,7 +87,8 @@ def _sketch(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 pa.array([marks(n, s) for n, s in zip(nodes, sets)], pa.list_(pa.int64()))],
                 ["doc_id", "n_shingles", "node", "signatures"])
 
-    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, n_shingles long, node long, signatures array<long>")
+    return docs.select("doc_id", "text").mapInArrow(
+        sketch, "doc_id long, n_shingles long, node long, signatures array<long>")
 
 
 def _share(marks: DataFrame) -> DataFrame:
@@ -116,40 +116,32 @@ def _share(marks: DataFrame) -> DataFrame:
             .mapInArrow(share, "signature long, node long, pivot long"))
 
 
-def _with_tokens(docs: DataFrame, places: DataFrame, words: int) -> DataFrame:
-    """`places(doc_id, node, pivot, block, role, component)` with the tokens of each node,
-    read again from the text: texts are shorter than their tokens."""
-    columns = ["node", "pivot", "block", "role", "component"]
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """`doc_id` and `text` of the documents in `ids`, and of few others."""
+    return with_likely(docs.select("doc_id", "text"), ids).where("likely").drop("likely")
 
-    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            sets = shingle_sets(*flat_bytes(block.column("text")), words)
-            # A doc_id may stand for several texts; only the node's own counts.
-            own = pa.array([_node(s) for s in sets], pa.int64())
-            rows = block.select(columns).add_column(5, "tokens", pa.array([pack(s) for s in sets], pa.binary()))
-            yield rows.filter(pc.equal(own, block.column("node")))
-
-    return (docs.select("doc_id", "text").join(places, "doc_id").select("text", *columns)
-            .mapInArrow(tokens, "node long, pivot long, block long, role int, component long, tokens binary"))
 
-
-def _in_groups(rows: DataFrame, percent: int) -> DataFrame:
-    """Links found in each group of `rows(pivot, block, role, node, component, tokens)`.
+def _in_groups(docs: DataFrame, places: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links found in each group of `places(doc_id, pivot, block, role, node, component)`.
 
     Role 0 rows come first and form the group. Without a known component they are
     compared with each other as they come. Role 1 rows are queries: each is compared
     with the members of other components, if the group's token union allows a match.
     One link to each component is enough, as more would connect nothing new.
+    Rows bring their texts, which are shorter than their tokens.
     """
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, parts, union = None, {}, None
-        for batch in batches:
+        for block in text_blocks(batches):
             links = []
-            for row in batch.to_pylist():
+            sets = shingle_sets(*flat_bytes(block.column("text")), words)
+            for row, tokens in zip(block.drop_columns(["text"]).to_pylist(), sets):
+                node, component = row["node"], row["component"]
+                if node != _node(tokens):
+                    continue  # a doc_id may stand for several texts; only the node's own counts
                 if (row["pivot"], row["block"]) != key:
                     key, parts, union = (row["pivot"], row["block"]), {}, None
-                node, component, tokens = row["node"], row["component"], unpack(row["tokens"])
                 if row["role"] == 0 and component is not None:
                     parts.setdefault(component, []).append((node, tokens))
                     continue
@@ -165,8 +157,9 @@ def _in_groups(rows: DataFrame, percent: int) -> DataFrame:
                     parts[node] = [(node, tokens), *(x for name in near for x in parts.pop(name))]
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    return (rows.repartition("pivot", "block").sortWithinPartitions("pivot", "block", "role", "node")
-            .select("pivot", "block", "role", "node", "component", "tokens").mapInArrow(link, LINKS))
+    return (_texts_of(docs, places).join(places, "doc_id").repartition("pivot", "block")
+            .sortWithinPartitions("pivot", "block", "role", "node")
+            .select("pivot", "block", "role", "node", "component", "text").mapInArrow(link, LINKS))
 
 
 def _groups(shared: DataFrame) -> DataFrame:
@@ -191,7 +184,7 @@ def _rare_tokens(docs: DataFrame, nodes: DataFrame, words: int, percent: int) ->
 
     Tokens are counted over these sets only, so what they all have in common comes last.
     The shared token is among the `first` ones of the smaller set (see `first_tokens`)."""
-    texts = docs.select("doc_id", "text").join(nodes, "doc_id")
+    texts = _texts_of(docs, nodes).join(nodes, "doc_id")
     counts = _token_counts(texts, words)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,6 +217,7 @@ def _between_groups(store: TableStore, docs: DataFrame, shared: DataFrame, group
     common = store.write(common, "common")
     if percent >= RANGES_FROM and not common.isEmpty():
         nodes = open_rows.join(common, "signature", "left_semi").select("node").distinct().join(first.select("node", "doc_id"), "node")
+        nodes = store.write(nodes, "of_common")
         rare = store.write(_rare_tokens(docs, nodes, words, percent), "rare").join(components, "node")
         open_rows = open_rows.join(common, "signature", "left_anti").unionByName(_mixed(rare).select(open_rows.columns))
     open_rows = store.write(open_rows.join(sizes, "component"), "asking")
@@ -265,7 +259,7 @@ def link_similar(spark: SparkSession, docs: DataFrame, words: int = 5, percent:
     groups = store.write(_groups(shared), "groups")
     first = store.write(first.join(groups, "node", "left_semi"), "first")
     members = groups.select("*", F.lit(0).alias("role"), F.lit(None).cast("long").alias("component"))
-    links = store.write(_in_groups(_with_tokens(docs, members.join(first, "node"), words), percent), "links")
+    links = store.write(_in_groups(docs, members.join(first.select("node", "doc_id"), "node"), words, percent), "links")
     components = connected_components(store, links, "near")
     everyone = first.select("node").join(components, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
     everyone = store.write(everyone, "everyone")
@@ -274,7 +268,8 @@ def link_similar(spark: SparkSession, docs: DataFrame, words: int = 5, percent:
     if not queries.isEmpty():
         asked = groups.join(queries.select("pivot", "block").distinct(), ["pivot", "block"], "left_semi")
         places = asked.join(everyone, "node").withColumn("role", F.lit(0)).unionByName(queries.withColumn("role", F.lit(1)))
-        links = links.union(store.write(_in_groups(_with_tokens(docs, places.join(first, "node"), words), percent), "far_links"))
+        places = store.write(places.join(first.select("node", "doc_id"), "node"), "places")
+        links = links.union(store.write(_in_groups(docs, places, words, percent), "far_links"))
         components = connected_components(store, links, "all")
     named = (sketch.select("doc_id", "n_shingles", "node").join(components, "node", "left")
              .withColumn("component", F.coalesce("component", "node")))
@@ -287,8 +282,10 @@ def drop_similar(spark: SparkSession, docs: DataFrame, words: int = 5, percent:
     """The rows of `docs`, all columns, with the smallest doc_id of each group of similar
     documents. Rows that share an id stay or go together, and rows without one stay."""
     found = link_similar(spark, docs, words, percent)
-    dropped = found.where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    dropped = new_store(spark, "dropped").write(found.where("component_id != doc_id").select("doc_id").distinct(), "ids")
+    marked = with_likely(docs, dropped)
+    return (marked.where("not likely").select(docs.columns)
+            .union(marked.where("likely").join(dropped, "doc_id", "left_anti").select(docs.columns)))
 
 
 def similar_documents_job(spark: SparkSession, folder: str) -> DataFrame:

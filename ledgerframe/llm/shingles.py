@@ -86,17 +86,6 @@ def range_signatures(tokens: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def pack(tokens: np.ndarray) -> bytes:
-    """The upper 40 bits of each token: enough to tell the tokens of two texts apart."""
-    return (tokens >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    tokens = np.zeros((len(packed) // 5, 8), np.uint8)
-    tokens[:, :5] = np.frombuffer(packed, np.uint8).reshape(-1, 5)
-    return tokens.view(np.uint64).ravel()
-
-
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether 100 * |a & b| >= percent * |a | b|."""
     if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):

@@ -17,6 +17,25 @@ def new_store(spark: SparkSession, job: str) -> TableStore:
     return TableStore(spark, run_folder(spark, job))
 
 
+ID_BITS = 1 << 25
+_BITMAP = 1 << 15  # bits in each value of bitmap_construct_agg
+
+
+def with_likely(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """`rows` with `likely`: false only where `key` is null or not among `ids`.
+
+    The ids are hashed into a bitmap of fixed size, which goes to all tasks. So most rows
+    that a join with `ids` would drop need no shuffle, however many ids there are."""
+    slot = F.xxhash64(key).bitwiseAND(ID_BITS - 1)
+    part, bit = F.shiftright(slot, 15).alias("_part"), slot.bitwiseAND(_BITMAP - 1)
+    found = (ids.where(F.col(key).isNotNull()).select(part, bit.alias("_bit")).repartition("_part")
+             .groupBy("_part").agg(F.bitmap_construct_agg("_bit").alias("_bits")))
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    hit = F.getbit(byte, bit.bitwiseAND(7).cast("int")) == 1
+    return (rows.withColumn("_part", part).join(F.broadcast(found), "_part", "left")
+            .withColumn("likely", F.col(key).isNotNull() & F.coalesce(hit, F.lit(False))).drop("_part", "_bits"))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Session settings for the time of one step."""

@@ -95,6 +95,18 @@ def test_sets_with_common_signatures_meet_by_rare_tokens(spark, tmp_path, monkey
     assert all(r.component_id == components[r.doc_id] for r in rows.itertuples())
 
 
+def test_only_texts_with_a_possible_match_are_shuffled(spark, tmp_path, monkeypatch):
+    shuffled, texts_of = [], jaccard._texts_of
+    monkeypatch.setattr(jaccard, "_texts_of", lambda *args: shuffled.append(texts_of(*args)) or shuffled[-1])
+    pick = random.Random(9)
+    texts = [" ".join("".join(pick.choice("abcdefgh") for _ in range(6)) for _ in range(60)) for _ in range(300)]
+    texts += [texts[0] + " end", texts[1] + " end"]
+    docs = documents(spark, tmp_path, texts)
+    rows = link_similar(spark, docs, 3, 90).toPandas()
+    assert sorted(rows.doc_id[rows.component_id != rows.doc_id]) == [300, 301]
+    assert shuffled and all({0, 1, 300, 301} <= {r.doc_id for r in part.collect()} and part.count() < 30 for part in shuffled[:1])
+
+
 def test_suffix_order():
     pick = random.Random(4)
     for _ in range(100):
