@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.components import connected_components
-from ledgerframe.llm.shingles import (COUNTERS, first_tokens, range_signatures, shingle_sets, signatures,
+from ledgerframe.llm.shingles import (COUNTERS, PARITY_BITS, first_tokens, parity, range_signatures, shingle_sets, signatures,
                                       similar, slots)
 from ledgerframe.llm.tables import new_store, with_likely
 from ledgerframe.llm.text import flat_bytes, mix, text_blocks
@@ -61,7 +61,7 @@ def _token_counts(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def _sketch(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, node (a hash of the set), and the set's signatures,
+    """doc_id, n_shingles, node (a hash of the set), the set's parity and its signatures,
     which a task gives for the first of equal sets only.
 
     From `RANGES_FROM` percent on, ranges of a set hold so many tokens that they seldom
@@ -84,11 +84,12 @@ def _sketch(docs: DataFrame, words: int, percent: int) -> DataFrame:
             nodes = [_node(s) for s in sets]
             yield pa.RecordBatch.from_arrays([
                 block.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()),
-                pa.array([marks(n, s) for n, s in zip(nodes, sets)], pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "node", "signatures"])
+                pa.array([marks(n, s) for n, s in zip(nodes, sets)], pa.list_(pa.int64())),
+                pa.array([parity(s) for s in sets], pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "node", "signatures", "parity"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, node long, signatures array<long>")
+        sketch, "doc_id long, n_shingles long, node long, signatures array<long>, parity array<long>")
 
 
 def _share(marks: DataFrame) -> DataFrame:
@@ -229,9 +230,17 @@ def _between_groups(store: TableStore, docs: DataFrame, shared: DataFrame, group
     one = reach.groupBy("reach", "n").agg(F.min("signature").alias("shown"))
     shown = reach.join(one, ["reach", "n"]).select("signature", "shown")
     asking = open_rows.join(shown, "signature").groupBy("shown", "node", "component", "size").agg(F.bool_or("first").alias("first"))
+    # Two sets without a component of their own are told apart by their parities, mostly.
+    own = first.select("node", "n_shingles", "parity")
+    other = own.toDF("theirs", "their_shingles", "their_parity")
+    asking = asking.join(own, "node", "left")
+    theirs = theirs.join(shown.select("shown").distinct(), theirs["signature"] == F.col("shown"), "left_semi").join(other, "theirs", "left")
+    apart = " + ".join(f"bit_count(parity[{k}] ^ their_parity[{k}])" for k in range(PARITY_BITS // 64))
+    # 100 * shared >= percent * (all - shared), with at least `apart` tokens in one set only
+    near = f"their_size > 1 or {100 + percent} * ({apart}) <= {100 - percent} * (n_shingles + their_shingles)"
     return (asking.join(theirs.withColumnRenamed("signature", "shown"), "shown")
             .where("(first or their_first) and component != theirs and (size < their_size or size = their_size and component > theirs)")
-            .select("pivot", "block", "node", "component").distinct())
+            .where(near).select("pivot", "block", "node", "component").distinct())
 
 
 def _of_fitting_size(queries: DataFrame, groups: DataFrame, first: DataFrame, percent: int) -> DataFrame:
@@ -254,7 +263,8 @@ def link_similar(spark: SparkSession, docs: DataFrame, words: int = 5, percent:
     store = new_store(spark, "similar-documents")
     sketch = store.write(_sketch(docs, words, percent), "sketch")
     filled = sketch.where("n_shingles > 0")
-    first = filled.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+    first = filled.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
+                                        F.first("parity").alias("parity"))
     shared = store.write(_share(filled.select("node", F.explode("signatures").alias("signature"))), "shared")
     groups = store.write(_groups(shared), "groups")
     first = store.write(first.join(groups, "node", "left_semi"), "first")

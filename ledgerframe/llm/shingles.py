@@ -10,6 +10,7 @@ from ledgerframe.llm.text import mix, word_hashes
 
 _SALT = np.uint64(0xD1B54A32D192ED03)
 COUNTERS = 1 << 18
+PARITY_BITS = 256
 
 
 def shingle_sets(data: np.ndarray, starts: np.ndarray, words: int) -> list[np.ndarray]:
@@ -86,6 +87,15 @@ def range_signatures(tokens: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
+def parity(tokens: np.ndarray) -> np.ndarray:
+    """Whether the number of tokens in each of `PARITY_BITS` slots is odd, as 64-bit values.
+
+    Where the parities of two sets differ, a token is in only one of them. So the sets
+    differ by at least as many tokens as their parities do."""
+    odd = np.bincount((tokens & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether 100 * |a & b| >= percent * |a | b|."""
     if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):

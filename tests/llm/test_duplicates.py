@@ -11,6 +11,7 @@ from ledgerframe.llm.collection_bwt import suffix_order
 from ledgerframe.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
 from ledgerframe.llm.jaccard import drop_similar, link_similar
 from ledgerframe.llm.repeats import drop_repeats, remove_repeats
+from ledgerframe.llm.shingles import parity
 from ledgerframe.llm.tables import new_store, settings
 from tests.llm.rows import ODD, documents
 
@@ -107,6 +108,15 @@ def test_only_texts_with_a_possible_match_are_shuffled(spark, tmp_path, monkeypa
     assert shuffled and all({0, 1, 300, 301} <= {r.doc_id for r in part.collect()} and part.count() < 30 for part in shuffled[:1])
 
 
+def test_parities_differ_by_no_more_than_the_sets():
+    random_sets = np.random.default_rng(1)
+    for shared, left, right in ((0, 0, 3), (200, 10, 12), (900, 400, 0)):
+        tokens = random_sets.integers(0, 1 << 63, shared + left + right, dtype=np.uint64)
+        a, b = tokens[:shared + left], np.concatenate([tokens[:shared], tokens[shared + left:]])
+        apart = sum(int(x).bit_count() for x in (parity(a) ^ parity(b)).view(np.uint64))
+        assert 0 < apart <= left + right and not (parity(a) ^ parity(a[::-1])).any()
+
+
 def test_suffix_order():
     pick = random.Random(4)
     for _ in range(100):
