@@ -5,9 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+
+from ledgerframe.llm.text import ranges
 
 COUNTER_BITS = 18
-_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_SPREAD = np.array([0x9E3779B1, 0x85EBCA77], np.uint32)
 
 
 @dataclass
@@ -32,15 +35,19 @@ class Grammar:
         return symbols
 
     def decode(self, start: int = 0, end: int | None = None) -> np.ndarray:
-        """The ids at positions [start, end), expanding only the symbols that hold them."""
-        sizes = np.append(np.ones(self.terminals, np.int64), self.lengths)[self.symbols]
+        """The ids at positions [start, end). Every rule is expanded once, then the symbols that
+        hold these positions copy what they stand for."""
+        lengths = np.append(np.ones(self.terminals, np.int64), self.lengths)
+        sizes = lengths[self.symbols]
         ends = np.cumsum(sizes)
         end = int(ends[-1]) if end is None and len(ends) else end or 0
         if start >= end:
             return np.zeros(0, np.uint32)
         first, last = np.searchsorted(ends, [start, end - 1], side="right")
         skip = start - int(ends[first] - sizes[first])
-        return self._expand(self.symbols[first:last + 1])[skip:skip + end - start].astype(np.uint32)
+        ids = self._expand(np.arange(len(lengths), dtype=np.int32)).astype(np.uint32)
+        begin = (np.cumsum(lengths) - lengths)[self.symbols[first:last + 1]]
+        return ids[ranges(begin, sizes[first:last + 1])][skip:skip + end - start]
 
 
 def compress(ids: np.ndarray, terminals: int, min_uses: int = 24, rounds: int = 6) -> Grammar:
@@ -52,26 +59,27 @@ def compress(ids: np.ndarray, terminals: int, min_uses: int = 24, rounds: int =
     for _ in range(rounds):
         if len(symbols) < 2 * min_uses:
             break
-        codes = (symbols[:-1].astype(np.int64) << 32) | symbols[1:]
-        # A frequent pair makes its counter frequent too, so only pairs of such counters are sorted.
-        counter = (codes.view(np.uint64) * _SPREAD >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
-        likely = np.flatnonzero((np.bincount(counter, minlength=1 << COUNTER_BITS) >= min_uses)[counter])
-        found, inverse, uses = np.unique(codes[likely], return_inverse=True, return_counts=True)
-        frequent = uses >= min_uses
+        # A frequent pair makes its counter frequent too, so only pairs of such counters are told apart.
+        left, right = symbols[:-1].view(np.uint32), symbols[1:].view(np.uint32)
+        counter = (left * _SPREAD[0] + right * _SPREAD[1]) >> np.uint32(32 - COUNTER_BITS)
+        likely = np.flatnonzero((np.bincount(counter.view(np.int32), minlength=1 << COUNTER_BITS) >= min_uses)[counter])
+        coded = pa.array((symbols[likely].astype(np.int64) << 32) | symbols[likely + 1]).dictionary_encode()
+        found, pair = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        frequent = np.bincount(pair, minlength=len(found)) >= min_uses
         found = found[frequent]
         if not len(found):
             break
-        hit, place = np.zeros(len(codes), bool), np.zeros(len(codes), np.int64)
-        hit[likely] = frequent[inverse]
-        place[likely] = (np.cumsum(frequent) - 1)[inverse]
+        hit = frequent[pair]
+        at, rule = likely[hit], (np.cumsum(frequent) - 1)[pair[hit]]
         # In a run of overlapping pairs every second one is taken.
-        index = np.arange(len(hit))
-        run_start = np.maximum.accumulate(np.where(hit & ~np.append(False, hit[:-1]), index, 0))
-        hit &= (index - run_start) % 2 == 0
+        index = np.arange(len(at))
+        run_start = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, index, 0))
+        taken = (index - run_start) % 2 == 0
+        at, rule = at[taken], rule[taken]
         new = np.stack([found >> 32, found & 0xFFFFFFFF], axis=1).astype(np.int32)
-        keep = np.append(True, ~hit)  # the second symbol of a pair goes
-        symbols = symbols.copy()
-        symbols[:-1][hit] = len(lengths) + place[hit]
+        keep = np.ones(len(symbols), bool)
+        keep[at + 1] = False  # the second symbol of a pair goes
+        symbols[at] = len(lengths) + rule
         symbols = symbols[keep]
         pairs.append(new)
         lengths = np.append(lengths, lengths[new].sum(axis=1))

@@ -7,8 +7,9 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from ledgerframe.llm.text import ranges
+from ledgerframe.llm.text import flat_bytes, ranges
 
 # Byte-level tokenizers always end a token before a space that a printable character
 # follows. Lead bytes of the blocks that hold Unicode white space are left out.
@@ -64,21 +65,21 @@ def token_sizes(path: str) -> np.ndarray:
     return sizes
 
 
-def encode_words(tokenizer, sizes: np.ndarray, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def encode_words(tokenizer, sizes: np.ndarray, words: pa.Array | list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all words in a row, and how many each word has.
 
     The words are encoded as one text. Those that start with a space and a printable character
     end the token before them wherever they stand; the others come first, each as a text of its own."""
-    joins = np.array([len(w) > 1 and w[0] == 0x20 and bool(_WORD_START[w[1]]) for w in words])
-    apart = [w for w, join in zip(words, joins.tolist()) if not join]
-    joined = b"".join(w for w, join in zip(words, joins.tolist()) if join)
-    texts = [*apart, joined]
-    found = [e.ids for e in tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)]
+    data, starts = flat_bytes(words if isinstance(words, pa.Array) else pa.array(words, pa.binary()))
+    lengths, padded = np.diff(starts), np.append(data, np.zeros(2, np.uint8))
+    joins = (lengths > 1) & (padded[starts[:-1]] == 0x20) & _WORD_START[padded[starts[:-1] + 1]]
+    apart = [data[starts[k]:starts[k + 1]] for k in np.flatnonzero(~joins).tolist()]
+    texts = [*apart, data[np.repeat(joins, lengths)]]
+    found = [e.ids for e in tokenizer.encode_batch_fast([t.tobytes().decode() for t in texts], add_special_tokens=False)]
     counts = np.zeros(len(words), np.int64)
     counts[~joins] = [len(x) for x in found[:-1]]
     together = np.array(found[-1], np.uint32)
-    ends = np.cumsum([len(w) for w, join in zip(words, joins.tolist()) if join])
-    counts[joins] = np.diff(np.searchsorted(np.cumsum(sizes[together]), ends, side="right"), prepend=0)
+    counts[joins] = np.diff(np.searchsorted(np.cumsum(sizes[together]), np.cumsum(lengths[joins]), side="right"), prepend=0)
     ids = np.empty(int(counts.sum()), np.uint32)
     own = np.repeat(joins, counts)
     ids[own] = together
@@ -87,31 +88,31 @@ def encode_words(tokenizer, sizes: np.ndarray, words: list[bytes]) -> tuple[np.n
 
 
 class WordTokenizer:
-    """Encodes many texts at a time. Ids of words seen before come from a dictionary,
-    which starts anew when it holds `limit` words. Use one for each task, so that its
-    memory is free for the next one."""
+    """Encodes many texts at a time. Ids of words seen before are kept; at `limit` words only
+    the most used half stays. With one for each task its memory is free for the next one;
+    `word_tokenizer` keeps one, so that later tasks know the words."""
 
     def __init__(self, path: str, limit: int = 500_000):
         self.tokenizer, self.sizes = load_tokenizer(path), token_sizes(path)
         self.limit = limit
-        self._clear()
-
-    def _clear(self) -> None:
-        self.slots: dict[bytes, int] = {}
-        self.ids = np.zeros(1 << 20, np.uint32)
-        self.ends = np.zeros(self.limit + 1, np.int64)
-
-    def _add(self, words: list[bytes]) -> None:
-        ids, counts = encode_words(self.tokenizer, self.sizes, words)
-        used, n = len(self.slots), self.ends[len(self.slots)]
-        ends = n + np.cumsum(counts)
-        while ends[-1] > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        if used + len(words) + 1 > len(self.ends):
-            self.ends = np.concatenate([self.ends, np.zeros(len(words) + len(self.ends), np.int64)])
-        self.ids[n:ends[-1]] = ids
-        self.ends[used + 1:used + 1 + len(words)] = ends
-        self.slots.update(zip(words, range(used, used + len(words))))
+        self.words = pa.array([], pa.large_binary())
+        self.uses = np.zeros(0, np.int64)  # how many calls had each word, halved when words go
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _forget(self) -> None:
+        """Keep the words that most calls had, and none that only one call had."""
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[:self.limit // 2])
+        kept = kept[self.uses[kept] > 1]
+        counts = self.ends[kept + 1] - self.ends[kept]
+        self.ids, self.ends = self.ids[ranges(self.ends[kept], counts)], np.append(0, np.cumsum(counts))
+        self.words, self.uses = self.words.take(pa.array(kept)), self.uses[kept] // 2
+
+    def _add(self, words: pa.Array) -> None:
+        found = [encode_words(self.tokenizer, self.sizes, words[k:k + NEW_WORDS]) for k in range(0, len(words), NEW_WORDS)]
+        self.ids = np.concatenate([self.ids, *(ids for ids, _ in found)])
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(np.concatenate([counts for _, counts in found])))
+        self.words = pa.concat_arrays([self.words, words])
+        self.uses = np.append(self.uses, np.zeros(len(words), np.int64))
 
     def encode(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids before each text."""
@@ -121,18 +122,26 @@ class WordTokenizer:
         parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1,
                                       [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))])
         coded = parts.dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        if len(self.slots) + len(words) > self.limit:
-            self._clear()
-        new = [w for w in words if w not in self.slots]
-        for k in range(0, len(new), NEW_WORDS):
-            self._add(new[k:k + NEW_WORDS])
-        slot = np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))[coded.indices.to_numpy()]
+        if len(self.words) + len(coded.dictionary) > self.limit:
+            self._forget()
+        slot = pc.fill_null(pc.index_in(coded.dictionary, self.words), -1).to_numpy().astype(np.int64)
+        new = np.flatnonzero(slot < 0)
+        if len(new):
+            slot[new] = len(self.words) + np.arange(len(new))
+            self._add(coded.dictionary.take(pa.array(new)))
+        self.uses[slot] += 1
+        slot = slot[coded.indices.to_numpy()]
         counts = self.ends[slot + 1] - self.ends[slot]
         before = np.concatenate([[0], np.cumsum(counts)])
         return self.ids[ranges(self.ends[slot], counts)], before[first]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker."""
+    return WordTokenizer(path)
+
+
 def tokenizer_path() -> str:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

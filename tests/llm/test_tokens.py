@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from ledgerframe.llm import tokens
 from ledgerframe.llm.bpe import Encoder, token_round_trip, vocabulary
 from ledgerframe.llm.grammar import compress
 from ledgerframe.llm.lexicon import Lexicon, build_lexicon
@@ -46,6 +47,22 @@ def test_words_are_encoded_as_one_text(library):
     assert sizes == [5]  # four words apart, and all that start with a space and a character
 
 
+def test_frequent_words_stay_known(library, monkeypatch):
+    encoded = []
+
+    def watched(tokenizer, sizes, words):
+        encoded.extend(words.to_pylist())
+        return encode_words(tokenizer, sizes, words)
+
+    monkeypatch.setattr(tokens, "encode_words", watched)
+    encoder = WordTokenizer(tokenizer_path(), limit=8)
+    for k in range(30):
+        text = f"The cat{k} sat"
+        assert encoder.encode(*flat_bytes(pa.array([text])))[0].tolist() == ids_of(library, text)
+    assert encoded.count(b"The") == encoded.count(b" sat") == 1
+    assert len(encoder.words) <= 8
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(PIECES, min_size=1, max_size=4))
 def test_encoders_match_the_library(texts):
