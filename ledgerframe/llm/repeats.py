@@ -205,7 +205,7 @@ def _compare(bodies: DataFrame, length: int) -> DataFrame:
     return bodies.repartition("anchor").sortWithinPartitions("anchor", "row", "at").mapInArrow(compare, FOUND)
 
 
-def _cut(texts: DataFrame, length: int) -> DataFrame:
+def _cut(texts: DataFrame, length: int, whole_characters: bool) -> DataFrame:
     """Cut every text by its `parts`; other columns pass through."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,7 +222,10 @@ def _cut(texts: DataFrame, length: int) -> DataFrame:
                 np.add.at(change, at + 1, 1)
                 np.add.at(change, at + np.array([p["strings"] for p in parts]) + length, -1)
                 gone = np.cumsum(change)[:-1] > 0  # with one entry before the text
-                out.append((len(body), int(gone.sum()), int((gone[1:] & ~gone[:-1]).sum()), body[~gone[1:]].tobytes()))
+                kept = body[~gone[1:]].tobytes()
+                if whole_characters:
+                    kept = kept.decode("utf-8", "ignore").encode()
+                out.append((len(body), int(gone.sum()), int((gone[1:] & ~gone[:-1]).sum()), kept))
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc"), *(pa.array([x[k] for x in out], pa.int64()) for k in range(3)), pa.array([x[3] for x in out], pa.binary())],
                 ["doc", "n_bytes", "n_removed", "n_spans", "kept"])
@@ -231,13 +234,14 @@ def _cut(texts: DataFrame, length: int) -> DataFrame:
     return texts.select("doc", "text", "parts").mapInArrow(cut, schema)
 
 
-def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
+def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = PASSAGE_BYTES, whole_characters: bool = False) -> DataFrame:
     """Every row of `docs` without the passages of `length` bytes that start earlier too.
 
     Returns `doc` (a struct of all columns but text), n_bytes, n_removed, n_spans (runs of
     removed bytes) and kept (the bytes left). Null counts as empty; texts shorter than a
     passage stay whole. Of rows with equal ids one counts as the earlier; null ids come
     first. A later copy of a text disappears entirely. `length` is at most MAX_PREFIX.
+    With `whole_characters`, what a cut leaves of a split character is not kept either.
     """
     if length > MAX_PREFIX:
         raise ValueError(f"passages of more than {MAX_PREFIX} bytes cannot be compared")
@@ -249,15 +253,15 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = PASSAGE_B
     inside = store.write(_compare(_bodies(texts, found.where("anchor is not null"), length), length), "inside")
     repeated = found.where("anchor is null").union(inside)
     parts = repeated.groupBy("row").agg(F.collect_list(F.struct("at", "strings")).alias("parts"))
-    return _cut(docs.join(parts, "row", "left"), length)
+    return _cut(docs.join(parts, "row", "left"), length, whole_characters)
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """`docs`, all columns in order, with the repeated passages cut from the texts. Where a
     cut splits a character, its remaining bytes go as well."""
-    clean = F.udf(lambda kept: kept.decode("utf-8", "ignore"), "string")
-    cut = remove_repeats(spark, docs).withColumn("_text", clean("kept"))
-    return cut.select(*(F.col("_text").alias("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))
+    # The step that cuts also drops these bytes: each Python step of a stage has workers of its own, which keep their memory.
+    cut = remove_repeats(spark, docs, whole_characters=True)
+    return cut.select(*(F.col("kept").cast("string").alias("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -187,3 +187,13 @@ def test_numbers_of_rows_with_equal_ids_are_written_once(spark):
     numbered = repeats._numbered(new_store(spark, "numbers"), rows)
     assert sorted(r["row"] for r in numbered.collect()) == [0, 1, 2, 3]
     assert all("/numbered/" in path for path in numbered.inputFiles())
+
+
+def test_cutting_texts_is_one_python_step(spark, tmp_path):
+    passage = "".join(map(chr, range(33, 127))) + "passage"
+    # é and è start with the same byte, which goes with the passage.
+    docs = documents(spark, tmp_path, [passage + "é", "b" + passage + "è c", None])
+    cut = drop_repeats(spark, docs).where(F.length("text") > 0)
+    plan = cut._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
+    assert {r.doc_id: r.text for r in cut.collect()} == {0: passage + "é", 1: "b c"}
