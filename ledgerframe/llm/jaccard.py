@@ -11,6 +11,9 @@
    Sets that share a very common signature, such as a range that holds nothing but a
    widespread passage, are brought together by their rare tokens instead.
 
+Before texts are moved to a group, the parities of its sets tell which of them may have
+a similar one there. Most have none, and their texts stay where they are.
+
 A large group of near copies is connected through its smallest node, so the work grows
 with its size, not with its number of pairs.
 """
@@ -25,8 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.components import connected_components
-from ledgerframe.llm.shingles import (COUNTERS, PARITY_BITS, first_tokens, parity, range_signatures, shingle_sets, signatures,
-                                      similar, slots)
+from ledgerframe.llm.shingles import (COUNTERS, PARITY_BITS, first_tokens, long_parity, parity, range_signatures, shingle_sets,
+                                      signatures, similar, slots, slots_apart)
 from ledgerframe.llm.tables import new_store, with_likely
 from ledgerframe.llm.text import flat_bytes, mix, text_blocks
 from ledgerframe.sources.store import TableStore
@@ -61,7 +64,7 @@ def _token_counts(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def _sketch(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, node (a hash of the set), the set's parity and its signatures,
+    """doc_id, n_shingles, node (a hash of the set), the set's parities and its signatures,
     which a task gives for the first of equal sets only.
 
     From `RANGES_FROM` percent on, ranges of a set hold so many tokens that they seldom
@@ -85,11 +88,12 @@ def _sketch(docs: DataFrame, words: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 block.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()),
                 pa.array([marks(n, s) for n, s in zip(nodes, sets)], pa.list_(pa.int64())),
-                pa.array([parity(s) for s in sets], pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "node", "signatures", "parity"])
+                pa.array([parity(s) for s in sets], pa.list_(pa.int64())),
+                pa.array([long_parity(s) for s in sets], pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "node", "signatures", "parity", "long_parity"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, node long, signatures array<long>, parity array<long>")
+        sketch, "doc_id long, n_shingles long, node long, signatures array<long>, parity array<long>, long_parity array<long>")
 
 
 def _share(marks: DataFrame) -> DataFrame:
@@ -122,6 +126,48 @@ def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return with_likely(docs.select("doc_id", "text"), ids).where("likely").drop("likely")
 
 
+def _may_link(places: DataFrame, first: DataFrame, percent: int) -> DataFrame:
+    """The rows of `places(pivot, block, role, node, component)` that may be linked in their group.
+
+    Each query (role 1) is compared with the group's members (role 0) of other components, by
+    size and parity. These never rule out a similar pair. Rows without such a partner go."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, members, by_width, told = None, [], None, set()
+        for batch in batches:
+            chosen = []
+            bounds, words = batch.column("long_parity").offsets.to_numpy(), batch.column("long_parity").values.to_numpy()
+            columns = (batch.column(k).to_pylist() for k in ("pivot", "block", "role", "node", "component", "n_shingles"))
+            for begin, end, pivot, block, role, node, component, size in zip(bounds.tolist(), bounds[1:].tolist(), *columns):
+                if (pivot, block) != key:
+                    key, members, by_width, told = (pivot, block), [], None, set()
+                if role == 0:
+                    members.append((node, component, size, words[begin:end].copy()))
+                    continue
+                if by_width is None:
+                    by_width = [(*np.array([m[:3] for m in part], np.int64).T, np.stack([m[3] for m in part]))
+                                for width in {len(m[3]) for m in members} for part in [[m for m in members if len(m[3]) == width]]]
+                found = False
+                for nodes, components, sizes, parities in by_width:
+                    fit = np.flatnonzero((components != component) & (100 * np.minimum(sizes, size) >= percent * np.maximum(sizes, size)))
+                    if len(fit):
+                        apart = slots_apart(words[begin:end], parities[fit])
+                        near = fit[(100 + percent) * apart <= (100 - percent) * (sizes[fit] + size)]
+                        found = found or len(near) > 0
+                        new = [(n, c) for n, c in zip(nodes[near].tolist(), components[near].tolist()) if n not in told]
+                        told.update(n for n, _ in new)
+                        chosen += [(pivot, block, 0, n, c) for n, c in new]
+                if found:
+                    chosen.append((pivot, block, 1, node, component))
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in chosen], t) for k, t in enumerate(
+                (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64()))], ["pivot", "block", "role", "node", "component"])
+
+    return (places.join(first.select("node", "n_shingles", "long_parity"), "node").repartition("pivot", "block")
+            .sortWithinPartitions("pivot", "block", "role")
+            .select("pivot", "block", "role", "node", "component", "n_shingles", "long_parity")
+            .mapInArrow(choose, "pivot long, block long, role int, node long, component long"))
+
+
 def _in_groups(docs: DataFrame, places: DataFrame, words: int, percent: int) -> DataFrame:
     """Links found in each group of `places(doc_id, pivot, block, role, node, component)`.
 
@@ -237,7 +283,8 @@ def _between_groups(store: TableStore, docs: DataFrame, shared: DataFrame, group
     theirs = theirs.join(shown.select("shown").distinct(), theirs["signature"] == F.col("shown"), "left_semi").join(other, "theirs", "left")
     apart = " + ".join(f"bit_count(parity[{k}] ^ their_parity[{k}])" for k in range(PARITY_BITS // 64))
     # 100 * shared >= percent * (all - shared), with at least `apart` tokens in one set only
-    near = f"their_size > 1 or {100 + percent} * ({apart}) <= {100 - percent} * (n_shingles + their_shingles)"
+    near = (f"their_size > 1 or {100 + percent} * ({apart}) <= {100 - percent} * (n_shingles + their_shingles) and "
+            f"{percent} * greatest(n_shingles, their_shingles) <= 100 * least(n_shingles, their_shingles)")
     return (asking.join(theirs.withColumnRenamed("signature", "shown"), "shown")
             .where("(first or their_first) and component != theirs and (size < their_size or size = their_size and component > theirs)")
             .where(near).select("pivot", "block", "node", "component").distinct())
@@ -264,12 +311,15 @@ def link_similar(spark: SparkSession, docs: DataFrame, words: int = 5, percent:
     sketch = store.write(_sketch(docs, words, percent), "sketch")
     filled = sketch.where("n_shingles > 0")
     first = filled.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
-                                        F.first("parity").alias("parity"))
+                                        F.first("parity").alias("parity"), F.first("long_parity").alias("long_parity"))
     shared = store.write(_share(filled.select("node", F.explode("signatures").alias("signature"))), "shared")
     groups = store.write(_groups(shared), "groups")
     first = store.write(first.join(groups, "node", "left_semi"), "first")
-    members = groups.select("*", F.lit(0).alias("role"), F.lit(None).cast("long").alias("component"))
-    links = store.write(_in_groups(docs, members.join(first.select("node", "doc_id"), "node"), words, percent), "links")
+    alone = groups.withColumn("component", F.col("node"))
+    members = _may_link(alone.withColumn("role", F.lit(0)).unionByName(alone.withColumn("role", F.lit(1))), first, percent)
+    members = members.where("role = 0").withColumn("component", F.lit(None).cast("long"))
+    members = store.write(members.join(first.select("node", "doc_id"), "node"), "members")
+    links = store.write(_in_groups(docs, members, words, percent), "links")
     components = connected_components(store, links, "near")
     everyone = first.select("node").join(components, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
     everyone = store.write(everyone, "everyone")
@@ -278,7 +328,7 @@ def link_similar(spark: SparkSession, docs: DataFrame, words: int = 5, percent:
     if not queries.isEmpty():
         asked = groups.join(queries.select("pivot", "block").distinct(), ["pivot", "block"], "left_semi")
         places = asked.join(everyone, "node").withColumn("role", F.lit(0)).unionByName(queries.withColumn("role", F.lit(1)))
-        places = store.write(places.join(first.select("node", "doc_id"), "node"), "places")
+        places = store.write(_may_link(places, first, percent).join(first.select("node", "doc_id"), "node"), "places")
         links = links.union(store.write(_in_groups(docs, places, words, percent), "far_links"))
         components = connected_components(store, links, "all")
     named = (sketch.select("doc_id", "n_shingles", "node").join(components, "node", "left")

@@ -87,15 +87,29 @@ def range_signatures(tokens: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def parity(tokens: np.ndarray) -> np.ndarray:
-    """Whether the number of tokens in each of `PARITY_BITS` slots is odd, as 64-bit values.
+def parity(tokens: np.ndarray, bits: int = PARITY_BITS) -> np.ndarray:
+    """Whether the number of tokens in each of `bits` slots is odd, as 64-bit values.
 
     Where the parities of two sets differ, a token is in only one of them. So the sets
     differ by at least as many tokens as their parities do."""
-    odd = np.bincount((tokens & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+    odd = np.bincount((tokens & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
+def long_parity(tokens: np.ndarray) -> np.ndarray:
+    """A parity with a slot for each token at least, so that large sets are told apart too."""
+    return parity(tokens, max(PARITY_BITS, 1 << (max(len(tokens), 1) - 1).bit_length()))
+
+
+def slots_apart(own: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """In how many slots a parity differs from each row of `others`. Where one has more
+    slots, they are first put together to as many as the other has."""
+    width = min(len(own), others.shape[1])
+    own = np.bitwise_xor.reduce(own.reshape(-1, width), axis=0)
+    others = np.bitwise_xor.reduce(others.reshape(len(others), -1, width), axis=1)
+    return np.bitwise_count((own ^ others).view(np.uint64)).sum(axis=1, dtype=np.int64)  # of signed values it counts abs()
+
+
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether 100 * |a & b| >= percent * |a | b|."""
     if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):

@@ -11,7 +11,7 @@ from ledgerframe.llm.collection_bwt import suffix_order
 from ledgerframe.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
 from ledgerframe.llm.jaccard import drop_similar, link_similar
 from ledgerframe.llm.repeats import drop_repeats, remove_repeats
-from ledgerframe.llm.shingles import parity
+from ledgerframe.llm.shingles import long_parity, parity, slots_apart
 from ledgerframe.llm.tables import new_store, settings
 from tests.llm.rows import ODD, documents
 
@@ -96,6 +96,29 @@ def test_sets_with_common_signatures_meet_by_rare_tokens(spark, tmp_path, monkey
     assert all(r.component_id == components[r.doc_id] for r in rows.itertuples())
 
 
+def test_parities_differ_by_no_more_than_the_sets():
+    pick = np.random.default_rng(4)
+    for size, other, both in ((300, 300, 250), (700, 500, 450), (5000, 400, 300), (1, 1, 0)):
+        tokens = pick.integers(0, 1 << 64, size + other - both, dtype=np.uint64)
+        a, b = tokens[:size], tokens[size - both:]
+        apart = slots_apart(long_parity(a), np.stack([long_parity(b)] * 2))
+        assert len(set(apart)) == 1 and 0 < apart[0] <= size + other - 2 * both
+        assert (size + other - 2 * both - apart[0]) % 2 == 0
+
+
+def test_texts_that_share_a_passage_only_stay_where_they_are(spark, tmp_path, monkeypatch):
+    moved, in_groups = [], jaccard._in_groups
+    monkeypatch.setattr(jaccard, "_in_groups", lambda docs, places, *args: moved.append(places.count()) or in_groups(docs, places, *args))
+    pick = random.Random(10)
+    word = lambda: "".join(pick.choice("abcdefgh") for _ in range(6))
+    passages = [" ".join(word() for _ in range(576)) for _ in range(40)]
+    texts = [" ".join([passage, *(word() for _ in range(130))]) for passage in passages for _ in range(5)]
+    texts += [texts[0] + " end", texts[1] + " end"]
+    rows = link_similar(spark, documents(spark, tmp_path, texts), 5, 80).toPandas()
+    assert sorted(rows.doc_id[rows.component_id != rows.doc_id]) == [200, 201]
+    assert sum(moved) < 20
+
+
 def test_only_texts_with_a_possible_match_are_shuffled(spark, tmp_path, monkeypatch):
     shuffled, texts_of = [], jaccard._texts_of
     monkeypatch.setattr(jaccard, "_texts_of", lambda *args: shuffled.append(texts_of(*args)) or shuffled[-1])
